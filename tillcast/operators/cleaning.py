@@ -141,7 +141,7 @@ def filter_report_lines(df: DataFrame, completed_only: bool = True, year: int |
     return df.filter(cond)
 
 
-def _value_rules(bronze: DataFrame, drop_missing: bool) -> DataFrame:
+def apply_value_rules(bronze: DataFrame, drop_missing: bool) -> DataFrame:
     """Shared start of both profiles: steps 1 to 6, with the row drops of the
     analysis profile when ``drop_missing``."""
     df = clean_stock_codes(normalize_null_tokens(bronze))
@@ -155,7 +155,7 @@ def _value_rules(bronze: DataFrame, drop_missing: bool) -> DataFrame:
 
 def silver_all_candidates(bronze: DataFrame) -> DataFrame:
     """Analysis-profile lines just before duplicate removal (steps 1 to 8)."""
-    prepared = _value_rules(bronze, drop_missing=True)
+    prepared = apply_value_rules(bronze, drop_missing=True)
     return fill_unknown_customers(impute_zero_prices(prepared))
 
 
@@ -166,7 +166,7 @@ def silver_known_candidates(bronze: DataFrame) -> DataFrame:
     absolute-amount step, guest lines included, so it is taken before the
     guest lines are dropped.
     """
-    prepared = _value_rules(bronze, drop_missing=True)
+    prepared = apply_value_rules(bronze, drop_missing=True)
     return impute_zero_prices(prepared).filter(F.col("customer_id").isNotNull())
 
 
@@ -187,5 +187,5 @@ def silver_known_customers(bronze: DataFrame) -> DataFrame:
 
 def clean_for_scoring(bronze: DataFrame) -> DataFrame:
     """Scoring profile: the same value rules, but no line is dropped."""
-    prepared = _value_rules(bronze, drop_missing=False)
+    prepared = apply_value_rules(bronze, drop_missing=False)
     return cast_line_schema(fill_unknown_customers(impute_zero_prices(prepared)))

@@ -33,7 +33,8 @@ def build_session(app_name: str = "tillcast", master: str | None = None,
                .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
                .config("spark.sql.adaptive.skewJoin.enabled", "true")
                .config("spark.sql.session.timeZone", "UTC")
-               .config("spark.ui.enabled", "false"))
+               .config("spark.ui.enabled", "false")
+               .config("spark.ui.showConsoleProgress", "false"))
     if shuffle_partitions:
         builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     return builder.getOrCreate()
@@ -69,3 +70,17 @@ def shared_dir(spark: SparkSession) -> str:
 def new_work_dir(spark: SparkSession, purpose: str) -> str:
     """A fresh folder under the shared folder, unique to this call."""
     return f"{shared_dir(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
+
+
+def materialize(df):
+    """Cut a DataFrame's lineage with a reliable checkpoint in the shared folder.
+
+    Used before repeated passes over a small derived table (model fits over
+    the feature table), so the upstream plan runs once and a lost executor
+    re-reads the checkpoint instead of recomputing from the raw lines.
+    """
+    spark = df.sparkSession
+    base = shared_dir(spark)
+    if spark.sparkContext.getCheckpointDir() is None:
+        spark.sparkContext.setCheckpointDir(f"{base}/rdd")
+    return df.checkpoint(eager=True)
