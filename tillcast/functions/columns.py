@@ -10,6 +10,7 @@ from datetime import datetime
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 # Text that stands for a missing value once leading and trailing blanks are
 # removed; the match is case-sensitive.
@@ -28,12 +29,21 @@ JUNK_DESCRIPTIONS = [
 _EPOCH_NTZ = datetime(1970, 1, 1)
 
 
-def null_token(col: Column) -> Column:
+def null_token(col: Column, data_type: T.DataType | None = None) -> Column:
     """NULL when the value's text, trimmed of blanks, is a null token.
 
-    Applies to any column type: a numeric NaN prints as ``NaN`` and so
-    becomes NULL too, while other values pass through untouched.
+    For text the rule is applied as stated.  A floating-point value prints
+    as a token only when it is NaN, and integers, dates and timestamps
+    never do, so those columns get the equivalent type-specific test; this
+    keeps filters on them pushable to the Parquet scan and avoids a string
+    conversion per value.
     """
+    if data_type is None or isinstance(data_type, T.StringType):
+        return F.when(F.trim(col.cast("string")).isin(NULL_TOKENS), F.lit(None)).otherwise(col)
+    if isinstance(data_type, (T.DoubleType, T.FloatType)):
+        return F.when(F.isnan(col), F.lit(None)).otherwise(col)
+    if isinstance(data_type, (T.NumericType, T.DateType, T.TimestampType, T.TimestampNTZType, T.BooleanType)):
+        return col
     return F.when(F.trim(col.cast("string")).isin(NULL_TOKENS), F.lit(None)).otherwise(col)
 
 

@@ -48,7 +48,7 @@ def union_sheets(*sheets: DataFrame) -> DataFrame:
 
 def normalize_null_tokens(df: DataFrame) -> DataFrame:
     """In every column, NULL each value whose trimmed text is a null token."""
-    return df.select(*[null_token(F.col(c)).alias(c) for c in df.columns])
+    return df.select(*[null_token(F.col(f.name), f.dataType).alias(f.name) for f in df.schema.fields])
 
 
 def clean_stock_codes(df: DataFrame) -> DataFrame:

@@ -362,3 +362,8 @@ SELECT series, run_id, run_name, mae, rmse, mape_percent, model_path FROM (
   FROM model_runs
   WHERE model_name = 'RandomForest' AND status = 'FINISHED' AND rmse IS NOT NULL)
 WHERE pick = 1"""
+
+BUILD_SILVER_TABLES_SQL = _with(*(SILVER_ALL_CTE + SILVER_KNOWN_CTE[len(_SILVER_PREFIX):])) + """
+SELECT 'all' AS silver, * FROM silver
+UNION ALL
+SELECT 'known', * FROM silver_known"""

@@ -18,11 +18,12 @@ CSV_SHEET_SCHEMA = BRONZE_SCHEMA
 def export_csv(df: DataFrame, path: str) -> None:
     """Write ``df`` as one comma-separated file with a header, replacing ``path``.
 
-    NULL is an empty field; fields are quoted where needed; timestamps use
-    ``yyyy-MM-dd HH:mm:ss``.  A sheet is one file, as a workbook export is.
+    NULL is an empty field; fields are quoted where needed and keep their
+    blanks; timestamps use ``yyyy-MM-dd HH:mm:ss``.  A sheet is one file, as a workbook export is.
     """
     (df.coalesce(1).write.mode("overwrite")
      .option("header", True).option("nullValue", "").option("emptyValue", "")
+     .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
      .option("timestampFormat", CSV_TIMESTAMP_FORMAT)
      .option("timestampNTZFormat", CSV_TIMESTAMP_FORMAT)
      .csv(path))
@@ -35,6 +36,7 @@ def csv_scan(spark: SparkSession, path: str, schema: T.StructType | None = None)
     from the text, which costs an extra pass over the file.
     """
     reader = (spark.read.option("header", True).option("mode", "PERMISSIVE")
+              .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
               .option("timestampFormat", CSV_TIMESTAMP_FORMAT)
               .option("timestampNTZFormat", CSV_TIMESTAMP_FORMAT))
     if schema is not None:
