@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from ..models import forecasters as fc
 from ..models import grouped_linear, registry, seasonal
 from ..models.metrics import predictions_long, regression_metrics
-from ..models.selection import rmse_of, select_on_validation
+from ..models.selection import fit_candidates, rmse_of, select_on_validation
 from ..operators import features
 from ..session import materialize, new_work_dir
 from ..sources import requests, sinks
@@ -47,8 +47,8 @@ def fit_linear_forecaster(spark: SparkSession, tables_dir: str) -> DataFrame:
 def _grid_predictions(split: DataFrame, fit, grid) -> DataFrame:
     train, test = _part(split, "train"), _part(split, "test")
     parts = None
-    for i, params in enumerate(grid, start=1):
-        pred = fc.predict(fit(train, params), test).select(F.lit(i).alias("candidate"), "*")
+    for i, model in enumerate(fit_candidates(fit, grid, train), start=1):
+        pred = fc.predict(model, test).select(F.lit(i).alias("candidate"), "*")
         parts = pred if parts is None else parts.unionByName(pred)
     return parts
 
@@ -71,8 +71,8 @@ def fit_seasonal_trend_forecaster(spark: SparkSession, tables_dir: str) -> DataF
     split = training_split(spark, tables_dir)
     train, later = _part(split, "train"), _part(split, "validation", "test")
     parts = None
-    for i, (scale, mode) in enumerate(seasonal.SEASONAL_GRID, start=1):
-        model = _seasonal_fit(train, (scale, mode))
+    models = fit_candidates(_seasonal_fit, seasonal.SEASONAL_GRID, train)
+    for i, ((scale, mode), model) in enumerate(zip(seasonal.SEASONAL_GRID, models), start=1):
         pred = model.transform(later.select("event_date", "split", "target")).select(
             F.lit(i).alias("candidate"), F.lit(scale).alias("changepoint_scale"), F.lit(mode).alias("mode"),
             "split", "event_date", "target", "prediction")

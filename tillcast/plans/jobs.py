@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from ..models import forecasters as fc
 from ..models import registry, seasonal
 from ..models.metrics import model_leaderboard, regression_metrics
-from ..models.selection import rmse_of
+from ..models.selection import fit_candidates, rmse_of
 from ..monitoring.checks import DRIFT_THRESHOLD, drift_check, warn_on_drift
 from ..operators import cleaning, features
 from ..schema import BRONZE_SCHEMA, LINE_COLUMNS
@@ -208,8 +208,7 @@ def training_run(spark: SparkSession, silver: DataFrame, paths: TrainingPaths,
 
     def family(name, fit, grid, label):
         best = None
-        for params in grid:
-            model = fit(train, params)
+        for params, model in zip(grid, fit_candidates(fit, grid, train)):
             score = rmse_of(model, valid)
             record(f"{name}_{label(params)}", name, params if isinstance(params, dict) else
                    {"changepoint_scale": params[0], "mode": params[1]}, model)
@@ -224,9 +223,12 @@ def training_run(spark: SparkSession, silver: DataFrame, paths: TrainingPaths,
     chosen["RandomForest"] = family("RandomForest", fc.fit_random_forest, rf_grid, name_of)[2]
     chosen["GBT"] = family("GBT", fc.fit_gbt, gbt_grid, name_of)[2]
     best_seasonal = None
-    for scale, mode in seasonal_grid:
+    seasonal_models = fit_candidates(lambda rows, c: seasonal.fit_seasonal_trend(rows, c[0], c[1]),
+                                     seasonal_grid, train, skip_failures=True)
+    for (scale, mode), model in zip(seasonal_grid, seasonal_models):
+        if model is None:
+            continue
         try:
-            model = seasonal.fit_seasonal_trend(train, scale, mode)
             score = rmse_of(model, valid)
         except Exception:
             log.warning("seasonal-trend candidate (%s, %s) failed; skipped", scale, mode, exc_info=True)

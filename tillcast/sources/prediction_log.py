@@ -2,24 +2,21 @@
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.columns import date_from_text, utc_timestamp_from_iso
 from ..schema import PREDICTION_LOG_SCHEMA
+from ..session import path_exists
 
 
 def read_raw_log(spark: SparkSession, path: str, fmt: str = "json") -> DataFrame:
     """The log as stored text; a missing log reads as zero rows."""
-    try:
-        if fmt == "json":
-            return spark.read.schema(PREDICTION_LOG_SCHEMA).json(path)
-        return spark.read.format(fmt).load(path).select(*PREDICTION_LOG_SCHEMA.fieldNames())
-    except AnalysisException as err:
-        if "PATH_NOT_FOUND" in str(err) or "Path does not exist" in str(err):
-            return spark.createDataFrame([], PREDICTION_LOG_SCHEMA)
-        raise
+    if not path_exists(spark, path):
+        return spark.createDataFrame([], PREDICTION_LOG_SCHEMA)
+    if fmt == "json":
+        return spark.read.schema(PREDICTION_LOG_SCHEMA).json(path)
+    return spark.read.format(fmt).load(path).select(*PREDICTION_LOG_SCHEMA.fieldNames())
 
 
 def parse_prediction_log(raw: DataFrame) -> DataFrame:

@@ -10,10 +10,11 @@ twice.  Readers take the partitions of batches up to the one they need.
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..session import path_exists
+
 
 def write_batch_partition(df: DataFrame, path: str, batch_id: int, extra_partitions: list[str] | None = None) -> None:
     (df.withColumn("batch", F.lit(int(batch_id)).cast("long"))
@@ -24,12 +25,9 @@ def write_batch_partition(df: DataFrame, path: str, batch_id: int, extra_partiti
 def read_batches(spark: SparkSession, path: str, schema_ddl: str, upto: int | None = None,
                  before: int | None = None) -> DataFrame:
     """Rows of committed batches (``batch <= upto`` or ``batch < before``); empty if none yet."""
-    try:
-        df = spark.read.parquet(path)
-    except AnalysisException as err:
-        if "PATH_NOT_FOUND" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err):
-            return spark.createDataFrame([], schema_ddl + ", batch long")
-        raise
+    if not path_exists(spark, path):
+        return spark.createDataFrame([], schema_ddl + ", batch long")
+    df = spark.read.parquet(path)
     if upto is not None:
         df = df.filter(F.col("batch") <= upto)
     if before is not None:
