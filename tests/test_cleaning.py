@@ -91,7 +91,10 @@ def test_quality_profiles(bronze):
     assert quality.total_nulls(cleaning.normalize_null_tokens(bronze)).first()[0] == 4
     pct = {r["column"]: r["null_percent"] for r in quality.null_percentages(bronze).collect()}
     assert pct == {"stock_code": pytest.approx(11.11), "description": pytest.approx(25.0)}
-    assert quality.duplicate_count(cleaning.silver_all_candidates(bronze)).first()[0] == 1
+    dups = {r["silver"]: r["duplicate_rows"] for r in quality.silver_duplicate_counts(cleaning.silver_groups(bronze)).collect()}
+    assert dups == {"all": 1, "known": 1}
+    plain = cleaning.silver_candidates(bronze).drop(cleaning.KNOWN_FLAG)
+    assert quality.duplicate_count(plain).first()[0] == 1
 
 
 def test_impute_without_positive_price_gives_null(spark):

@@ -53,13 +53,14 @@ def product_number(code: Column) -> Column:
     A code starting with a digit but holding no such run gives ``''``; any
     other code (a leading blank, a letter, NULL) gives NULL.
     """
-    return F.when(code.rlike("^[0-9]"), F.regexp_extract(code, "([0-9]{5})", 1))
+    first = F.substring(code, 1, 1)
+    return F.when((first >= F.lit("0")) & (first <= F.lit("9")), F.regexp_extract(code, "([0-9]{5})", 1))
 
 
 def without_junk(description: Column) -> Column:
     """NULL for a known junk description, otherwise the text minus one leading ``*``."""
-    return F.when(~description.isin(JUNK_DESCRIPTIONS),
-                  F.regexp_replace(description, r"^\*", ""))
+    stripped = F.when(description.startswith("*"), description.substr(F.lit(2), F.length(description))).otherwise(description)
+    return F.when(~description.isin(JUNK_DESCRIPTIONS), stripped)
 
 
 def starts_cancelled(invoice: Column) -> Column:

@@ -153,36 +153,55 @@ def apply_value_rules(bronze: DataFrame, drop_missing: bool) -> DataFrame:
     return absolute_amounts(df)
 
 
-def silver_all_candidates(bronze: DataFrame) -> DataFrame:
-    """Analysis-profile lines just before duplicate removal (steps 1 to 8)."""
-    prepared = apply_value_rules(bronze, drop_missing=True)
-    return fill_unknown_customers(impute_zero_prices(prepared))
+KNOWN_FLAG = "known_customer"
 
 
-def silver_known_candidates(bronze: DataFrame) -> DataFrame:
-    """Known-customer lines just before duplicate removal.
+def silver_candidates(bronze: DataFrame) -> DataFrame:
+    """Analysis-profile lines just before duplicate removal, with a customer flag.
 
-    The imputed price is the minimum over all lines left after the
-    absolute-amount step, guest lines included, so it is taken before the
-    guest lines are dropped.
+    Steps 1 to 8: null tokens, product numbers, drop NULL codes, junk
+    descriptions, drop NULL descriptions, absolute amounts, zero-price
+    imputation (minimum over all lines left at that point, guest lines
+    included), unknown customer 0.  ``known_customer`` tells whether the
+    line had a customer before step 8, so the known-customer table is the
+    same rows restricted to that flag.
     """
-    prepared = apply_value_rules(bronze, drop_missing=True)
-    return impute_zero_prices(prepared).filter(F.col("customer_id").isNotNull())
+    imputed = impute_zero_prices(apply_value_rules(bronze, drop_missing=True))
+    flagged = imputed.withColumn(KNOWN_FLAG, F.col("customer_id").isNotNull())
+    return fill_unknown_customers(flagged)
+
+
+def silver_groups(bronze: DataFrame) -> DataFrame:
+    """Distinct analysis-profile lines, each with ``known_customer`` and its copy counts.
+
+    One aggregate keyed on the eight line columns (map-side partial
+    aggregation first, so repeated lines collapse before the shuffle) serves
+    both silver tables and both duplicate counts.
+    """
+    cand = silver_candidates(bronze)
+    return cand.groupBy(*LINE_COLUMNS).agg(
+        F.max(KNOWN_FLAG).alias(KNOWN_FLAG),
+        F.count(F.lit(1)).alias("copies"),
+        F.count_if(F.col(KNOWN_FLAG)).alias("known_copies"))
 
 
 def silver_all_lines(bronze: DataFrame) -> DataFrame:
     """Analysis profile: clean all lines, unknown customers kept as customer 0.
 
-    Null tokens, product numbers, drop NULL codes, junk descriptions, drop
-    NULL descriptions, absolute amounts, zero-price imputation, customer 0,
-    duplicate removal, then the silver types.
+    The distinct cleaned lines, cast to the silver types (the empty-string
+    code becomes NULL).
     """
-    return cast_line_schema(drop_duplicate_lines(silver_all_candidates(bronze)))
+    return cast_line_schema(silver_groups(bronze))
 
 
 def silver_known_customers(bronze: DataFrame) -> DataFrame:
-    """As ``silver_all_lines`` but lines without a customer are dropped."""
-    return cast_line_schema(drop_duplicate_lines(silver_known_candidates(bronze)))
+    """As ``silver_all_lines`` but only lines that had a customer.
+
+    Equal to cleaning, dropping guest lines after the zero-price imputation
+    and then removing duplicates: the guest-free lines are exactly the
+    distinct lines with at least one copy that had a customer.
+    """
+    return cast_line_schema(silver_groups(bronze).filter(F.col(KNOWN_FLAG)))
 
 
 def clean_for_scoring(bronze: DataFrame) -> DataFrame:

@@ -66,3 +66,18 @@ def duplicate_count(df: DataFrame) -> DataFrame:
     """Rows minus distinct rows: a row present k times adds k - 1."""
     groups = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("copies"))
     return groups.agg(F.coalesce(F.sum(F.col("copies") - 1), F.lit(0)).cast("bigint").alias("duplicate_rows"))
+
+
+def silver_duplicate_counts(groups: DataFrame) -> DataFrame:
+    """Duplicates removed from each silver table, from ``cleaning.silver_groups``.
+
+    One row per table: 'all' counts every copy, 'known' only the copies that
+    had a customer; both come from the same grouped lines.
+    """
+    extra_all = F.sum(F.col("copies") - 1)
+    extra_known = F.sum(F.greatest(F.col("known_copies") - 1, F.lit(0)))
+    totals = groups.agg(F.coalesce(extra_all, F.lit(0)).cast("bigint").alias("all"),
+                        F.coalesce(extra_known, F.lit(0)).cast("bigint").alias("known"))
+    return totals.select(F.inline(F.array(
+        F.struct(F.lit("all").alias("silver"), F.col("all").alias("duplicate_rows")),
+        F.struct(F.lit("known").alias("silver"), F.col("known").alias("duplicate_rows")))))

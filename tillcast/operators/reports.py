@@ -2,10 +2,10 @@
 
 Top-k reports aggregate first (partial aggregation on the map side, one
 shuffle on the group key), then take ``orderBy(...).limit(k)``, which Spark
-runs as a per-partition top-k with no global sort.  Descriptions are
-attached afterwards: the k winning codes are broadcast (a side bounded by
-k) to pick out their lines, and the resulting k descriptions are broadcast
-back, so no join ever moves the full product dimension.
+runs as a per-partition top-k with no global sort.  A product's description
+is the smallest description of its code, an aggregate over the same key,
+so it is computed in the same pass as the ranking measure: the lines are
+read once and no join with a product dimension is needed.
 """
 
 from __future__ import annotations
@@ -13,7 +13,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from .cleaning import filter_report_lines, invoice_status, line_revenue, year_range
+from ..functions.columns import starts_cancelled
+from .cleaning import invoice_status, line_revenue, year_range
 
 
 def status_share(lines: DataFrame) -> DataFrame:
@@ -34,42 +35,57 @@ def description_lookup(lines: DataFrame) -> DataFrame:
     return description_map(lines)
 
 
-def _with_descriptions(top: DataFrame, lines: DataFrame, how: str) -> DataFrame:
-    codes = top.select("stock_code").filter(F.col("stock_code").isNotNull())
-    wanted = lines.join(F.broadcast(codes), "stock_code", "left_semi")
-    return top.join(F.broadcast(description_map(wanted)), "stock_code", how)
-
-
 def _top(grouped: DataFrame, measure: str, key: str, k: int) -> DataFrame:
     return grouped.orderBy(F.desc(measure), F.asc_nulls_last(key)).limit(k)
 
 
+def _described(top: DataFrame, measure: str) -> DataFrame:
+    """Keep the description only where a product code matched (never for the NULL code)."""
+    desc = F.when(F.col("stock_code").isNotNull(), F.col("description"))
+    return (top.select("stock_code", measure, desc.alias("description"))
+            .orderBy(F.desc(measure), F.asc_nulls_last("stock_code")))
+
+
+def _completed(invoice) -> F.Column:
+    return invoice.isNotNull() & ~starts_cancelled(invoice)
+
+
 def top_products_by_quantity(lines: DataFrame, k: int = 10) -> DataFrame:
-    """Codes with the most units; codes without a description drop out."""
-    grouped = lines.groupBy("stock_code").agg(F.sum(F.col("quantity").cast("bigint")).alias("total_quantity"))
+    """Codes with the most units; codes without a description (the NULL code) drop out.
+
+    The description (``description_map``'s smallest text) is gathered in
+    the same aggregate that sums the units, so the lines are read once.
+    """
+    grouped = lines.groupBy("stock_code").agg(
+        F.sum(F.col("quantity").cast("bigint")).alias("total_quantity"),
+        F.min("description").alias("description"))
     top = _top(grouped, "total_quantity", "stock_code", k)
-    return (_with_descriptions(top, lines, "inner")
-            .select("stock_code", "total_quantity", "description")
-            .orderBy(F.desc("total_quantity"), F.asc_nulls_last("stock_code")))
+    return _described(top, "total_quantity").filter(F.col("stock_code").isNotNull())
 
 
 def top_products_by_invoices(lines: DataFrame, k: int = 10) -> DataFrame:
-    """Codes on the most distinct completed invoices, exact counts."""
-    completed = filter_report_lines(lines, completed_only=True, require_country=False)
-    grouped = completed.groupBy("stock_code").agg(F.count_distinct("invoice").alias("invoice_count"))
-    top = _top(grouped, "invoice_count", "stock_code", k)
-    return (_with_descriptions(top, lines, "left")
-            .select("stock_code", "invoice_count", "description")
-            .orderBy(F.desc("invoice_count"), F.asc_nulls_last("stock_code")))
+    """Codes on the most distinct completed invoices, exact counts.
+
+    A two-level aggregate: first per (code, invoice), which spreads even a
+    hot code over many tasks and carries the smallest description along,
+    then per code.  Descriptions cover all of a code's lines, cancelled
+    ones included, as ``description_map`` does.
+    """
+    per_invoice = lines.groupBy("stock_code", "invoice").agg(
+        F.min("description").alias("description"),
+        F.max(_completed(F.col("invoice"))).alias("completed"))
+    grouped = (per_invoice.groupBy("stock_code")
+               .agg(F.count_if(F.col("completed")).alias("invoice_count"),
+                    F.min("description").alias("description"))
+               .filter(F.col("invoice_count") > 0))
+    return _described(_top(grouped, "invoice_count", "stock_code", k), "invoice_count")
 
 
 def top_products_by_revenue(lines: DataFrame, k: int = 10) -> DataFrame:
-    """Codes with the largest gross revenue."""
-    grouped = line_revenue(lines).groupBy("stock_code").agg(F.sum("revenue").alias("total_revenue"))
-    top = _top(grouped, "total_revenue", "stock_code", k)
-    return (_with_descriptions(top, lines, "left")
-            .select("stock_code", "total_revenue", "description")
-            .orderBy(F.desc("total_revenue"), F.asc_nulls_last("stock_code")))
+    """Codes with the largest gross revenue, with their descriptions, in one aggregate."""
+    grouped = line_revenue(lines).groupBy("stock_code").agg(
+        F.sum("revenue").alias("total_revenue"), F.min("description").alias("description"))
+    return _described(_top(grouped, "total_revenue", "stock_code", k), "total_revenue")
 
 
 def top_countries_by_orders(lines: DataFrame, k: int = 10) -> DataFrame:
@@ -98,31 +114,34 @@ def top_customers_by_invoices(lines: DataFrame, k: int = 5) -> DataFrame:
     return _top(grouped, "invoice_count", "customer_id", k)
 
 
-# Relative standard deviation of the distinct-count sketches: 1%, so an
-# estimate stays within a few percent of the exact count.
-APPROX_RSD = 0.01
+# log2 of the number of buckets of the distinct-count sketches.  2^14
+# buckets give a relative standard error near 0.8%; the sketches stay exact
+# and small while a group has few distinct values.
+SKETCH_LG_K = 14
+
+
+def _estimate(col, lg_k: int) -> F.Column:
+    return F.hll_sketch_estimate(F.hll_sketch_agg(col, lg_k)).cast("double")
 
 
-def approx_top_products_by_invoices(lines: DataFrame, k: int = 10, rsd: float = APPROX_RSD) -> DataFrame:
-    """As ``top_products_by_invoices`` with HyperLogLog++ distinct counts.
+def approx_top_products_by_invoices(lines: DataFrame, k: int = 10, lg_k: int = SKETCH_LG_K) -> DataFrame:
+    """As ``top_products_by_invoices`` with HyperLogLog sketch estimates.
 
-    Each partition ships one small sketch per code instead of every
-    (code, invoice) pair, which removes the second shuffle of the exact count.
+    Each partition ships one sketch per code instead of every
+    (code, invoice) pair, so the second shuffle of the exact count goes
+    away; the description rides along in the same aggregate.
     """
-    completed = filter_report_lines(lines, completed_only=True, require_country=False)
-    grouped = (completed.filter(F.col("stock_code").isNotNull())
-               .groupBy("stock_code")
-               .agg(F.approx_count_distinct("invoice", rsd).cast("double").alias("invoice_count")))
-    top = _top(grouped, "invoice_count", "stock_code", k)
-    return (_with_descriptions(top, lines, "left")
-            .select("stock_code", "invoice_count", "description")
-            .orderBy(F.desc("invoice_count"), F.asc_nulls_last("stock_code")))
+    completed_invoice = F.when(_completed(F.col("invoice")), F.col("invoice"))
+    grouped = (lines.filter(F.col("stock_code").isNotNull()).groupBy("stock_code")
+               .agg(_estimate(completed_invoice, lg_k).alias("invoice_count"),
+                    F.min("description").alias("description"))
+               .filter(F.col("invoice_count") > 0))
+    return _described(_top(grouped, "invoice_count", "stock_code", k), "invoice_count")
 
 
-def approx_top_countries_by_orders(lines: DataFrame, k: int = 10, rsd: float = APPROX_RSD) -> DataFrame:
+def approx_top_countries_by_orders(lines: DataFrame, k: int = 10, lg_k: int = SKETCH_LG_K) -> DataFrame:
     grouped = (lines.filter(F.col("country").isNotNull())
-               .groupBy("country")
-               .agg(F.approx_count_distinct("invoice", rsd).cast("double").alias("order_count")))
+               .groupBy("country").agg(_estimate(F.col("invoice"), lg_k).alias("order_count")))
     return _top(grouped, "order_count", "country", k)
 
 

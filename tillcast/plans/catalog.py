@@ -107,12 +107,7 @@ def null_percentages(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def duplicate_count(spark: SparkSession, tables_dir: str) -> DataFrame:
-    bronze = read_bronze(spark, tables_dir)
-    every = quality.duplicate_count(cleaning.silver_all_candidates(bronze)).select(
-        F.lit("all").alias("silver"), "duplicate_rows")
-    known = quality.duplicate_count(cleaning.silver_known_candidates(bronze)).select(
-        F.lit("known").alias("silver"), "duplicate_rows")
-    return every.unionByName(known)
+    return quality.silver_duplicate_counts(cleaning.silver_groups(read_bronze(spark, tables_dir)))
 
 
 # ---------------------------------------------------------------- reports

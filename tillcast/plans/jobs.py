@@ -15,6 +15,7 @@ import logging
 from dataclasses import dataclass, field
 from datetime import datetime, timezone
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -53,9 +54,11 @@ class SilverReport:
 def build_silver_tables(spark: SparkSession, sheet_paths: list[str], silver_base: str) -> SilverReport:
     """Build and overwrite ``<silver_base>/all`` and ``<silver_base>/known``.
 
-    Each table is one write job; counts before and after duplicate removal
-    and the NULL counts after null-token normalisation are observed on the
-    way through.
+    Both tables come from one grouped pass over the lines (see
+    ``cleaning.silver_groups``), kept with ``MEMORY_AND_DISK`` for the two
+    writes; a lost block is recomputed from its lineage.  Row counts before
+    and after duplicate removal and the NULL counts after null-token
+    normalisation are observed on the way through.
     """
     report = SilverReport()
     bronze = read_bronze_sheets(spark, sheet_paths)
@@ -63,18 +66,23 @@ def build_silver_tables(spark: SparkSession, sheet_paths: list[str], silver_base
     normalized = cleaning.normalize_null_tokens(bronze).observe(
         nulls, F.count(F.lit(1)).alias("rows"),
         *[F.count_if(F.col(c).isNull()).alias(c) for c in LINE_COLUMNS])
-    for name, candidates in (("all", cleaning.silver_all_candidates), ("known", cleaning.silver_known_candidates)):
-        before, after = Observation(f"{name}_before"), Observation(f"{name}_after")
-        lines = candidates(normalized).observe(before, F.count(F.lit(1)).alias("rows"))
-        silver = cleaning.cast_line_schema(cleaning.drop_duplicate_lines(lines)).observe(
-            after, F.count(F.lit(1)).alias("rows"))
-        silver.write.mode("overwrite").parquet(f"{silver_base}/{name}")
-        report.rows_before_dedupe[name] = int(before.get["rows"])
-        report.rows_written[name] = int(after.get["rows"])
-        if name == "all":
-            stats = nulls.get
-            report.bronze_rows = int(stats["rows"])
-            report.null_counts = {c: int(stats[c]) for c in LINE_COLUMNS}
+    before = Observation("before_dedupe")
+    groups = cleaning.silver_groups(normalized).observe(
+        before, F.sum("copies").alias("all"), F.sum("known_copies").alias("known"))
+    groups = groups.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        for name, rows in (("all", groups), ("known", groups.filter(F.col(cleaning.KNOWN_FLAG)))):
+            after = Observation(f"{name}_after")
+            silver = cleaning.cast_line_schema(rows).observe(after, F.count(F.lit(1)).alias("rows"))
+            silver.write.mode("overwrite").parquet(f"{silver_base}/{name}")
+            report.rows_written[name] = int(after.get["rows"])
+        counts = before.get
+        report.rows_before_dedupe = {"all": int(counts["all"] or 0), "known": int(counts["known"] or 0)}
+        stats = nulls.get
+        report.bronze_rows = int(stats["rows"])
+        report.null_counts = {c: int(stats[c]) for c in LINE_COLUMNS}
+    finally:
+        groups.unpersist()
     log.info("silver tables: bronze rows %d, nulls %s, written %s, duplicates removed %s",
              report.bronze_rows, report.null_counts, report.rows_written, report.duplicates_removed)
     return report
