@@ -29,6 +29,8 @@ def norm_value(v, digits=6):
     if isinstance(v, float):
         if math.isnan(v):
             return "nan"
+        if abs(v) < 1e-9:
+            return 0.0
         return float(f"{v:.{digits + 3}g}")
     return v
 

@@ -94,3 +94,21 @@ def prediction_series(recent: DataFrame) -> DataFrame:
     return (recent.select(date_from_text(F.col("event_date")).alias("event_date"), "prediction")
             .filter(F.col("event_date").isNotNull())
             .orderBy("event_date", "prediction"))
+
+
+def live_error_by_month(matched: DataFrame) -> DataFrame:
+    """Live error figures per calendar month of the forecast day, to see when accuracy drifts.
+
+    Same definitions and rounding as ``live_error_metrics``, grouped by the
+    month of ``event_date``; months without matched entries are absent.
+    """
+    err = F.col("prediction") - F.col("actual")
+    guarded = F.abs(F.col("actual")) > MAPE_GUARD
+    month = F.date_trunc("month", F.col("event_date")).cast("date")
+    return (matched.groupBy(month.alias("month"))
+            .agg(F.count(F.lit(1)).alias("n_compared"),
+                 F.round(F.sqrt(F.avg(err * err)), 2).alias("rmse"),
+                 F.round(F.avg(F.abs(err)), 2).alias("mae"),
+                 F.round(F.lit(100.0) * F.avg(F.when(guarded, F.abs(err) / F.abs(F.col("actual")))), 2)
+                 .alias("mape"))
+            .orderBy("month"))

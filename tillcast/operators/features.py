@@ -126,6 +126,23 @@ def chronological_split(features: DataFrame, cuts: tuple[float, float] = (0.70,
     return features.withColumn("split", split)
 
 
+def feature_skew(train_table: DataFrame, score_table: DataFrame) -> DataFrame:
+    """Per day present in both tables: each target and predictor as served minus as trained.
+
+    The nightly job cleans and windows differently from training, so the
+    model is served predictors it was not fitted on; this measures by how
+    much, day by day.  Both inputs are daily tables (one row per day).
+    Differences are rounded to 6 decimals, below which they are summation
+    noise.
+    """
+    cols = ["target"] + PREDICTORS
+    t = train_table.select("event_date", *[F.col(c).alias(f"t_{c}") for c in cols])
+    s = score_table.select("event_date", *[F.col(c).alias(f"s_{c}") for c in cols])
+    joined = t.join(s, "event_date", "inner")
+    return joined.select("event_date", *[F.round(F.col(f"s_{c}").cast("double") - F.col(f"t_{c}").cast("double"), 6)
+                                         .alias(f"{c}_skew") for c in cols]).orderBy("event_date")
+
+
 __all__ = ["daily_revenue", "lag_features", "rolling_means", "rolling_std", "calendar_features",
            "feature_table", "chronological_split", "PROFILES", "LAG_COLUMNS", "ROLLING_COLUMNS",
            "CALENDAR_COLUMNS"]

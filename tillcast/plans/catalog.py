@@ -234,6 +234,10 @@ def chronological_split_by_country(spark: SparkSession, tables_dir: str) -> Data
     return split.select("country", "event_date", "split")
 
 
+def train_serve_feature_skew(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return features.feature_skew(feature_table_train(spark, tables_dir), feature_table_score(spark, tables_dir))
+
+
 def drift_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     return checks.drift_check(feature_table_score(spark, tables_dir))
 
@@ -268,6 +272,10 @@ def live_error_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
     return checks.live_error_metrics(match_actuals(spark, tables_dir))
 
 
+def forecast_error_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return checks.live_error_by_month(match_actuals(spark, tables_dir))
+
+
 def recent_predictions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return checks.recent_predictions(_raw_log(spark, tables_dir), n=50)
 

@@ -367,3 +367,29 @@ BUILD_SILVER_TABLES_SQL = _with(*(SILVER_ALL_CTE + SILVER_KNOWN_CTE[len(_SILVER_
 SELECT 'all' AS silver, * FROM silver
 UNION ALL
 SELECT 'known', * FROM silver_known"""
+
+FORECAST_ERROR_BY_MONTH_SQL = _with(*LOG_CTE) + """
+SELECT CAST(date_trunc('month', l.event_date) AS DATE) AS month, CAST(count(*) AS BIGINT) AS n_compared,
+       round(sqrt(avg((l.prediction - a.actual) * (l.prediction - a.actual))), 2) AS rmse,
+       round(avg(abs(l.prediction - a.actual)), 2) AS mae,
+       round(100 * avg(CASE WHEN abs(a.actual) > 1e-8 THEN abs(l.prediction - a.actual) / abs(a.actual) END), 2) AS mape
+FROM log l JOIN daily_actuals a ON l.event_date = a.event_date
+GROUP BY 1 ORDER BY 1"""
+
+_SKEW_COLS = ["target", "lag_1", "lag_7", "lag_14", "lag_28", "rolling_mean_7", "rolling_std_7", "rolling_mean_28",
+              "day_of_week", "week_of_year", "month", "quarter", "is_weekend"]
+_SCORE_BRANCH = [
+    _codes("normalized", "s_coded"), _descriptions("s_coded", "s_described"),
+    _absolute("s_described", "s_absolute"), _impute("s_absolute", "s_imputed"),
+    "s_filled AS (SELECT invoice, stock_code, description, quantity, invoice_date, price, "
+    "coalesce(customer_id, 0) AS customer_id, country FROM s_imputed)",
+    f"s_scoring AS ({_cast('s_filled')})",
+    _daily("s_scoring", "s_daily"),
+    "score_features AS (" + _features("s_daily", 6, 6, 27) + ")",
+]
+TRAIN_SERVE_FEATURE_SKEW_SQL = _with(
+    *SILVER_ALL_CTE, _daily("silver", "daily"), "train_features AS (" + _features("daily", 7, 7, 28) + ")",
+    *_SCORE_BRANCH) + "SELECT t.event_date, " + ", ".join(
+    f"round(CAST(s.{c} AS DOUBLE) - CAST(t.{c} AS DOUBLE), 6) AS {c}_skew" for c in _SKEW_COLS) + """
+FROM train_features t JOIN score_features s ON t.event_date = s.event_date
+ORDER BY t.event_date"""
