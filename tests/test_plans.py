@@ -37,3 +37,9 @@ def test_daily_window_never_sees_lines(spark, small_dir):
     plan = catalog.feature_table_train(spark, small_dir)._jdf.queryExecution().sparkPlan().toString()
     window_at = plan.index("Window")
     assert "HashAggregate" in plan[window_at:]
+
+
+def test_request_bodies_parsed_once_per_form(spark, small_dir):
+    for name in ("parse_scoring_records", "rejected_requests"):
+        plan = _plan(getattr(catalog, name)(spark, small_dir))
+        assert plan.count("from_json") <= 3, name
