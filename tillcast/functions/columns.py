@@ -47,14 +47,32 @@ def null_token(col: Column, data_type: T.DataType | None = None) -> Column:
     return F.when(F.trim(col.cast("string")).isin(NULL_TOKENS), F.lit(None)).otherwise(col)
 
 
+def _starts_with_digit(code: Column) -> Column:
+    first = F.substring(code, 1, 1)
+    return (first >= F.lit("0")) & (first <= F.lit("9"))
+
+
+def has_product_number(code: Column) -> Column:
+    """True exactly when ``product_number(code)`` is not NULL (the code starts with a digit).
+
+    Used to drop lines without a product code with a cheap test rather than
+    the extraction itself.
+    """
+    return F.coalesce(_starts_with_digit(code), F.lit(False))
+
+
 def product_number(code: Column) -> Column:
     """The first run of five ASCII digits of a code that starts with a digit.
 
     A code starting with a digit but holding no such run gives ``''``; any
     other code (a leading blank, a letter, NULL) gives NULL.
     """
-    first = F.substring(code, 1, 1)
-    return F.when((first >= F.lit("0")) & (first <= F.lit("9")), F.regexp_extract(code, "([0-9]{5})", 1))
+    return F.when(_starts_with_digit(code), F.regexp_extract(code, "([0-9]{5})", 1))
+
+
+def is_product_description(description: Column) -> Column:
+    """True exactly when ``without_junk(description)`` is not NULL."""
+    return description.isNotNull() & ~description.isin(JUNK_DESCRIPTIONS)
 
 
 def without_junk(description: Column) -> Column:

@@ -21,8 +21,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.columns import (null_token, product_number, starts_cancelled,
-                                 without_junk)
+from ..functions.columns import (has_product_number, is_product_description, null_token,
+                                 product_number, starts_cancelled, without_junk)
 from ..schema import LINE_COLUMNS, SILVER_SCHEMA
 
 
@@ -144,13 +144,12 @@ def filter_report_lines(df: DataFrame, completed_only: bool = True, year: int |
 def apply_value_rules(bronze: DataFrame, drop_missing: bool) -> DataFrame:
     """Shared start of both profiles: steps 1 to 6, with the row drops of the
     analysis profile when ``drop_missing``."""
-    df = clean_stock_codes(normalize_null_tokens(bronze))
+    # The drops test the raw value with the cheap equivalent of "the cleaned
+    # value is not NULL", so no regular expression is evaluated in a filter.
+    df = normalize_null_tokens(bronze)
     if drop_missing:
-        df = df.filter(F.col("stock_code").isNotNull())
-    df = clean_descriptions(df)
-    if drop_missing:
-        df = df.filter(F.col("description").isNotNull())
-    return absolute_amounts(df)
+        df = df.filter(has_product_number(F.col("stock_code")) & is_product_description(F.col("description")))
+    return absolute_amounts(clean_descriptions(clean_stock_codes(df)))
 
 
 KNOWN_FLAG = "known_customer"
