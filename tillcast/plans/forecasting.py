@@ -147,13 +147,17 @@ def score_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def score_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Score the valid records of the posted requests and append them to a forecast log."""
+    """Score the valid records of the posted requests and append them to a forecast log.
+
+    Replies come in request order, records in their order within a request.
+    """
     from .jobs import score_request_batch
 
     model = production_forecaster(spark, tables_dir)
     work = new_work_dir(spark, "requests")
-    return score_request_batch(read_table(spark, tables_dir, "scoring_requests"), model,
-                               log_path=f"{work}/prediction_log", quarantine_path=f"{work}/quarantine")
+    scored = score_request_batch(read_table(spark, tables_dir, "scoring_requests"), model,
+                                 log_path=f"{work}/prediction_log", quarantine_path=f"{work}/quarantine")
+    return scored.orderBy("request_id", "record_no")
 
 
 # ------------------------------------------------------------------ jobs over a data folder
