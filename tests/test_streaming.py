@@ -62,3 +62,13 @@ def test_monitoring_stream(spark, tmp_path):
     row = monitoring.read_monitoring_row(spark, str(tmp_path / "state")).first()
     assert row["total_predictions"] == 4 and row["mean_prediction"] == 107.5 and row["std_prediction"] == 54.39
     assert (row["n_compared"], row["rmse"], row["mae"], row["mape"]) == (3, 14.14, 13.33, 10.0)
+
+
+def test_totals_survive_a_skipped_batch_id(spark, tmp_path):
+    batch = lines_frame(spark, FILES[1])
+    writer = lines.daily_batch_writer(str(tmp_path / "state"))
+    writer(lines_frame(spark, FILES[0]), 0)
+    writer(batch, 2)
+    both = lines_frame(spark, FILES[0]).unionByName(batch)
+    got = lines.read_stream_daily(spark, str(tmp_path / "state")).collect()
+    assert as_multiset(got) == as_multiset(features.daily_revenue(cleaning.clean_for_scoring(both)).collect())

@@ -19,12 +19,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ..operators import cleaning
 from ..schema import BRONZE_SCHEMA, LINE_COLUMNS
-from .state import read_batches, write_batch_partition
+from .state import read_batches, read_totals, write_batch_partition, write_totals
 
 _LINES_DDL = ("invoice string, stock_code string, description string, quantity int, "
               "invoice_date timestamp_ntz, price double, customer_id double, country string, month_key string")
 _MIN_DDL = "min_price double"
-_DAYS_DDL = ("event_date date, paid_revenue double, paid_lines long, zero_quantity double, zero_lines long")
 
 
 def read_line_stream(spark: SparkSession, landing: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -99,19 +98,26 @@ def start_silver_stream(spark: SparkSession, landing: str, state_dir: str, check
 
 # ------------------------------------------------------------------ daily revenue
 
+_TOTALS_DDL = "event_date date, paid_revenue double, paid_lines long, zero_quantity double, zero_lines long"
+_FLOOR_DDL = "min_price double"
+
+
 def daily_batch_writer(state_dir: str):
-    """``foreachBatch`` function that adds a batch's lines to per-day totals.
+    """``foreachBatch`` function that adds a batch's lines to per-day running totals.
 
     Lines are cleaned with the scoring-profile value rules.  Per day the
-    batch contributes the revenue of priced lines and the units of zero-price
-    lines; the day's target is later ``paid + minimum * zero units``, so a
-    smaller minimum arriving later corrects every day it affects.
+    state keeps the revenue of priced lines and the units of zero-price
+    lines; the day's target is ``paid + minimum * zero units``, so a smaller
+    minimum arriving later corrects every day it affects.  Each batch merges
+    its per-day sums into the previous batch's totals (one row per day, so
+    the work per batch does not grow with the number of batches) and writes
+    them into its own slot.
     """
-    days_path, min_path = f"{state_dir}/days", f"{state_dir}/minimum"
+    totals_path, floor_path = f"{state_dir}/days", f"{state_dir}/floor"
 
     def add(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
         prepared = cleaning.apply_value_rules(batch, drop_missing=False)
-        write_batch_partition(_batch_minimum(prepared), min_path, batch_id)
         q, p = F.col("quantity").cast("double"), F.col("price")
         dated = prepared.filter(F.col("invoice_date").isNotNull() & F.col("quantity").isNotNull()
                                 & p.isNotNull())
@@ -120,21 +126,24 @@ def daily_batch_writer(state_dir: str):
             F.count_if(p != 0).cast("long").alias("paid_lines"),
             F.sum(F.when(p == 0, q)).alias("zero_quantity"),
             F.count_if(p == 0).cast("long").alias("zero_lines"))
-        write_batch_partition(per_day, days_path, batch_id)
+        previous = read_totals(spark, totals_path, _TOTALS_DDL, before=batch_id)
+        merged = previous.unionByName(per_day).groupBy("event_date").agg(
+            F.sum("paid_revenue").alias("paid_revenue"), F.sum("paid_lines").alias("paid_lines"),
+            F.sum("zero_quantity").alias("zero_quantity"), F.sum("zero_lines").alias("zero_lines"))
+        write_totals(merged, totals_path, batch_id)
+        floor = read_totals(spark, floor_path, _FLOOR_DDL, before=batch_id).unionByName(_batch_minimum(prepared))
+        write_totals(floor.agg(F.min("min_price").alias("min_price")), floor_path, batch_id)
 
     return add
 
 
 def read_stream_daily(spark: SparkSession, state_dir: str) -> DataFrame:
     """Daily gross revenue as of the last committed batch."""
-    parts = read_batches(spark, f"{state_dir}/days", _DAYS_DDL)
-    floor = _running_minimum(spark, f"{state_dir}/minimum")
-    days = parts.groupBy("event_date").agg(
-        F.sum("paid_revenue").alias("paid"), F.sum("paid_lines").alias("paid_lines"),
-        F.sum("zero_quantity").alias("zero_q"), F.sum("zero_lines").alias("zero_lines"))
+    days = read_totals(spark, f"{state_dir}/days", _TOTALS_DDL)
+    floor = read_totals(spark, f"{state_dir}/floor", _FLOOR_DDL).agg(F.min("min_price")).scalar()
     has_floor = floor.isNotNull()
-    target = F.coalesce(F.col("paid"), F.lit(0.0)) + F.when(has_floor & (F.col("zero_lines") > 0),
-                                                             floor * F.col("zero_q")).otherwise(0.0)
+    target = F.coalesce(F.col("paid_revenue"), F.lit(0.0)) + F.when(
+        has_floor & (F.col("zero_lines") > 0), floor * F.col("zero_quantity")).otherwise(0.0)
     keep = (F.col("paid_lines") > 0) | (has_floor & (F.col("zero_lines") > 0))
     return days.filter(keep).select("event_date", target.alias("target")).orderBy("event_date")
 

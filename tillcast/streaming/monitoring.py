@@ -2,10 +2,11 @@
 
 Log entries arrive as files in a landing folder.  Each micro-batch reduces
 its entries to one row of mergeable partial aggregates (counts, sums, sums
-of squares, extremes, and the same for the entries that match an actual),
-tagged with its batch id.  The monitoring row is recomputed from those
-partial rows after every batch, which is cheap (one row per batch) and
-exact: counts and sums add, extremes take the extreme.
+of squares, extremes, and the same for the entries that match an actual)
+and adds it to the running totals, a single row, so the work per batch
+stays constant however long the stream runs.  Counts and sums add and
+extremes take the extreme, so the totals equal the aggregates over the
+whole log.
 """
 
 from __future__ import annotations
@@ -17,7 +18,7 @@ from pyspark.sql.streaming import StreamingQuery
 from ..functions.metrics import MAPE_GUARD
 from ..schema import PREDICTION_LOG_SCHEMA
 from ..sources.prediction_log import parse_prediction_log
-from .state import read_batches, write_batch_partition
+from .state import read_totals, write_totals
 
 _PARTIAL_DDL = ("n long, last_at timestamp_ntz, date_from date, date_to date, p_sum double, p_sq double, "
                 "p_min double, p_max double, m_n long, m_sq double, m_abs double, m_ape double, m_ape_n long")
@@ -47,19 +48,39 @@ def _partials(entries: DataFrame, actuals: DataFrame) -> DataFrame:
                     F.count_if(guarded).cast("long").alias("m_ape_n"))
 
 
+def _merge(parts: DataFrame) -> DataFrame:
+    """Add up partial-aggregate rows into one (counts and sums add, extremes take the extreme)."""
+    return parts.agg(F.sum("n").cast("long").alias("n"), F.max("last_at").alias("last_at"),
+                     F.min("date_from").alias("date_from"), F.max("date_to").alias("date_to"),
+                     F.sum("p_sum").alias("p_sum"), F.sum("p_sq").alias("p_sq"),
+                     F.min("p_min").alias("p_min"), F.max("p_max").alias("p_max"),
+                     F.sum("m_n").cast("long").alias("m_n"), F.sum("m_sq").alias("m_sq"),
+                     F.sum("m_abs").alias("m_abs"), F.sum("m_ape").alias("m_ape"),
+                     F.sum("m_ape_n").cast("long").alias("m_ape_n"))
+
+
 def monitoring_batch_writer(state_dir: str, actuals_path: str):
+    """``foreachBatch`` function: fold a batch into the running totals, then refresh the row.
+
+    The totals are one row; each batch adds its partial aggregates to the
+    previous batch's totals and writes its own slot, then overwrites the
+    ``current`` monitoring table with the figures.
+    """
+    totals_path = f"{state_dir}/totals"
+
     def add(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         actuals = spark.read.parquet(actuals_path).select("event_date", "actual")
-        write_batch_partition(_partials(batch, actuals), f"{state_dir}/partials", batch_id)
+        previous = read_totals(spark, totals_path, _PARTIAL_DDL, before=batch_id)
+        write_totals(_merge(previous.unionByName(_partials(batch, actuals))), totals_path, batch_id)
         read_monitoring_row(spark, state_dir).write.mode("overwrite").parquet(f"{state_dir}/current")
 
     return add
 
 
 def read_monitoring_row(spark: SparkSession, state_dir: str) -> DataFrame:
-    """The monitoring row from all committed partial aggregates."""
-    parts = read_batches(spark, f"{state_dir}/partials", _PARTIAL_DDL)
+    """The monitoring row from the running totals of the last committed batch."""
+    parts = read_totals(spark, f"{state_dir}/totals", _PARTIAL_DDL)
     n, m_n = F.sum("n"), F.sum("m_n")
     mean = F.sum("p_sum") / n
     var = (F.sum("p_sq") - F.sum("p_sum") * F.sum("p_sum") / n) / (n - 1)

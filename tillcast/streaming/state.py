@@ -33,3 +33,42 @@ def read_batches(spark: SparkSession, path: str, schema_ddl: str, upto: int | No
     if before is not None:
         df = df.filter(F.col("batch") < before)
     return df
+
+
+# ------------------------------------------------------------------ running totals in two slots
+
+def _slot(path: str, batch_id: int) -> str:
+    return f"{path.rstrip('/')}/slot{int(batch_id) % 2}"
+
+
+def read_totals(spark: SparkSession, path: str, schema_ddl: str, before: int | None = None) -> DataFrame:
+    """The running totals of the latest committed batch (before ``before`` when given).
+
+    Totals live in two slots that batches use in turn; each holds the batch
+    id it was written by.  The slot of the batch being replayed may hold an
+    older or an unfinished write, so the latest batch below ``before`` is
+    taken.
+    """
+    parts = [spark.read.parquet(p) for p in (f"{path.rstrip('/')}/slot0", f"{path.rstrip('/')}/slot1")
+             if path_exists(spark, p)]
+    empty = spark.createDataFrame([], schema_ddl + ", batch long")
+    if not parts:
+        return empty.drop("batch")
+    rows = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
+    if before is not None:
+        rows = rows.filter(F.col("batch") < before)
+    latest = rows.agg(F.max("batch")).first()[0]
+    result = rows.filter(F.col("batch") == F.lit(latest)).drop("batch")
+    if before is not None and latest is not None and latest % 2 == before % 2:
+        # The totals sit in the slot this batch is about to replace (batch ids
+        # were not consecutive): cut the lineage so the write does not read
+        # what it overwrites.
+        from ..session import materialize
+
+        result = materialize(result)
+    return result
+
+
+def write_totals(df: DataFrame, path: str, batch_id: int) -> None:
+    """Write a batch's running totals into its slot, replacing what the slot held."""
+    df.withColumn("batch", F.lit(int(batch_id)).cast("long")).write.mode("overwrite").parquet(_slot(path, batch_id))
