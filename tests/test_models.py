@@ -4,7 +4,6 @@ import math
 from datetime import date, timedelta
 
 import numpy as np
-import pytest
 from pyspark.sql import functions as F
 
 from tillcast.models import forecasters as fc

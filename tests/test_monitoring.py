@@ -2,7 +2,6 @@
 
 from datetime import date, datetime
 
-import pytest
 from pyspark.sql import functions as F
 
 from tillcast.functions.columns import date_from_text, utc_timestamp_from_iso

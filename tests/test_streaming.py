@@ -1,6 +1,5 @@
 """Streaming jobs give the batch result across batch boundaries and a restart."""
 
-import pytest
 from pyspark.sql import functions as F
 
 from tillcast.operators import cleaning, features

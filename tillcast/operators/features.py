@@ -18,7 +18,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..schema import CALENDAR_COLUMNS, LAG_COLUMNS, PREDICTORS, ROLLING_COLUMNS
+from ..schema import PREDICTORS
 
 # Rolling-window lengths (rows before the current one) per cleaning profile:
 # the notebooks train on 7/7/28 rows, the nightly job scores with 6/6/27.
@@ -144,5 +144,4 @@ def feature_skew(train_table: DataFrame, score_table: DataFrame) -> DataFrame:
 
 
 __all__ = ["daily_revenue", "lag_features", "rolling_means", "rolling_std", "calendar_features",
-           "feature_table", "chronological_split", "PROFILES", "LAG_COLUMNS", "ROLLING_COLUMNS",
-           "CALENDAR_COLUMNS"]
+           "feature_table", "feature_skew", "chronological_split", "PROFILES"]

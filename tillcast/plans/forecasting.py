@@ -8,18 +8,15 @@ same layout (tree fits are only reproducible for a fixed layout).
 
 from __future__ import annotations
 
-from datetime import datetime, timezone
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..models import forecasters as fc
 from ..models import grouped_linear, registry, seasonal
-from ..models.metrics import predictions_long, regression_metrics
+from ..models.metrics import regression_metrics
 from ..models.selection import fit_candidates, rmse_of, select_on_validation
 from ..operators import features
 from ..session import materialize, new_work_dir
-from ..sources import requests, sinks
 from ..sources.tables import read_table
 from . import catalog
 
