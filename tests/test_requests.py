@@ -29,3 +29,27 @@ def test_parse_and_reject(spark):
     rejected = {r["request_id"]: r["reason"] for r in requests.rejected_requests(df).collect()}
     assert set(rejected) == {3, 4, 5, 6, 7, 8, 9, 10}
     assert all(rejected.values())
+
+
+def test_records_frame_accepts_mixed_types(spark):
+    recs = [dict(FIELDS, event_date="2011-12-10"), dict(FIELDS, event_date="2011-12-11", lag_1=2)]
+    rows = requests.records_frame(spark, recs).orderBy("record_no").collect()
+    assert [r["lag_1"] for r in rows] == [1.0, 2.0] and all(r["valid"] for r in rows)
+
+
+def test_score_records_logs_each_prediction(spark, tmp_path):
+    from pyspark.sql import functions as F
+
+    from tillcast.models import forecasters as fc
+    from tillcast.plans import jobs
+    from tillcast.schema import PREDICTORS
+
+    train = spark.createDataFrame([tuple(float(i + j) for j in range(13)) for i in range(30)],
+                                  ", ".join(f"{c} double" for c in ["target"] + PREDICTORS))
+    model = fc.fit_linear(train)
+    recs = [dict(FIELDS, event_date="2011-12-10"), dict(FIELDS, event_date="tomorrow")]
+    out = jobs.score_records(spark, model, recs, str(tmp_path / "log"), str(tmp_path / "q")).collect()
+    assert [r["record_no"] for r in out] == [1]
+    logged = spark.read.json(str(tmp_path / "log")).collect()
+    assert len(logged) == 1 and logged[0]["event_date"] == "2011-12-10"
+    assert spark.read.parquet(str(tmp_path / "q")).filter(F.col("record_no") == 2).count() == 1

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from ..models import forecasters as fc
 from ..models import grouped_linear, registry, seasonal
 from ..models.metrics import regression_metrics
-from ..models.selection import fit_candidates, rmse_of, select_on_validation
+from ..models.selection import fit_candidates, rmse_of, run_concurrently, select_on_validation
 from ..operators import features
 from ..session import materialize, new_work_dir
 from ..sources.tables import read_table
@@ -81,12 +81,12 @@ def select_on_validation_query(spark: SparkSession, tables_dir: str) -> DataFram
     """The chosen candidate of each family by validation RMSE."""
     split = training_split(spark, tables_dir)
     train, valid = _part(split, "train"), _part(split, "validation")
-    rows = []
-    lin = fc.fit_linear(train)
-    rows.append(("LinearRegression", 1, "", rmse_of(lin, valid)))
-    for name, fit, grid in (("RandomForest", fc.fit_random_forest, fc.RANDOM_FOREST_GRID),
-                            ("GBT", fc.fit_gbt, fc.GBT_GRID)):
-        idx, _, scores = select_on_validation(fit, grid, train, valid)
+    families = (("RandomForest", fc.fit_random_forest, fc.RANDOM_FOREST_GRID), ("GBT", fc.fit_gbt, fc.GBT_GRID))
+    tasks = [lambda: rmse_of(fc.fit_linear(train), valid)]
+    tasks += [lambda fit=fit, grid=grid: select_on_validation(fit, grid, train, valid) for _, fit, grid in families]
+    linear_rmse, *chosen = run_concurrently(tasks)
+    rows = [("LinearRegression", 1, "", linear_rmse)]
+    for (name, _, grid), (idx, _, scores) in zip(families, chosen):
         rows.append((name, idx, fc.params_text(grid[idx - 1]), scores[idx - 1]))
     return spark.createDataFrame(rows, "model string, candidate int, params string, validation_rmse double")
 

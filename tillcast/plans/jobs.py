@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from ..models import forecasters as fc
 from ..models import registry, seasonal
 from ..models.metrics import model_leaderboard, regression_metrics
-from ..models.selection import fit_candidates, rmse_of
+from ..models.selection import rmse_of, run_concurrently
 from ..monitoring.checks import DRIFT_THRESHOLD, drift_check, warn_on_drift
 from ..operators import cleaning, features
 from ..schema import BRONZE_SCHEMA, LINE_COLUMNS
@@ -164,6 +164,21 @@ def score_request_batch(request_rows: DataFrame, model, log_path: str, quarantin
     return scored.select("request_id", "record_no", "event_date", "prediction")
 
 
+def score_records(spark: SparkSession, model, records: list[dict], log_path: str,
+                  quarantine_path: str, request_id: int = 1) -> DataFrame:
+    """Score one caller-supplied list of feature records and append them to the log.
+
+    The list is treated as one posted request body, so validation, the
+    quarantine and the log entries follow ``score_request_batch``.
+    """
+    import json
+
+    body = json.dumps(records, default=str)
+    req = spark.createDataFrame([(int(request_id), datetime.now(timezone.utc).replace(tzinfo=None), None, body)],
+                                "request_id long, received_at timestamp_ntz, source string, body string")
+    return score_request_batch(req, model, log_path, quarantine_path).orderBy("record_no")
+
+
 # ------------------------------------------------------------------ training
 
 @dataclass
@@ -176,6 +191,15 @@ class TrainingPaths:
     production: str
 
 
+def _try_fit(fit, rows: DataFrame, candidate):
+    """Fit one candidate; a failure is logged and gives None, so the family skips it."""
+    try:
+        return fit(rows, candidate)
+    except Exception:
+        log.warning("candidate %s failed to fit; skipped", candidate, exc_info=True)
+        return None
+
+
 def _test_metrics(pred: DataFrame) -> dict:
     row = regression_metrics(pred).first()
     return {"mae": row["mae"], "rmse": row["rmse"], "mape_percent": row["mape_percent"]}
@@ -204,6 +228,8 @@ def training_run(spark: SparkSession, silver: DataFrame, paths: TrainingPaths,
     valid = split.filter(F.col("split") == "validation")
     test = split.filter(F.col("split") == "test")
     records, chosen = [], {}
+    param_map = lambda p: p if isinstance(p, dict) else {"changepoint_scale": p[0], "mode": p[1]}
+    seasonal_fit = lambda rows, c: seasonal.fit_seasonal_trend(rows, c[0], c[1])
 
     def record(name, family, params, model, status="FINISHED"):
         run_id = registry.new_run_id()
@@ -214,37 +240,50 @@ def training_run(spark: SparkSession, silver: DataFrame, paths: TrainingPaths,
                                            started, status, metrics, path))
         return run_id
 
-    def family(name, fit, grid, label):
-        best = None
-        for params, model in zip(grid, fit_candidates(fit, grid, train)):
-            score = rmse_of(model, valid)
-            record(f"{name}_{label(params)}", name, params if isinstance(params, dict) else
-                   {"changepoint_scale": params[0], "mode": params[1]}, model)
-            if best is None or score < best[1]:
-                best = (params, score, model)
-        return best
-
-    lin = fc.fit_linear(train)
-    record("LinearRegression", "LinearRegression", {}, lin)
-    chosen["LinearRegression"] = lin
+    # Every candidate of every family is fitted at once: the fits are small,
+    # independent chains of jobs, so together they keep the executors busy.
+    tasks = [lambda: fc.fit_linear(train)]
+    tasks += [lambda p=p: fc.fit_random_forest(train, p) for p in rf_grid]
+    tasks += [lambda p=p: fc.fit_gbt(train, p) for p in gbt_grid]
+    tasks += [lambda c=c: _try_fit(seasonal_fit, train, c) for c in seasonal_grid]
+    fitted = run_concurrently(tasks)
+    lin, rest = fitted[0], fitted[1:]
+    rf_models, rest = rest[:len(rf_grid)], rest[len(rf_grid):]
+    gbt_models, seasonal_models = rest[:len(gbt_grid)], rest[len(gbt_grid):]
+
+    # Validation scores, saved models and run records of all candidates, also side by side.
+    candidates = [("LinearRegression", "LinearRegression", {}, lin)]
     name_of = lambda p: "_".join(f"{k}{v}" for k, v in p.items())
-    chosen["RandomForest"] = family("RandomForest", fc.fit_random_forest, rf_grid, name_of)[2]
-    chosen["GBT"] = family("GBT", fc.fit_gbt, gbt_grid, name_of)[2]
-    best_seasonal = None
-    seasonal_models = fit_candidates(lambda rows, c: seasonal.fit_seasonal_trend(rows, c[0], c[1]),
-                                     seasonal_grid, train, skip_failures=True)
-    for (scale, mode), model in zip(seasonal_grid, seasonal_models):
-        if model is None:
-            continue
+    candidates += [(f"RandomForest_{name_of(p)}", "RandomForest", p, m) for p, m in zip(rf_grid, rf_models)]
+    candidates += [(f"GBT_{name_of(p)}", "GBT", p, m) for p, m in zip(gbt_grid, gbt_models)]
+    candidates += [(f"SeasonalTrend_cps{c[0]}_{c[1]}", "SeasonalTrend", param_map(c), m)
+                   for c, m in zip(seasonal_grid, seasonal_models) if m is not None]
+
+    def score_and_record(cand):
+        name, family_name, params, model = cand
         try:
             score = rmse_of(model, valid)
         except Exception:
-            log.warning("seasonal-trend candidate (%s, %s) failed; skipped", scale, mode, exc_info=True)
+            if family_name != "SeasonalTrend":
+                raise
+            log.warning("seasonal-trend candidate %s failed to score; skipped", name, exc_info=True)
+            return None
+        record(name, family_name, params, model)
+        return score
+
+    scores = run_concurrently([lambda c=c: score_and_record(c) for c in candidates])
+    best = {}
+    for (name, family_name, params, model), score in zip(candidates, scores):
+        if score is None:
             continue
-        record(f"SeasonalTrend_cps{scale}_{mode}", "SeasonalTrend",
-               {"changepoint_scale": scale, "mode": mode}, model)
-        if best_seasonal is None or score < best_seasonal[1]:
-            best_seasonal = ((scale, mode), score)
+        if family_name not in best or score < best[family_name][1]:
+            best[family_name] = (model, score, params)
+    for family_name in ("LinearRegression", "RandomForest", "GBT"):
+        chosen[family_name] = best[family_name][0]
+    best_seasonal = None
+    if "SeasonalTrend" in best:
+        params = best["SeasonalTrend"][2]
+        best_seasonal = ((params["changepoint_scale"], params["mode"]), best["SeasonalTrend"][1])
     if best_seasonal is not None:
         (scale, mode), _ = best_seasonal
         refit = seasonal.fit_seasonal_trend(train.unionByName(valid), scale, mode)
