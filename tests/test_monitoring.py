@@ -62,3 +62,12 @@ def test_drift_alarm(spark):
     one = spark.createDataFrame([(1.0, 5.0)], "lag_1 double, rolling_mean_7 double")
     row = checks.drift_check(one).first()
     assert row["std_lag_1"] is None and row["high_variance"] is False
+
+
+def test_drift_warning_is_logged(spark, caplog):
+    import logging
+
+    feats = spark.createDataFrame([(1.0, 5.0), (300001.0, 5.0)], "lag_1 double, rolling_mean_7 double")
+    with caplog.at_level(logging.WARNING):
+        assert checks.warn_on_drift(checks.drift_check(feats).first()) is True
+    assert any("High variance" in r.message for r in caplog.records)

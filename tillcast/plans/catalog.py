@@ -239,7 +239,10 @@ def train_serve_feature_skew(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def drift_check(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return checks.drift_check(feature_table_score(spark, tables_dir))
+    """Drift statistics of the scoring features; logs a warning when the alarm is raised."""
+    drift = checks.drift_check(feature_table_score(spark, tables_dir))
+    checks.warn_on_drift(drift.first())
+    return drift
 
 
 def drift_check_by_country(spark: SparkSession, tables_dir: str) -> DataFrame:
