@@ -71,3 +71,14 @@ def test_drift_warning_is_logged(spark, caplog):
     with caplog.at_level(logging.WARNING):
         assert checks.warn_on_drift(checks.drift_check(feats).first()) is True
     assert any("High variance" in r.message for r in caplog.records)
+
+
+def test_log_times_do_not_depend_on_session_zone(spark):
+    df = spark.createDataFrame([("2011-12-11T07:00:00+05:00",)], "t string")
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+        got = df.select(utc_timestamp_from_iso(F.col("t"))).first()[0]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert got == datetime(2011, 12, 11, 2, 0)

@@ -6,8 +6,6 @@ rules run inside whole-stage code generation with no Python in the path.
 
 from __future__ import annotations
 
-from datetime import datetime
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -26,7 +24,9 @@ JUNK_DESCRIPTIONS = [
     "?display?", "?sold individually?",
 ]
 
-_EPOCH_NTZ = datetime(1970, 1, 1)
+# The zone-free epoch, written as text: casting text to timestamp_ntz does not
+# involve any time zone.
+_EPOCH_NTZ = "1970-01-01 00:00:00"
 
 
 def null_token(col: Column, data_type: T.DataType | None = None) -> Column:

@@ -65,6 +65,8 @@ def silver_batch_writer(state_dir: str):
         write_batch_partition(_batch_minimum(prepared), min_path, batch_id)
         fresh = (cleaning.fill_unknown_customers(prepared).dropDuplicates()
                  .withColumn("month_key", _month_key(F.col("invoice_date"))))
+        # The batch's invoice months: at most one value per calendar month, so
+        # a small list whatever the batch size; it prunes the state scan.
         months = [r["month_key"] for r in fresh.select("month_key").distinct().collect()]
         seen = read_batches(spark, rows_path, _LINES_DDL, before=batch_id).filter(F.col("month_key").isin(months))
         keys = LINE_COLUMNS + ["month_key"]
