@@ -82,3 +82,15 @@ def test_daily_scoring_run_rerun_leaves_one_copy(spark, tmp_path):
     assert sinks.read_dated_predictions(spark, paths.predictions).count() == n == 90 - 28
     assert spark.read.parquet(paths.actuals).count() == n
     assert spark.read.json(paths.prediction_log).count() == n
+
+
+def test_command_line_silver_job(spark, tmp_path):
+    from tillcast.__main__ import main
+
+    paths = []
+    for i, rows in enumerate((SHEET1, SHEET2)):
+        p = str(tmp_path / f"sheet{i}")
+        lines_frame(spark, rows).write.parquet(p)
+        paths.append(p)
+    assert main(["silver", "--sheets", *paths, "--out", str(tmp_path / "silver")]) == 0
+    assert spark.read.parquet(str(tmp_path / "silver" / "known")).count() == 4
