@@ -74,7 +74,9 @@ def build_silver_tables(spark: SparkSession, sheet_paths: list[str], silver_base
         for name, rows in (("all", groups), ("known", groups.filter(F.col(cleaning.KNOWN_FLAG)))):
             after = Observation(f"{name}_after")
             silver = cleaning.cast_line_schema(rows).observe(after, F.count(F.lit(1)).alias("rows"))
-            silver.write.mode("overwrite").parquet(f"{silver_base}/{name}")
+            # Sorted by time within each file, so row-group statistics let
+            # date-range reports skip most of the table.
+            sinks.write_layer(silver, f"{silver_base}/{name}", order_by=["invoice_date"])
             report.rows_written[name] = int(after.get["rows"])
         counts = before.get
         report.rows_before_dedupe = {"all": int(counts["all"] or 0), "known": int(counts["known"] or 0)}
