@@ -79,3 +79,23 @@ def test_hot_customer_totals_are_whole(spark):
     known = cleaning.silver_known_customers(df.repartition(5))
     top = {r["customer_id"]: r["total_spend"] for r in reports.top_customers_by_spend(known).collect()}
     assert top[7] == 200.0
+
+
+def test_period_totals_agree(spark, small_dir):
+    import pytest
+
+    from tillcast.sources.tables import read_bronze
+
+    silver = cleaning.silver_all_lines(read_bronze(spark, small_dir)).cache()
+    yearly = {r["year"]: r["sales"] for r in reports.yearly_sales(silver).collect()}
+    monthly = reports.monthly_sales(silver).collect()
+    quarterly = reports.quarterly_sales(silver).collect()
+    daily = features.daily_revenue(silver).collect()
+    for year in (2010, 2011):
+        assert sum(r["sales"] for r in monthly if r["year"] == year) == pytest.approx(yearly[year], rel=1e-9)
+        for q in range(1, 5):
+            months = sum(r["sales"] for r in monthly if r["year"] == year and (r["month"] - 1) // 3 + 1 == q)
+            quarter = [r["sales"] for r in quarterly if r["year"] == year and r["quarter"] == q]
+            assert quarter == [] and months == 0 or quarter[0] == pytest.approx(months, rel=1e-9)
+        assert sum(r["target"] for r in daily if r["event_date"].year == year) == pytest.approx(yearly[year], rel=1e-9)
+    silver.unpersist()
