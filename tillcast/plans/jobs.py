@@ -218,7 +218,9 @@ def training_run(spark: SparkSession, silver: DataFrame, paths: TrainingPaths,
     and targets, the best on validation is refitted on train + validation.
     Every fit appends a run record and saves its model; the leaderboard and
     the chosen models' test predictions are written as gold tables; the
-    lowest-RMSE run of ``promote`` becomes the production model.
+    lowest-RMSE run of ``promote`` becomes the production model (any MLlib
+    family; the seasonal-trend model is not an MLlib pipeline and is not
+    promoted).
     """
     rf_grid = rf_grid or fc.RANDOM_FOREST_GRID
     gbt_grid = gbt_grid or fc.GBT_GRID
@@ -229,7 +231,7 @@ def training_run(spark: SparkSession, silver: DataFrame, paths: TrainingPaths,
     train = split.filter(F.col("split") == "train")
     valid = split.filter(F.col("split") == "validation")
     test = split.filter(F.col("split") == "test")
-    records, chosen = [], {}
+    records, chosen = [], {}  # run records; the chosen model of each family
     param_map = lambda p: p if isinstance(p, dict) else {"changepoint_scale": p[0], "mode": p[1]}
     seasonal_fit = lambda rows, c: seasonal.fit_seasonal_trend(rows, c[0], c[1])
 
@@ -282,12 +284,9 @@ def training_run(spark: SparkSession, silver: DataFrame, paths: TrainingPaths,
             best[family_name] = (model, score, params)
     for family_name in ("LinearRegression", "RandomForest", "GBT"):
         chosen[family_name] = best[family_name][0]
-    best_seasonal = None
     if "SeasonalTrend" in best:
         params = best["SeasonalTrend"][2]
-        best_seasonal = ((params["changepoint_scale"], params["mode"]), best["SeasonalTrend"][1])
-    if best_seasonal is not None:
-        (scale, mode), _ = best_seasonal
+        scale, mode = params["changepoint_scale"], params["mode"]
         refit = seasonal.fit_seasonal_trend(train.unionByName(valid), scale, mode)
         record(f"SeasonalTrend_refit_cps{scale}_{mode}", "SeasonalTrend",
                {"changepoint_scale": scale, "mode": mode, "refit": "train+validation"}, refit)
@@ -305,11 +304,9 @@ def training_run(spark: SparkSession, silver: DataFrame, paths: TrainingPaths,
 
     runs = spark.read.parquet(paths.runs).filter(F.col("run_id").isin([r[0] for r in records]))
     pick = registry.best_run(runs, promote).filter(F.col("series") == series).first()
-    if pick is not None:
-        production = registry.promote_model(pick["model_path"], paths.production) \
-            if promote != "SeasonalTrend" else None
-        if production is not None:
-            check = regression_metrics(production.transform(test)).first()
-            log.info("promoted %s run %s to %s; test RMSE %.4f", promote, pick["run_id"],
-                     paths.production, check["rmse"])
+    if pick is not None and promote != "SeasonalTrend":
+        production = registry.promote_model(pick["model_path"], paths.production)
+        check = regression_metrics(production.transform(test)).first()
+        log.info("promoted %s run %s to %s; test RMSE %.4f", promote, pick["run_id"],
+                 paths.production, check["rmse"])
     return spark.read.parquet(paths.leaderboard)
