@@ -25,6 +25,7 @@ def test_logged_at_is_utc_without_zone(spark):
 
 
 def _log(spark):
+    # A made-up forecast log for the test.
     rows = [("2011-12-10T02:00:00+00:00", "2011-01-01", 110.0), ("2011-12-10T02:00:01+00:00", "2011-01-01", 90.0),
             ("2011-12-10T02:00:02+00:00", "2011-01-02 00:00:00", 180.0), ("2011-12-10T02:00:03+00:00", "2011-01-03", 50.0)]
     return spark.createDataFrame(rows, "logged_at string, event_date string, prediction double")

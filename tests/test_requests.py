@@ -13,6 +13,7 @@ def _body(*records):
 
 
 def test_parse_and_reject(spark):
+    # Made-up request bodies, some deliberately broken, for the test.
     good = dict(FIELDS, event_date="2011-12-10", note="made up for the test")
     bad_int = dict(FIELDS, event_date="2011-12-11", month=9.5)
     no_date = dict(FIELDS)
