@@ -54,3 +54,69 @@ def test_score_records_logs_each_prediction(spark, tmp_path):
     logged = spark.read.json(str(tmp_path / "log")).collect()
     assert len(logged) == 1 and logged[0]["event_date"] == "2011-12-10"
     assert spark.read.parquet(str(tmp_path / "q")).filter(F.col("record_no") == 2).count() == 1
+
+
+def _py_parse(body):
+    """Plain-Python version of the body rules: records as dicts, or None when rejected."""
+    import math
+    import re
+    from datetime import date
+
+    if body is None or body.strip(" ") in ("", "null"):
+        return None
+    try:
+        value = json.loads(body)
+    except ValueError:
+        return None
+    if not isinstance(value, list) or not value or not all(isinstance(e, dict) for e in value):
+        return None
+
+    def number(v):
+        if isinstance(v, bool) or v is None or isinstance(v, (dict, list)):
+            return None
+        try:
+            x = float(v)
+        except (TypeError, ValueError):
+            return None
+        return x if math.isfinite(x) else None
+
+    def integer(v):
+        x = number(v)
+        return int(x) if x is not None and x == math.floor(x) else None
+
+    def day(v):
+        if not isinstance(v, str):
+            return None
+        m = re.match(r"^([0-9]{4})-([0-9]{1,2})-([0-9]{1,2})(?:[ T][0-9]{1,2}:[0-9]{1,2}.*)?$", v.strip(" "))
+        try:
+            return date(int(m.group(1)), int(m.group(2)), int(m.group(3))) if m else None
+        except ValueError:
+            return None
+
+    out = []
+    for rec in value:
+        row = {"event_date": day(rec.get("event_date"))}
+        row.update({c: number(rec.get(c)) for c in requests.DOUBLE_PREDICTORS})
+        row.update({c: integer(rec.get(c)) for c in requests.INT_PREDICTORS})
+        out.append(row)
+    return out
+
+
+def test_parsing_matches_plain_python(spark, small_dir, odd_dir):
+    for folder in (small_dir, odd_dir):
+        table = spark.read.parquet(f"{folder}/scoring_requests.parquet")
+        expected, rejected = {}, set()
+        for r in table.select("request_id", "body").collect():
+            recs = _py_parse(r["body"])
+            if recs is None:
+                rejected.add(r["request_id"])
+                continue
+            for i, rec in enumerate(recs, start=1):
+                expected[(r["request_id"], i)] = rec
+        got = {(r["request_id"], r["record_no"]): r.asDict() for r in requests.parse_scoring_records(table).collect()}
+        assert set(got) == set(expected)
+        for key, rec in expected.items():
+            row = got[key]
+            assert {k: row[k] for k in rec} == rec, key
+            assert row["valid"] == all(v is not None for v in rec.values())
+        assert {r["request_id"] for r in requests.rejected_requests(table).collect()} == rejected
