@@ -82,6 +82,10 @@ def test_daily_scoring_run_rerun_leaves_one_copy(spark, tmp_path):
     assert sinks.read_dated_predictions(spark, paths.predictions).count() == n == 90 - 28
     assert spark.read.parquet(paths.actuals).count() == n
     assert spark.read.json(paths.prediction_log).count() == n
+    served = jobs.daily_scoring_run(spark, [p], model, paths, ts, profile="train")
+    assert served.count() == n
+    trained = features.feature_table(features.daily_revenue(train), "train").select("event_date", "target")
+    assert as_multiset(served.select("event_date", "target").collect()) == as_multiset(trained.collect())
 
 
 def test_command_line_silver_job(spark, tmp_path):

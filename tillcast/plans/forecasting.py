@@ -183,6 +183,15 @@ def daily_scoring_run(spark: SparkSession, tables_dir: str) -> DataFrame:
     return run(spark, _sheet_paths(tables_dir), production_forecaster(spark, tables_dir), paths)
 
 
+def daily_scoring_run_train_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The nightly job serving the features the model was trained on (silver cleaning, 7/28-row windows)."""
+    from .jobs import DailyRunPaths, daily_scoring_run as run
+
+    work = new_work_dir(spark, "daily-train-profile")
+    paths = DailyRunPaths(f"{work}/features", f"{work}/predictions", f"{work}/actuals", f"{work}/prediction_log")
+    return run(spark, _sheet_paths(tables_dir), production_forecaster(spark, tables_dir), paths, profile="train")
+
+
 def training_run(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Run the training job on the silver lines into a fresh folder; returns the leaderboard."""
     from .jobs import TrainingPaths, training_run as run
