@@ -54,7 +54,7 @@ def test_prediction_log_modes(spark, tmp_path):
 
 def test_csv_round_trip_keeps_values(spark, tmp_path):
     rows = SHEET1 + [("500009", " 22133", "TWO BLANKS  ", 1, "2010-01-08 10:00", float("nan"), None, "United Kingdom ")]
-    df = lines_frame(spark, rows)
+    df = lines_frame(spark, rows).repartition(3)
     path = str(tmp_path / "sheet")
     csv.export_csv(df, path)
     csv.ingest_bronze(spark, path, str(tmp_path / "bronze"))

@@ -15,13 +15,17 @@ CSV_TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss"
 CSV_SHEET_SCHEMA = BRONZE_SCHEMA
 
 
-def export_csv(df: DataFrame, path: str) -> None:
-    """Write ``df`` as one comma-separated file with a header, replacing ``path``.
+def export_csv(df: DataFrame, path: str, single_file: bool = False) -> None:
+    """Write ``df`` as comma-separated files with a header, replacing ``path``.
 
     NULL is an empty field; fields are quoted where needed and keep their
-    blanks; timestamps use ``yyyy-MM-dd HH:mm:ss``.  A sheet is one file, as a workbook export is.
+    blanks; timestamps use ``yyyy-MM-dd HH:mm:ss``.  By default every task
+    writes its own part file (each with the header), so the export scales
+    with the cluster; ``single_file`` funnels the rows through one task to
+    produce one file, as a workbook export is, and suits small tables only.
     """
-    (df.coalesce(1).write.mode("overwrite")
+    out = df.coalesce(1) if single_file else df
+    (out.write.mode("overwrite")
      .option("header", True).option("nullValue", "").option("emptyValue", "")
      .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
      .option("timestampFormat", CSV_TIMESTAMP_FORMAT)
