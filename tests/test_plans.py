@@ -43,3 +43,11 @@ def test_request_bodies_parsed_once_per_form(spark, small_dir):
     for name in ("parse_scoring_records", "rejected_requests"):
         plan = _plan(getattr(catalog, name)(spark, small_dir))
         assert plan.count("from_json") <= 3, name
+
+
+def test_silver_has_one_line_level_shuffle(spark, small_dir):
+    import re
+
+    plan = _plan(catalog.silver_all_lines(spark, small_dir))
+    assert len(re.findall(r"Exchange hashpartitioning", plan)) == 1, plan
+    assert "Exchange SinglePartition" in plan
