@@ -71,3 +71,15 @@ def test_totals_survive_a_skipped_batch_id(spark, tmp_path):
     both = lines_frame(spark, FILES[0]).unionByName(batch)
     got = lines.read_stream_daily(spark, str(tmp_path / "state")).collect()
     assert as_multiset(got) == as_multiset(features.daily_revenue(cleaning.clean_for_scoring(both)).collect())
+
+
+def test_monitoring_survives_an_empty_batch(spark, tmp_path):
+    actuals = str(tmp_path / "actuals")
+    spark.createDataFrame([], "event_date date, actual double").write.parquet(actuals)
+    writer = monitoring.monitoring_batch_writer(str(tmp_path / "state"), actuals)
+    writer(spark.createDataFrame([], "logged_at string, event_date string, prediction double"), 0)
+    assert monitoring.read_monitoring_row(spark, str(tmp_path / "state")).count() == 0
+    writer(spark.createDataFrame([("2011-12-10T02:00:00+00:00", "2011-01-01", 5.0)],
+                                 "logged_at string, event_date string, prediction double"), 1)
+    row = monitoring.read_monitoring_row(spark, str(tmp_path / "state")).first()
+    assert row["total_predictions"] == 1 and row["std_prediction"] is None and row["n_compared"] is None

@@ -82,8 +82,9 @@ def read_monitoring_row(spark: SparkSession, state_dir: str) -> DataFrame:
     """The monitoring row from the running totals of the last committed batch."""
     parts = read_totals(spark, f"{state_dir}/totals", _PARTIAL_DDL)
     n, m_n = F.sum("n"), F.sum("m_n")
-    mean = F.sum("p_sum") / n
-    var = (F.sum("p_sq") - F.sum("p_sum") * F.sum("p_sum") / n) / (n - 1)
+    # try_divide: a stream may commit batches without entries, so counts can be 0.
+    mean = F.try_divide(F.sum("p_sum"), n)
+    var = F.try_divide(F.sum("p_sq") - F.sum("p_sum") * mean, n - 1)
     row = parts.agg(
         n.cast("long").alias("total_predictions"), F.max("last_at").alias("last_prediction_at"),
         F.min("date_from").alias("date_from"), F.max("date_to").alias("date_to"),
@@ -91,9 +92,9 @@ def read_monitoring_row(spark: SparkSession, state_dir: str) -> DataFrame:
         F.round(F.max("p_max"), 2).alias("max_prediction"),
         F.round(F.when(n > 1, F.sqrt(F.greatest(var, F.lit(0.0)))), 2).alias("std_prediction"),
         F.when(m_n > 0, m_n).cast("long").alias("n_compared"),
-        F.round(F.when(m_n > 0, F.sqrt(F.sum("m_sq") / m_n)), 2).alias("rmse"),
-        F.round(F.when(m_n > 0, F.sum("m_abs") / m_n), 2).alias("mae"),
-        F.round(F.when(F.sum("m_ape_n") > 0, F.lit(100.0) * F.sum("m_ape") / F.sum("m_ape_n")), 2).alias("mape"))
+        F.round(F.when(m_n > 0, F.sqrt(F.try_divide(F.sum("m_sq"), m_n))), 2).alias("rmse"),
+        F.round(F.when(m_n > 0, F.try_divide(F.sum("m_abs"), m_n)), 2).alias("mae"),
+        F.round(F.lit(100.0) * F.try_divide(F.sum("m_ape"), F.sum("m_ape_n")), 2).alias("mape"))
     return row.filter(F.col("total_predictions") > 0)
 
 
