@@ -83,3 +83,17 @@ def test_monitoring_survives_an_empty_batch(spark, tmp_path):
                                  "logged_at string, event_date string, prediction double"), 1)
     row = monitoring.read_monitoring_row(spark, str(tmp_path / "state")).first()
     assert row["total_predictions"] == 1 and row["std_prediction"] is None and row["n_compared"] is None
+
+
+def test_line_streams_survive_an_empty_batch(spark, tmp_path):
+    empty = lines_frame(spark, [])
+    batch = lines_frame(spark, FILES[0])
+    silver = lines.silver_batch_writer(str(tmp_path / "silver"))
+    daily = lines.daily_batch_writer(str(tmp_path / "daily"))
+    for writer in (silver, daily):
+        writer(empty, 0)
+        writer(batch, 1)
+    assert as_multiset(lines.read_stream_silver(spark, str(tmp_path / "silver")).collect()) == \
+        as_multiset(cleaning.silver_all_lines(batch).collect())
+    assert as_multiset(lines.read_stream_daily(spark, str(tmp_path / "daily")).collect()) == \
+        as_multiset(features.daily_revenue(cleaning.clean_for_scoring(batch)).collect())

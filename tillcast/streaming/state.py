@@ -27,7 +27,9 @@ def read_batches(spark: SparkSession, path: str, schema_ddl: str, upto: int | No
     """Rows of committed batches (``batch <= upto`` or ``batch < before``); empty if none yet."""
     if not path_exists(spark, path):
         return spark.createDataFrame([], schema_ddl + ", batch long")
-    df = spark.read.parquet(path)
+    # The schema is given, not inferred: a batch with no rows leaves folders
+    # without data files, from which nothing could be inferred.
+    df = spark.read.schema(schema_ddl + ", batch long").parquet(path)
     if upto is not None:
         df = df.filter(F.col("batch") <= upto)
     if before is not None:
@@ -49,8 +51,8 @@ def read_totals(spark: SparkSession, path: str, schema_ddl: str, before: int | N
     older or an unfinished write, so the latest batch below ``before`` is
     taken.
     """
-    parts = [spark.read.parquet(p) for p in (f"{path.rstrip('/')}/slot0", f"{path.rstrip('/')}/slot1")
-             if path_exists(spark, p)]
+    parts = [spark.read.schema(schema_ddl + ", batch long").parquet(p)
+             for p in (f"{path.rstrip('/')}/slot0", f"{path.rstrip('/')}/slot1") if path_exists(spark, p)]
     empty = spark.createDataFrame([], schema_ddl + ", batch long")
     if not parts:
         return empty.drop("batch")
