@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from tillcast.models import forecasters as fc
 from tillcast.operators import cleaning
 from tillcast.plans import jobs
+from tillcast.schema import PREDICTORS
 from tillcast.sources import csv, sinks
 from helpers import as_multiset, daily_frame, lines_frame
 from test_cleaning import SHEET1, SHEET2
@@ -98,3 +99,15 @@ def test_command_line_silver_job(spark, tmp_path):
         paths.append(p)
     assert main(["silver", "--sheets", *paths, "--out", str(tmp_path / "silver")]) == 0
     assert spark.read.parquet(str(tmp_path / "silver" / "known")).count() == 4
+
+
+def test_daily_run_with_too_few_days_writes_empty_outputs(spark, tmp_path):
+    sheet = [(str(600000 + i), "10001", "A", 1, f"2010-01-{1 + i:02d} 10:00", 2.0, 1.0, "UK") for i in range(10)]
+    p = str(tmp_path / "bronze")
+    lines_frame(spark, sheet).write.parquet(p)
+    train = spark.createDataFrame([tuple(float(i + j) for j in range(13)) for i in range(30)],
+                                  ", ".join(f"{c} double" for c in ["target"] + PREDICTORS))
+    model = fc.fit_linear(train)
+    paths = jobs.DailyRunPaths(*(str(tmp_path / n) for n in ("features", "predictions", "actuals", "log")))
+    out = jobs.daily_scoring_run(spark, [p], model, paths, datetime(2011, 12, 10, 2, 0, tzinfo=timezone.utc))
+    assert out.count() == 0

@@ -25,7 +25,7 @@ from ..models.metrics import model_leaderboard, regression_metrics
 from ..models.selection import rmse_of, run_concurrently
 from ..monitoring.checks import DRIFT_THRESHOLD, drift_check, warn_on_drift
 from ..operators import cleaning, features
-from ..schema import BRONZE_SCHEMA, LINE_COLUMNS
+from ..schema import BRONZE_SCHEMA, LINE_COLUMNS, SILVER_SCHEMA
 from ..session import materialize
 from ..sources import requests, sinks
 
@@ -91,8 +91,10 @@ def build_silver_tables(spark: SparkSession, sheet_paths: list[str], silver_base
 
 
 def read_silver_tables(spark: SparkSession, silver_base: str) -> DataFrame:
-    return (spark.read.parquet(f"{silver_base}/all").select(F.lit("all").alias("silver"), "*")
-            .unionByName(spark.read.parquet(f"{silver_base}/known").select(F.lit("known").alias("silver"), "*")))
+    def read(name):
+        return spark.read.schema(SILVER_SCHEMA).parquet(f"{silver_base}/{name}").select(F.lit(name).alias("silver"), "*")
+
+    return read("all").unionByName(read("known"))
 
 
 # ------------------------------------------------------------------ nightly scoring
@@ -122,7 +124,7 @@ def daily_scoring_run(spark: SparkSession, sheet_paths: list[str], model, paths:
     lines = cleaning.clean_for_scoring(bronze) if profile == "score" else cleaning.silver_all_lines(bronze)
     table = features.feature_table(features.daily_revenue(lines), profile)
     sinks.write_layer(table, paths.features, order_by=["event_date"])
-    feats = spark.read.parquet(paths.features)
+    feats = spark.read.schema(table.schema).parquet(paths.features)
     drift = drift_check(feats, threshold).first()
     warn_on_drift(drift)
     scored = fc.predict(model, feats)
@@ -160,7 +162,8 @@ def score_request_batch(request_rows: DataFrame, model, log_path: str, quarantin
     (model.transform(valid)
      .select("request_id", "record_no", "event_date", "event_date_text", "prediction")
      .write.mode("overwrite").parquet(scored_path))
-    scored = spark.read.parquet(scored_path)
+    scored = spark.read.schema("request_id long, record_no int, event_date date, event_date_text string, "
+                               "prediction double").parquet(scored_path)
     sinks.write_prediction_log(scored.select(F.col("event_date_text").alias("event_date"), "prediction"),
                                log_path, logged_at, mode="append")
     return scored.select("request_id", "record_no", "event_date", "prediction")
@@ -227,7 +230,7 @@ def training_run(spark: SparkSession, silver: DataFrame, paths: TrainingPaths,
     seasonal_grid = seasonal_grid or seasonal.SEASONAL_GRID
     table = features.feature_table(features.daily_revenue(silver), "train")
     sinks.write_layer(table, paths.features, order_by=["event_date"])
-    split = materialize(features.chronological_split(spark.read.parquet(paths.features)))
+    split = materialize(features.chronological_split(spark.read.schema(table.schema).parquet(paths.features)))
     train = split.filter(F.col("split") == "train")
     valid = split.filter(F.col("split") == "validation")
     test = split.filter(F.col("split") == "test")

@@ -37,8 +37,13 @@ def write_dated_predictions(predictions: DataFrame, base: str, run_date: date |
      .partitionBy("run_date").parquet(base))
 
 
+DATED_PREDICTIONS_SCHEMA = "event_date date, target double, prediction double, run_date date"
+
+
 def read_dated_predictions(spark, base: str) -> DataFrame:
-    return spark.read.parquet(base).select("run_date", "event_date", "target", "prediction")
+    """All stored predictions with their run date (the partition column)."""
+    return (spark.read.schema(DATED_PREDICTIONS_SCHEMA).parquet(base)
+            .select("run_date", "event_date", "target", "prediction"))
 
 
 def write_actuals(predictions: DataFrame, path: str) -> None:
