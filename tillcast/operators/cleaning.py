@@ -1,7 +1,8 @@
 """Cleaning of raw invoice lines into the silver tables.
 
-Two cleaning profiles exist because the analysis notebooks and the nightly
-scoring job clean differently:
+Two cleaning profiles exist because analysis and training want only
+described product lines, without repeats, while the nightly scoring job
+keeps every line:
 
 * ``silver_all_lines`` / ``silver_known_customers`` (analysis and training)
   drop lines without a product code or description and remove duplicates;

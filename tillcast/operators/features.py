@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from ..schema import PREDICTORS
 
 # Rolling-window lengths (rows before the current one) per cleaning profile:
-# the notebooks train on 7/7/28 rows, the nightly job scores with 6/6/27.
+# training uses 7/7/28 rows, the nightly scoring job 6/6/27.
 PROFILES = {
     "train": {"rolling_mean_7": 7, "rolling_std_7": 7, "rolling_mean_28": 28},
     "score": {"rolling_mean_7": 6, "rolling_std_7": 6, "rolling_mean_28": 27},
