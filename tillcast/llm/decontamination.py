@@ -15,6 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillcast.llm.key_filter import filter_bits, key_filter, passes
 from tillcast.llm.text_arrays import Texts, Words, mix, split_words, text_runs
 from tillcast.session import materialize
 
@@ -22,8 +23,6 @@ from tillcast.session import materialize
 WINDOW_WORDS, MOST_SLOTS = 8, 4
 #: A document is contaminated if an item shares so much of its windows with it in one alignment.
 COVERED_SHARE = 0.5
-#: Bits of the filter that holds back windows of no item: a fixed size, whatever the benchmark's.
-FILTER_BITS = 1 << 24
 
 UNITS = ("%", "°c", "$", "€", "£", "cm", "days", "dollars", "euros", "feet", "ft", "g", "grams", "hours", "inches", "kg",
          "km", "km/h", "liters", "litres", "m", "meters", "metres", "miles", "min", "minutes", "ml", "mm", "months",
@@ -89,17 +88,14 @@ def _windows(texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarr
 _TYPE = "key long, place int, window long, slots array<long>"
 
 
-def _template_windows(bits: bytes | None):
+def _template_windows(bits: np.ndarray | None):
     """Rows of windows per text; with ``bits``, only those that the filter lets through."""
-    allowed = None if bits is None else np.frombuffer(bits, np.uint8)
-
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for texts in text_runs(batch.column("text")):
                 rows, place, window, values = _windows(texts)
-                if allowed is not None:
-                    spot = (window % np.uint64(FILTER_BITS)).astype(np.int64)
-                    near = (allowed[spot >> 3] >> (spot & 7).astype(np.uint8)) & 1 == 1
+                if bits is not None:
+                    near = passes(bits, window)
                     rows, place, window, values = rows[near], place[near], window[near], values[near]
                 keys = batch.column("key").slice(texts.first_row, len(texts)).take(pa.array(rows))
                 offsets = pa.array(np.arange(len(rows) + 1, dtype=np.int32) * WINDOW_WORDS)
@@ -110,25 +106,6 @@ def _template_windows(bits: bytes | None):
     return run
 
 
-def _filter_bits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    bits = np.zeros(FILTER_BITS, bool)
-    for batch in batches:
-        window = batch.column("window").to_numpy().view(np.uint64)
-        bits[(window % np.uint64(FILTER_BITS)).astype(np.int64)] = True
-    used = np.flatnonzero(bits.reshape(-1, 1 << 16).any(axis=1))
-    packed = [np.packbits(bits[k << 16:(k + 1) << 16], bitorder="little").tobytes() for k in used]
-    yield pa.RecordBatch.from_arrays([pa.array(used, pa.int32()), pa.array(packed, pa.binary())], ["part", "bits"])
-
-
-def _benchmark_filter(windows: DataFrame) -> bytes:
-    """A bit per hash value that some item has; its size is fixed, so it may go to every task."""
-    bits = np.zeros(FILTER_BITS // 8, np.uint8)
-    part = (1 << 16) // 8
-    for row in windows.select("window").mapInArrow(_filter_bits, "part int, bits binary").toLocalIterator():
-        bits[row.part * part:(row.part + 1) * part] |= np.frombuffer(row.bits, np.uint8)
-    return bits.tobytes()
-
-
 def find_contamination(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """Pairs of a document and a benchmark item whose templates match.
 
@@ -145,7 +122,7 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     items = materialize(items.mapInArrow(_template_windows(None), _TYPE))
     sizes = items.groupBy("key").agg(F.count_distinct("place").alias("item_windows"))
     found = docs.select(F.col("doc_id").cast("long").alias("key"), "text").mapInArrow(
-        _template_windows(_benchmark_filter(items)), _TYPE)
+        _template_windows(filter_bits(items.select("window"))), _TYPE)
     found = found.select(F.col("key").alias("doc_id"), F.col("place").alias("doc_place"), "window",
                          F.col("slots").alias("doc_slots"))
     both = found.join(items, "window")
@@ -165,5 +142,7 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
 def decontaminate(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """Documents that hold no benchmark item; rows with a null ``doc_id`` are judged as one document."""
-    leaks = find_contamination(docs, benchmark).select(F.col("doc_id").alias("_leak")).distinct()
-    return docs.join(leaks, docs.doc_id.eqNullSafe(F.col("_leak")), "left_anti")
+    leaks = materialize(find_contamination(docs, benchmark).select(F.xxhash64("doc_id").alias("_leak")).distinct())
+    key = F.xxhash64("doc_id")
+    suspect = key_filter(leaks)(key)
+    return docs.where(~suspect).unionByName(docs.where(suspect).join(leaks, key == F.col("_leak"), "left_anti"))

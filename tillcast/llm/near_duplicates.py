@@ -26,6 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillcast.llm.components import connected_components
+from tillcast.llm.key_filter import key_filter
 from tillcast.llm.text_arrays import mix, shingle_sets, split_words, text_runs
 from tillcast.session import materialize
 
@@ -157,10 +158,16 @@ def _confirm(similarity: float):
     return run
 
 
+def _contents(texts: DataFrame, nodes: DataFrame) -> DataFrame:
+    """One text of each node wanted; texts of others are held back before they are shuffled."""
+    texts = texts.where(key_filter(nodes)(F.col("node")))
+    return texts.join(nodes, "node", "left_semi").dropDuplicates(["node"])
+
+
 def _confirmed(pairs: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
     """Those pairs whose full shingle sets are similar enough."""
     ends = pairs.select("a").union(pairs.select("b")).distinct().withColumnRenamed("a", "node")
-    texts = texts.join(ends, "node", "left_semi").dropDuplicates(["node"])
+    texts = _contents(texts, ends)
     joined = (pairs.join(texts.select(F.col("node").alias("a"), F.col("text").alias("text_a")), "a")
               .join(texts.select(F.col("node").alias("b"), F.col("text").alias("text_b")), "b"))
     return joined.mapInArrow(_confirm(similarity), "a long, b long, linked boolean").where("linked").select("a", "b")
@@ -200,7 +207,7 @@ def _grouped(docs: DataFrame, similarity: float) -> DataFrame:
                   .cast("int").alias("blocks"))
              .where("roots > 1"))
     rooted = materialize(rooted.join(mixed, ["place", "band"]))
-    contents = texts.join(rooted.select("node").distinct(), "node", "left_semi").dropDuplicates(["node"])
+    contents = _contents(texts, rooted.select("node").distinct())
     rooted = rooted.join(signatures.select("node", "places"), "node").join(contents, "node")
     own, every = F.pmod(F.xxhash64("node"), "blocks").cast("int"), F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
     asking = rooted.where("root != main").withColumns({"asks": F.lit(True), "x": own}).withColumn("y", every)
@@ -244,15 +251,16 @@ def drop_near_duplicates(docs: DataFrame, similarity: float = SIMILARITY) -> Dat
     rows share an id, the smallest text hash; of equal rows one stays.  Documents
     without words are in no group and all stay.
     """
-    grouped = _grouped(docs, similarity).where("n_shingles > 0")
-    first = (grouped.groupBy("root", "doc_id", "node").agg(F.count("*").alias("rows"))
-             .groupBy("root").agg(F.min(F.struct(F.col("doc_id").isNull().alias("nameless"), "doc_id", "node", "rows"))
-                                  .alias("kept")))
-    first = first.select(F.col("kept.doc_id").alias("_id"), F.col("kept.node").alias("_node"),
-                         F.col("kept.rows").alias("_rows"))
-    node, wordless = F.xxhash64("text"), ~F.coalesce(F.col("text").rlike("[^ \\t-\\r]"), F.lit(False))
-    found = docs.withColumns({"_text": node, "_wordless": wordless}).join(
-        first, (F.col("_text") == F.col("_node")) & F.col("doc_id").eqNullSafe(F.col("_id")), "left")
-    single = found.where("_wordless or _rows = 1")
-    repeated = found.where("not _wordless and _rows > 1").dropDuplicates(["doc_id", "_text"])
-    return single.unionByName(repeated).select(*docs.columns)
+    rows = (_grouped(docs, similarity).where("n_shingles > 0")
+            .groupBy("root", "doc_id", "node").agg(F.count("*").alias("rows"))
+            .withColumn("rank", F.struct(F.col("doc_id").isNull().alias("nameless"), "doc_id", "node")))
+    first = rows.groupBy("root").agg(F.min("rank").alias("first"))
+    # All rows pass but those that are not first in their group, and repetitions of those that are.
+    special = materialize(rows.join(first, "root").where("rank != first or rows > 1").select(
+        F.xxhash64("doc_id", "node").alias("_key"), (F.col("rank") == F.col("first")).alias("_first")))
+    keyed = docs.withColumn("_key", F.xxhash64("doc_id", F.xxhash64("text")))
+    suspect = key_filter(special.select("_key"))(F.col("_key"))
+    asked = keyed.where(suspect).join(special, "_key", "left")
+    return (keyed.where(~suspect).select(*docs.columns)
+            .unionByName(asked.where("_first is null").select(*docs.columns))
+            .unionByName(asked.where("_first").dropDuplicates(["_key"]).select(*docs.columns)))
