@@ -112,8 +112,8 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     Returns ``doc_id``, ``item_id``, ``n_windows`` (matching windows in the best
     alignment), ``item_windows``, ``share``, and ``exact`` (all slots hold the
     item's own values).  Windows count together if they have the same offset
-    between document and item.  In each, equal values of the item must stand for
-    equal values in the document, and different ones for different ones.
+    between document and item.  Over all of them, equal values of the item must stand
+    for equal values in the document, and different ones for different ones.
 
     Null or empty texts match nothing.  Equal ``doc_id``s count as one document,
     and so do equal ``item_id``s.  Other columns are ignored.
@@ -127,12 +127,14 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
                          F.col("slots").alias("doc_slots"))
     both = found.join(items, "window")
     filled = F.filter(F.arrays_zip(F.col("slots").alias("a"), F.col("doc_slots").alias("b")), lambda x: x.a != 0)
-    distinct = F.size(F.array_distinct(filled))
-    steady = ((distinct == F.size(F.array_distinct(F.transform(filled, lambda x: x.a))))
-              & (distinct == F.size(F.array_distinct(F.transform(filled, lambda x: x.b)))))
-    aligned = (both.where(steady)
-               .groupBy("doc_id", F.col("key").alias("item_id"), (F.col("doc_place") - F.col("place")).alias("offset"))
-               .agg(F.count_distinct("place").alias("n_windows"), F.min(F.col("slots") == F.col("doc_slots")).alias("exact")))
+    # An alignment has at most as many windows as its item, so what it gathers is bounded by the item.
+    aligned = (both.groupBy("doc_id", F.col("key").alias("item_id"), (F.col("doc_place") - F.col("place")).alias("offset"))
+               .agg(F.count_distinct("place").alias("n_windows"),
+                    F.array_distinct(F.flatten(F.collect_set(filled))).alias("values")))
+    distinct = F.size("values")
+    steady = ((distinct == F.size(F.array_distinct(F.transform("values", lambda x: x.a))))
+              & (distinct == F.size(F.array_distinct(F.transform("values", lambda x: x.b)))))
+    aligned = aligned.where(steady).withColumn("exact", F.forall("values", lambda x: x.a == x.b))
     best = aligned.groupBy("doc_id", "item_id").agg(F.max(F.struct("n_windows", "exact")).alias("best"))
     share = F.col("n_windows") / F.col("item_windows")
     return (best.join(sizes, best.item_id == sizes.key)

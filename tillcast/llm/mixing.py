@@ -99,13 +99,14 @@ def mix_sources(sized: DataFrame) -> DataFrame:
 
 
 def mix_documents(docs: DataFrame) -> DataFrame:
-    """The mix itself: each document as often as ``mix_sources`` takes it, columns unchanged.
+    """The mix itself: each document as often as the mix takes it, columns unchanged.
 
-    Whole rows travel to the blocks, so ``size`` and the other added names may not be
-    columns of their own; such columns are put aside under other names meanwhile.
+    Only ids and sizes go through the dealing; texts meet their number of copies in a
+    join.  Equal ids with equal texts in one source are dealt together.
     """
-    aside = {c: f"_kept_{i}" for i, c in enumerate(docs.columns) if c not in ("doc_id", "source")}
-    ready = docs.withColumnsRenamed(aside).withColumn("size", word_count(F.col(aside["text"])))
-    mixed = mix_sources(ready)
-    mixed = mixed.where("copies > 0").withColumn("_copy", F.explode(F.expr("sequence(1, copies)")))
-    return mixed.select(*(F.col(aside.get(c, c)).alias(c) for c in docs.columns))
+    key = F.xxhash64("doc_id", "text", "source")
+    sized = docs.select(key.alias("doc_id"), "source", word_count(F.col("text")).alias("size"))
+    sized = sized.groupBy("doc_id", "source").agg(F.sum("size").alias("size"))
+    copies = mix_sources(sized).where("copies > 0").select(F.col("doc_id").alias("_key"), "copies")
+    mixed = docs.withColumn("_key", key).join(copies.withColumnRenamed("copies", "_copies"), "_key")
+    return mixed.withColumn("_copy", F.explode(F.expr("sequence(1, _copies)"))).select(*docs.columns)
