@@ -105,14 +105,11 @@ def utc_timestamp_from_iso(text: Column) -> Column:
 
     The result does not depend on the session time zone: the instant is
     turned into microseconds since the epoch and added to the zone-free
-    epoch.  Unreadable text gives NULL.
+    epoch.  Unreadable text, and text without a date, time or offset, gives
+    NULL.
     """
-    parsed = text.try_cast("timestamp")
+    whole = text.rlike(r"^\s*\d{4}-\d{1,2}-\d{1,2}[T ]\d{1,2}:\d{1,2}(:\d{1,2}(\.\d*)?)?\s*(Z|[+-]\d{1,2}(:?\d{2})?)\s*$")
+    parsed = F.when(whole, text.try_cast("timestamp"))
     micros = F.unix_micros(parsed)
     return F.when(parsed.isNotNull(),
                   F.timestamp_add("MICROSECOND", micros, F.lit(_EPOCH_NTZ).cast("timestamp_ntz")))
-
-
-def round_half_up(col: Column, scale: int) -> Column:
-    """Round half away from zero to ``scale`` decimals."""
-    return F.round(col, scale)

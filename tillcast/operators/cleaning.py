@@ -204,6 +204,16 @@ def silver_known_customers(bronze: DataFrame) -> DataFrame:
     return cast_line_schema(silver_groups(bronze).filter(F.col(KNOWN_FLAG)))
 
 
+def repeated_silver_lines(bronze: DataFrame, known_customers: bool = False) -> DataFrame:
+    """The silver lines with their repetitions, for reports that repeated lines cannot change.
+
+    Distinct counts and smallest values are such reports; they save the shuffle on
+    all columns that removing duplicates takes.
+    """
+    lines = silver_candidates(bronze)
+    return cast_line_schema(lines.filter(F.col(KNOWN_FLAG)) if known_customers else lines)
+
+
 def clean_for_scoring(bronze: DataFrame) -> DataFrame:
     """Scoring profile: the same value rules, but no line is dropped."""
     prepared = apply_value_rules(bronze, drop_missing=False)

@@ -30,11 +30,6 @@ def description_map(lines: DataFrame) -> DataFrame:
     return lines.groupBy("stock_code").agg(F.min("description").alias("description"))
 
 
-def description_lookup(lines: DataFrame) -> DataFrame:
-    """One row per code with a deterministic description (same rule as ``description_map``)."""
-    return description_map(lines)
-
-
 def _top(grouped: DataFrame, measure: str, key: str, k: int) -> DataFrame:
     return grouped.orderBy(F.desc(measure), F.asc_nulls_last(key)).limit(k)
 

@@ -70,6 +70,10 @@ def silver_known_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cleaning.silver_known_customers(read_bronze(spark, tables_dir))
 
 
+def _repeated_lines(spark: SparkSession, tables_dir: str, known_customers: bool = False) -> DataFrame:
+    return cleaning.repeated_silver_lines(read_bronze(spark, tables_dir), known_customers)
+
+
 def clean_for_scoring(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cleaning.clean_for_scoring(read_bronze(spark, tables_dir))
 
@@ -153,15 +157,15 @@ def top_customers_by_spend(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def top_customers_by_invoices(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.top_customers_by_invoices(silver_known_customers(spark, tables_dir))
+    return reports.top_customers_by_invoices(_repeated_lines(spark, tables_dir, known_customers=True))
 
 
 def approx_top_products_by_invoices(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.approx_top_products_by_invoices(silver_all_lines(spark, tables_dir))
+    return reports.approx_top_products_by_invoices(_repeated_lines(spark, tables_dir))
 
 
 def approx_top_countries_by_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.approx_top_countries_by_orders(silver_all_lines(spark, tables_dir))
+    return reports.approx_top_countries_by_orders(_repeated_lines(spark, tables_dir))
 
 
 def yearly_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -241,8 +245,9 @@ def train_serve_feature_skew(spark: SparkSession, tables_dir: str) -> DataFrame:
 def drift_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Drift statistics of the scoring features; logs a warning when the alarm is raised."""
     drift = checks.drift_check(feature_table_score(spark, tables_dir))
-    checks.warn_on_drift(drift.first())
-    return drift
+    row = drift.first()
+    checks.warn_on_drift(row)
+    return spark.createDataFrame([row], drift.schema)
 
 
 def drift_check_by_country(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -12,6 +12,7 @@ reporting costs no extra pass.
 from __future__ import annotations
 
 import logging
+import uuid
 from dataclasses import dataclass, field
 from datetime import datetime, timezone
 
@@ -145,13 +146,14 @@ def score_request_batch(request_rows: DataFrame, model, log_path: str, quarantin
     """Score valid records of posted requests, quarantine the rest, append to the log.
 
     Rejected requests and invalid records are appended to the quarantine
-    with a reason; each scored record appends one log entry with the date
+    with a reason; every call keeps its scored rows in a folder of its own, so
+    earlier replies stay readable; each scored record appends one log entry with the date
     text as given.  The scored rows are written once and read back for both
     the log and the result.
     """
     spark = request_rows.sparkSession
     logged_at = logged_at or sinks.iso_utc()
-    scored_path = scored_path or f"{quarantine_path.rstrip('/')}_scored"
+    scored_path = scored_path or f"{quarantine_path.rstrip('/')}_scored/{uuid.uuid4().hex}"
     records = requests.parse_scoring_records(request_rows, keep_date_text=True)
     bad_requests = requests.rejected_requests(request_rows).select(
         "request_id", F.lit(None).cast("int").alias("record_no"), "reason")
@@ -170,14 +172,17 @@ def score_request_batch(request_rows: DataFrame, model, log_path: str, quarantin
 
 
 def score_records(spark: SparkSession, model, records: list[dict], log_path: str,
-                  quarantine_path: str, request_id: int = 1) -> DataFrame:
+                  quarantine_path: str, request_id: int | None = None) -> DataFrame:
     """Score one caller-supplied list of feature records and append them to the log.
 
     The list is treated as one posted request body, so validation, the
-    quarantine and the log entries follow ``score_request_batch``.
+    quarantine and the log entries follow ``score_request_batch``.  Without a
+    ``request_id`` the call gets a random one.
     """
     import json
 
+    request_id = uuid.uuid4().int >> 65 if request_id is None else request_id
+
     body = json.dumps(records, default=str)
     req = spark.createDataFrame([(int(request_id), datetime.now(timezone.utc).replace(tzinfo=None), None, body)],
                                 "request_id long, received_at timestamp_ntz, source string, body string")
@@ -221,10 +226,12 @@ def training_run(spark: SparkSession, silver: DataFrame, paths: TrainingPaths,
     and targets, the best on validation is refitted on train + validation.
     Every fit appends a run record and saves its model; the leaderboard and
     the chosen models' test predictions are written as gold tables; the
-    lowest-RMSE run of ``promote`` becomes the production model (any MLlib
-    family; the seasonal-trend model is not an MLlib pipeline and is not
-    promoted).
+    model of ``promote`` that was chosen on validation becomes the production
+    model (any MLlib family; the seasonal-trend model is no MLlib pipeline and
+    cannot be promoted).
     """
+    if promote not in ("LinearRegression", "RandomForest", "GBT"):
+        raise ValueError(f"cannot promote {promote!r}: choose LinearRegression, RandomForest or GBT")
     rf_grid = rf_grid or fc.RANDOM_FOREST_GRID
     gbt_grid = gbt_grid or fc.GBT_GRID
     seasonal_grid = seasonal_grid or seasonal.SEASONAL_GRID
@@ -238,14 +245,17 @@ def training_run(spark: SparkSession, silver: DataFrame, paths: TrainingPaths,
     param_map = lambda p: p if isinstance(p, dict) else {"changepoint_scale": p[0], "mode": p[1]}
     seasonal_fit = lambda rows, c: seasonal.fit_seasonal_trend(rows, c[0], c[1])
 
-    def record(name, family, params, model, status="FINISHED"):
+    def timed(fit):
+        """The fit with the time at which it started."""
+        return lambda: (datetime.now(timezone.utc).replace(tzinfo=None), fit())
+
+    def record(name, family, params, model, started, status="FINISHED"):
         run_id = registry.new_run_id()
-        started = datetime.now(timezone.utc).replace(tzinfo=None)
         path = registry.save_model(model, paths.models, run_id, family)
         metrics = _test_metrics(model.transform(test))
         records.append(registry.run_record(run_id, experiment, name, family, series, params,
                                            started, status, metrics, path))
-        return run_id
+        return path
 
     # Every candidate of every family is fitted at once: the fits are small,
     # independent chains of jobs, so together they keep the executors busy.
@@ -253,12 +263,13 @@ def training_run(spark: SparkSession, silver: DataFrame, paths: TrainingPaths,
     tasks += [lambda p=p: fc.fit_random_forest(train, p) for p in rf_grid]
     tasks += [lambda p=p: fc.fit_gbt(train, p) for p in gbt_grid]
     tasks += [lambda c=c: _try_fit(seasonal_fit, train, c) for c in seasonal_grid]
-    fitted = run_concurrently(tasks)
+    starts, fitted = zip(*run_concurrently([timed(task) for task in tasks]))
     lin, rest = fitted[0], fitted[1:]
     rf_models, rest = rest[:len(rf_grid)], rest[len(rf_grid):]
     gbt_models, seasonal_models = rest[:len(gbt_grid)], rest[len(gbt_grid):]
 
     # Validation scores, saved models and run records of all candidates, also side by side.
+    start_of = {id(model): start for start, model in zip(starts, fitted)}
     candidates = [("LinearRegression", "LinearRegression", {}, lin)]
     name_of = lambda p: "_".join(f"{k}{v}" for k, v in p.items())
     candidates += [(f"RandomForest_{name_of(p)}", "RandomForest", p, m) for p, m in zip(rf_grid, rf_models)]
@@ -275,24 +286,24 @@ def training_run(spark: SparkSession, silver: DataFrame, paths: TrainingPaths,
                 raise
             log.warning("seasonal-trend candidate %s failed to score; skipped", name, exc_info=True)
             return None
-        record(name, family_name, params, model)
-        return score
+        return score, record(name, family_name, params, model, start_of[id(model)])
 
     scores = run_concurrently([lambda c=c: score_and_record(c) for c in candidates])
     best = {}
-    for (name, family_name, params, model), score in zip(candidates, scores):
-        if score is None:
+    for (name, family_name, params, model), found in zip(candidates, scores):
+        if found is None:
             continue
+        score, path = found
         if family_name not in best or score < best[family_name][1]:
-            best[family_name] = (model, score, params)
+            best[family_name] = (model, score, params, path)
     for family_name in ("LinearRegression", "RandomForest", "GBT"):
         chosen[family_name] = best[family_name][0]
     if "SeasonalTrend" in best:
         params = best["SeasonalTrend"][2]
         scale, mode = params["changepoint_scale"], params["mode"]
-        refit = seasonal.fit_seasonal_trend(train.unionByName(valid), scale, mode)
+        started, refit = timed(lambda: seasonal.fit_seasonal_trend(train.unionByName(valid), scale, mode))()
         record(f"SeasonalTrend_refit_cps{scale}_{mode}", "SeasonalTrend",
-               {"changepoint_scale": scale, "mode": mode, "refit": "train+validation"}, refit)
+               {"changepoint_scale": scale, "mode": mode, "refit": "train+validation"}, refit, started)
         chosen["SeasonalTrend"] = refit
 
     preds = None
@@ -305,11 +316,8 @@ def training_run(spark: SparkSession, silver: DataFrame, paths: TrainingPaths,
     board.write.mode("overwrite").parquet(paths.leaderboard)
     registry.append_runs(spark, records, paths.runs)
 
-    runs = spark.read.parquet(paths.runs).filter(F.col("run_id").isin([r[0] for r in records]))
-    pick = registry.best_run(runs, promote).filter(F.col("series") == series).first()
-    if pick is not None and promote != "SeasonalTrend":
-        production = registry.promote_model(pick["model_path"], paths.production)
-        check = regression_metrics(production.transform(test)).first()
-        log.info("promoted %s run %s to %s; test RMSE %.4f", promote, pick["run_id"],
-                 paths.production, check["rmse"])
-    return spark.read.parquet(paths.leaderboard)
+    # The choice was made on validation days, so the test error stays an honest forecast of production.
+    production = registry.promote_model(best[promote][3], paths.production)
+    check = regression_metrics(production.transform(test)).first()
+    log.info("promoted %s to %s; test RMSE %.4f", best[promote][3], paths.production, check["rmse"])
+    return spark.read.parquet(paths.leaderboard).orderBy("rmse", "model")

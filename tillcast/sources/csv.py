@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..schema import BRONZE_SCHEMA
 
+log = logging.getLogger(__name__)
+
 CSV_TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss"
 
 # The declared CSV schema of a sheet: timestamps are read as wall-clock
@@ -28,6 +32,7 @@ def export_csv(df: DataFrame, path: str, single_file: bool = False) -> None:
     (out.write.mode("overwrite")
      .option("header", True).option("nullValue", "").option("emptyValue", "")
      .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
+     .option("quote", '"').option("escape", '"')
      .option("timestampFormat", CSV_TIMESTAMP_FORMAT)
      .option("timestampNTZFormat", CSV_TIMESTAMP_FORMAT)
      .csv(path))
@@ -37,9 +42,14 @@ def csv_scan(spark: SparkSession, path: str, schema: T.StructType | None = None)
     """Read a CSV with a header.
 
     With ``schema`` the types are declared; without it they are inferred
-    from the text, which costs an extra pass over the file.
+    from the text, which costs an extra pass over the file.  A schema with a
+    string column ``_corrupt_record`` receives the text of rows that do not fit it.
+
+    Fields may hold doubled quotes, commas and line breaks.  Because of line
+    breaks one task reads a whole file, so large inputs should come as many files.
     """
     reader = (spark.read.option("header", True).option("mode", "PERMISSIVE")
+              .option("quote", '"').option("escape", '"').option("multiLine", True)
               .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
               .option("timestampFormat", CSV_TIMESTAMP_FORMAT)
               .option("timestampNTZFormat", CSV_TIMESTAMP_FORMAT))
@@ -53,11 +63,16 @@ def ingest_bronze(spark: SparkSession, csv_path: str, bronze_path: str,
     """Land one sheet's CSV unchanged as a bronze Parquet table, overwriting.
 
     Values are not cleaned.  Returns the number of rows written, taken from
-    the write itself through ``observe``.
+    the write itself through ``observe``.  Rows that do not fit the schema keep
+    what could be read, and a warning tells how many there are.
     """
     from pyspark.sql import Observation
 
     obs = Observation("bronze")
-    df = csv_scan(spark, csv_path, schema).observe(obs, F.count(F.lit(1)).alias("rows"))
-    df.write.mode("overwrite").parquet(bronze_path)
+    checked = T.StructType([*schema.fields, T.StructField("_corrupt_record", T.StringType())])
+    df = csv_scan(spark, csv_path, checked).observe(
+        obs, F.count(F.lit(1)).alias("rows"), F.count("_corrupt_record").alias("unreadable"))
+    df.drop("_corrupt_record").write.mode("overwrite").parquet(bronze_path)
+    if obs.get["unreadable"]:
+        log.warning("%s rows of %s do not fit the schema", obs.get["unreadable"], csv_path)
     return int(obs.get["rows"])

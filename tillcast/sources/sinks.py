@@ -2,7 +2,7 @@
 
 Every writer overwrites or appends whole Spark outputs; re-running a job
 never leaves appended copies behind.  Predictions are partitioned by run
-date and written with dynamic partition overwrite, so a rerun replaces its
+date, and a run overwrites the folder of its date, so a rerun replaces its
 own date only and readers that filter on ``run_date`` prune the rest.
 """
 
@@ -28,13 +28,11 @@ def write_layer(df: DataFrame, path: str, order_by: list[str] | None = None) ->
 def write_dated_predictions(predictions: DataFrame, base: str, run_date: date | str) -> None:
     """Store ``(event_date, target, prediction)`` under ``run_date=<date>``.
 
-    Dynamic partition overwrite replaces only this run date's folder.
+    Only this run date's folder is replaced, also when there is nothing to store.
     """
     run_day = run_date if isinstance(run_date, date) else date.fromisoformat(str(run_date))
     (predictions.select("event_date", "target", "prediction")
-     .withColumn("run_date", F.lit(run_day))
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("run_date").parquet(base))
+     .write.mode("overwrite").parquet(f"{base.rstrip('/')}/run_date={run_day.isoformat()}"))
 
 
 DATED_PREDICTIONS_SCHEMA = "event_date date, target double, prediction double, run_date date"
