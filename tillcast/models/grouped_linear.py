@@ -1,11 +1,10 @@
 """Least-squares fits for many series at once, from sufficient statistics.
 
 One linear model per key (for instance per country) is fitted without
-moving any series to a single task: each key's predictors are standardised
-with its own means and deviations, the cross products are summed by one
-grouped aggregate (map-side partial sums, one shuffle on the key), and each
-key's small normal system (one row of sums, 12 x 12) is solved with NumPy
-inside ``mapInPandas``.  Rank-deficient systems get the minimum-norm
+moving any series to a single task: one grouped aggregate gives each key's
+means and covariances (map-side partial results, one shuffle on the key), and
+each key's small normal system (12 x 12, on standardised predictors) is solved
+with NumPy inside ``mapInPandas``.  Rank-deficient systems get the minimum-norm
 solution.  Predictions are then a join of the coefficients to the rows and
 a dot product in Spark expressions.
 """
@@ -32,22 +31,12 @@ def fit_linear_by_key(train: DataFrame, keys: Sequence[str], predictors: Sequenc
     keys = list(keys)
     cols = list(predictors)
     p = len(cols)
-    stats = train.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("_n"),
-        *[F.avg(F.col(c).cast("double")).alias(f"_m{i}") for i, c in enumerate(cols)],
-        *[F.stddev_pop(F.col(c).cast("double")).alias(f"_s{i}") for i, c in enumerate(cols)],
-        F.avg(F.col(label)).alias("_my"))
-    joined = train.join(stats, keys, "inner")
-    z = []
-    for i, c in enumerate(cols):
-        s = F.col(f"_s{i}")
-        z.append(F.when(s > 0, (F.col(c).cast("double") - F.col(f"_m{i}")) / s).otherwise(F.lit(0.0)))
-    yc = F.col(label) - F.col("_my")
-    standardized = joined.select(*keys, *[zi.alias(f"_z{i}") for i, zi in enumerate(z)], yc.alias("_y"))
-    sums = standardized.groupBy(*keys).agg(
-        *[F.sum(F.col(f"_z{i}") * F.col(f"_z{j}")).alias(f"_g{i}_{j}") for i, j in _pairs(p)],
-        *[F.sum(F.col(f"_z{i}") * F.col("_y")).alias(f"_b{i}") for i in range(p)])
-    system = sums.join(stats, keys, "inner")
+    x, y = [F.col(c).cast("double") for c in cols], F.col(label).cast("double")
+    system = train.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("_n"), F.avg(y).alias("_my"),
+        *[F.avg(x[i]).alias(f"_m{i}") for i in range(p)],
+        *[F.covar_pop(x[i], x[j]).alias(f"_g{i}_{j}") for i, j in _pairs(p)],
+        *[F.covar_pop(x[i], y).alias(f"_b{i}") for i in range(p)])
 
     key_fields = [f for f in train.schema.fields if f.name in keys]
     out_schema = T.StructType(key_fields + [
@@ -72,10 +61,11 @@ def fit_linear_by_key(train: DataFrame, keys: Sequence[str], predictors: Sequenc
                 for i, j in pairs:
                     gram[i, j] = gram[j, i] = rec[f"_g{i}_{j}"]
                 rhs = np.array([rec[f"_b{i}"] for i in range(p)])
-                beta_z = np.linalg.lstsq(gram, rhs, rcond=None)[0]
-                scale = np.array([rec[f"_s{i}"] or 0.0 for i in range(p)])
                 means = np.array([rec[f"_m{i}"] for i in range(p)])
-                beta = np.where(scale > 0, beta_z / np.where(scale > 0, scale, 1.0), 0.0)
+                # Standardised predictors; constant ones drop out with a zero row and column.
+                spread = np.sqrt(np.diag(gram))
+                inverse = np.where(spread > 0, 1 / np.where(spread > 0, spread, 1.0), 0.0)
+                beta = inverse * np.linalg.lstsq(gram * np.outer(inverse, inverse), rhs * inverse, rcond=None)[0]
                 intercept = rec["_my"] - float(np.dot(beta, means))
                 row = {k: rec[k] for k in keys}
                 row.update(n=int(rec["_n"]), intercept=float(intercept), coefficients=beta.tolist())

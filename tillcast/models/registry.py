@@ -9,6 +9,7 @@ training session stays queryable with Spark.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.ml import PipelineModel
@@ -31,6 +32,8 @@ RUN_SCHEMA = T.StructType([
     T.StructField("mape_percent", T.DoubleType()),
     T.StructField("model_path", T.StringType()),
 ])
+#: Parameters that define a recorded forest, and their column names.
+FOREST_PARAMS = {"numTrees": "num_trees", "maxDepth": "max_depth", "minInstancesPerNode": "min_instances_per_node"}
 
 
 def new_run_id() -> str:
@@ -52,17 +55,31 @@ def append_runs(spark: SparkSession, records: list[tuple], path: str) -> None:
     spark.createDataFrame(records, RUN_SCHEMA).write.mode("append").parquet(path)
 
 
-def best_run(runs: DataFrame, model: str = "RandomForest") -> DataFrame:
+def rebuildable_forests(runs: DataFrame) -> DataFrame:
+    """Runs whose parameters can rebuild their forest, with those parameters as columns.
+
+    Each name of ``FOREST_PARAMS`` must be given once, as a positive whole number;
+    other parameters don't matter.
+    """
+    for name, column in FOREST_PARAMS.items():
+        given = F.filter("params", lambda p: p["key"] == name)
+        text = F.get(given, F.lit(0))["value"]
+        runs = runs.withColumn(column, F.when((F.size(given) == 1) & text.rlike("^[0-9]+$"), text.try_cast("int")))
+    return runs.where(F.least(*FOREST_PARAMS.values()) > 0).dropna(subset=list(FOREST_PARAMS.values()))
+
+
+def best_run(runs: DataFrame, model: str = "RandomForest", also: Sequence[str] = ()) -> DataFrame:
     """Per series, the finished run of ``model`` with the lowest RMSE.
 
     Ties go to the earliest start (NULL last), then the smallest run id, so
-    a session logged twice still yields one deterministic pick.
+    a session logged twice still yields one deterministic pick.  ``also`` names
+    further columns of ``runs`` to return.
     """
     cand = runs.filter((F.col("model_name") == model) & (F.col("status") == "FINISHED")
                        & F.col("rmse").isNotNull())
     w = Window.partitionBy("series").orderBy(F.col("rmse"), F.asc_nulls_last("started_at"), F.col("run_id"))
     return (cand.withColumn("_pick", F.row_number().over(w)).filter(F.col("_pick") == 1)
-            .select("series", "run_id", "run_name", "mae", "rmse", "mape_percent", "model_path"))
+            .select("series", "run_id", "run_name", "mae", "rmse", "mape_percent", "model_path", *also))
 
 
 def model_path(base: str, run_id: str, name: str) -> str:

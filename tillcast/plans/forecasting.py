@@ -204,3 +204,13 @@ def training_run(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def best_run_per_series(spark: SparkSession, tables_dir: str) -> DataFrame:
     return registry.best_run(read_table(spark, tables_dir, "model_runs"), "RandomForest")
+
+
+def promote_best_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Put the best recorded forest in production, in a fresh folder, and score the test days with it."""
+    from .jobs import promote_recorded_forest
+
+    work = new_work_dir(spark, "promote")
+    split = features.chronological_split(catalog.feature_table_train(spark, tables_dir))
+    return promote_recorded_forest(read_table(spark, tables_dir, "model_runs"), split, f"{work}/models",
+                                   f"{work}/models/production/RandomForest")

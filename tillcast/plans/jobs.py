@@ -201,6 +201,33 @@ class TrainingPaths:
     production: str
 
 
+PROMOTED_SCHEMA = ("run_id string, num_trees int, max_depth int, min_instances_per_node int, event_date date, "
+                   "target double, prediction double")
+
+
+def promote_recorded_forest(runs: DataFrame, split: DataFrame, models: str, production: str,
+                            series: str = "all") -> DataFrame:
+    """Rebuild the best recorded forest of a series, put it in production and score the test days.
+
+    The forest is fitted on the train days of ``split`` with the parameters of
+    the best run, saved under that run's id in ``models`` and copied over
+    ``production``, from where it is loaded again for scoring.  Without a usable
+    run, production stays as it is and there are no rows.
+    """
+    columns = list(registry.FOREST_PARAMS.values())
+    usable = registry.rebuildable_forests(runs.where(F.col("series") == series))
+    best = registry.best_run(usable, "RandomForest", also=columns).first()
+    if best is None:
+        return split.sparkSession.createDataFrame([], PROMOTED_SCHEMA)
+    split = materialize(split)
+    params = {name: best[column] for name, column in registry.FOREST_PARAMS.items()}
+    model = fc.fit_random_forest(split.where("split = 'train'"), params)
+    live = registry.promote_model(registry.save_model(model, models, best["run_id"], "RandomForest"), production)
+    return fc.predict(live, split.where("split = 'test'")).select(
+        F.lit(best["run_id"]).alias("run_id"), *[F.lit(best[c]).alias(c) for c in columns],
+        "event_date", "target", "prediction")
+
+
 def _try_fit(fit, rows: DataFrame, candidate):
     """Fit one candidate; a failure is logged and gives None, so the family skips it."""
     try:
