@@ -47,7 +47,9 @@ def language_samples(docs: DataFrame, usable: Column | None = None) -> dict[str,
                        F.substring("text", 1, SAMPLE_CHARS).alias("text"))
     # Twice the wanted share of each language: enough rows are left unless the language has too few anyway.
     share = rows.groupBy("lang").agg((2 * SAMPLE_ROWS * float(1 << 30) / F.count("*")).alias("most"))
-    picked = rows.join(share, "lang").where("pick <= most").select("lang", "pick", "text").distinct()
+    # One number a language, far less than the text that the result holds of each, so it is broadcast
+    # and a common language's rows stay where they are.
+    picked = rows.join(F.broadcast(share), "lang").where("pick <= most").select("lang", "pick", "text").distinct()
     samples: dict[str, bytes] = {}
     for row in sorted(picked.collect()):
         if len(held := samples.get(row.lang, b"")) < SAMPLE_BYTES:
