@@ -1,5 +1,6 @@
 """Streaming jobs give the batch result across batch boundaries and a restart."""
 
+import pytest
 from pyspark.sql import functions as F
 
 from tillcast.operators import cleaning, features
@@ -38,6 +39,45 @@ def test_silver_and_daily_streams(spark, tmp_path):
         as_multiset(features.daily_revenue(cleaning.clean_for_scoring(every)).collect())
 
 
+def _files(path):
+    return len(list(path.rglob("*.parquet")))
+
+
+def test_silver_table_is_stored_and_keeps_its_number_of_files(spark, tmp_path):
+    writer = lines.silver_batch_writer(str(tmp_path))
+    every = lines_frame(spark, [])
+    counts = []
+    for batch_id in range(4):  # each batch adds lines to the same two months and lowers the minimum price
+        batch = lines_frame(spark, [
+            (str(batch_id), "10001", "A", 1, "2010-01-04 09:00", 4.0 - batch_id, 1.0, "UK"),
+            (str(batch_id), "10002", "B", 1, "2010-02-04 09:00", 0.0, None, "UK")])
+        every = every.unionByName(batch)
+        writer(batch, batch_id)
+        stored = spark.read.parquet(str(tmp_path / "silver")).drop("month_key")
+        assert as_multiset(stored.collect()) == as_multiset(cleaning.silver_all_lines(every).collect())
+        counts.append(_files(tmp_path / "silver") + _files(tmp_path / "lines"))
+    assert counts == [4, 4, 4, 4]
+
+
+def test_silver_replay_after_an_interrupted_replacement(spark, tmp_path, monkeypatch):
+    first, second = lines_frame(spark, FILES[0]), lines_frame(spark, FILES[1])
+    writer = lines.silver_batch_writer(str(tmp_path))
+    writer(first, 0)
+
+    def lose_month(df, path, key):
+        """Stands for a failure after the old month was removed and before the new one was in place."""
+        spark.createDataFrame([], df.schema).write.mode("overwrite").parquet(path)
+        raise OSError("stopped")
+
+    with monkeypatch.context() as patch:
+        patch.setattr(lines, "replace_partitions", lose_month)
+        with pytest.raises(OSError):
+            writer(second, 1)
+    writer(second, 1)
+    assert as_multiset(lines.read_stream_silver(spark, str(tmp_path)).collect()) == \
+        as_multiset(cleaning.silver_all_lines(first.unionByName(second)).collect())
+
+
 def test_replayed_batch_is_not_counted_twice(spark, tmp_path):
     batch = lines_frame(spark, FILES[0])
     writer = lines.daily_batch_writer(str(tmp_path / "state"))

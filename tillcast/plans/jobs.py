@@ -16,7 +16,6 @@ import uuid
 from dataclasses import dataclass, field
 from datetime import datetime, timezone
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,7 +26,7 @@ from ..models.selection import rmse_of, run_concurrently
 from ..monitoring.checks import DRIFT_THRESHOLD, drift_check, warn_on_drift
 from ..operators import cleaning, features
 from ..schema import BRONZE_SCHEMA, LINE_COLUMNS, SILVER_SCHEMA
-from ..session import materialize
+from ..session import materialize, new_work_dir
 from ..sources import requests, sinks
 
 log = logging.getLogger(__name__)
@@ -56,8 +55,8 @@ def build_silver_tables(spark: SparkSession, sheet_paths: list[str], silver_base
     """Build and overwrite ``<silver_base>/all`` and ``<silver_base>/known``.
 
     Both tables come from one grouped pass over the lines (see
-    ``cleaning.silver_groups``), kept with ``MEMORY_AND_DISK`` for the two
-    writes; a lost block is recomputed from its lineage.  Row counts before
+    ``cleaning.silver_groups``), written once to the shared folder and read
+    for both, so a lost executor costs no second pass.  Row counts before
     and after duplicate removal and the NULL counts after null-token
     normalisation are observed on the way through.
     """
@@ -70,22 +69,21 @@ def build_silver_tables(spark: SparkSession, sheet_paths: list[str], silver_base
     before = Observation("before_dedupe")
     groups = cleaning.silver_groups(normalized).observe(
         before, F.sum("copies").alias("all"), F.sum("known_copies").alias("known"))
-    groups = groups.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        for name, rows in (("all", groups), ("known", groups.filter(F.col(cleaning.KNOWN_FLAG)))):
-            after = Observation(f"{name}_after")
-            silver = cleaning.cast_line_schema(rows).observe(after, F.count(F.lit(1)).alias("rows"))
-            # Sorted by time within each file, so row-group statistics let
-            # date-range reports skip most of the table.
-            sinks.write_layer(silver, f"{silver_base}/{name}", order_by=["invoice_date"])
-            report.rows_written[name] = int(after.get["rows"])
-        counts = before.get
-        report.rows_before_dedupe = {"all": int(counts["all"] or 0), "known": int(counts["known"] or 0)}
-        stats = nulls.get
-        report.bronze_rows = int(stats["rows"])
-        report.null_counts = {c: int(stats[c]) for c in LINE_COLUMNS}
-    finally:
-        groups.unpersist()
+    staged = f"{new_work_dir(spark, 'silver')}/groups"
+    groups.write.parquet(staged)
+    groups = spark.read.schema(groups.schema).parquet(staged)
+    for name, rows in (("all", groups), ("known", groups.filter(F.col(cleaning.KNOWN_FLAG)))):
+        after = Observation(f"{name}_after")
+        silver = cleaning.cast_line_schema(rows).observe(after, F.count(F.lit(1)).alias("rows"))
+        # Sorted by time within each file, so row-group statistics let
+        # date-range reports skip most of the table.
+        sinks.write_layer(silver, f"{silver_base}/{name}", order_by=["invoice_date"])
+        report.rows_written[name] = int(after.get["rows"])
+    counts = before.get
+    report.rows_before_dedupe = {"all": int(counts["all"] or 0), "known": int(counts["known"] or 0)}
+    stats = nulls.get
+    report.bronze_rows = int(stats["rows"])
+    report.null_counts = {c: int(stats[c]) for c in LINE_COLUMNS}
     log.info("silver tables: bronze rows %d, nulls %s, written %s, duplicates removed %s",
              report.bronze_rows, report.null_counts, report.rows_written, report.duplicates_removed)
     return report
@@ -148,19 +146,17 @@ def score_request_batch(request_rows: DataFrame, model, log_path: str, quarantin
     Rejected requests and invalid records are appended to the quarantine
     with a reason; every call keeps its scored rows in a folder of its own, so
     earlier replies stay readable; each scored record appends one log entry with the date
-    text as given.  The scored rows are written once and read back for both
-    the log and the result.
+    text as given.  Bodies are parsed once, into a checkpoint that all of this
+    reads; the scored rows are written once for both the log and the result.
     """
     spark = request_rows.sparkSession
     logged_at = logged_at or sinks.iso_utc()
     scored_path = scored_path or f"{quarantine_path.rstrip('/')}_scored/{uuid.uuid4().hex}"
-    records = requests.parse_scoring_records(request_rows, keep_date_text=True)
-    bad_requests = requests.rejected_requests(request_rows).select(
-        "request_id", F.lit(None).cast("int").alias("record_no"), "reason")
-    bad_records = records.filter(~F.col("valid")).select(
-        "request_id", "record_no", F.lit(INVALID_RECORD).alias("reason"))
-    bad_requests.unionByName(bad_records).write.mode("append").parquet(quarantine_path)
-    valid = records.filter(F.col("valid"))
+    records = materialize(requests.parse_scoring_records(request_rows, keep_date_text=True, keep_rejected=True))
+    unusable = records.filter(~F.col("valid")).select(
+        "request_id", "record_no", F.coalesce("reason", F.lit(INVALID_RECORD)).alias("reason"))
+    unusable.write.mode("append").parquet(quarantine_path)
+    valid = records.filter(F.col("valid")).drop("reason")
     (model.transform(valid)
      .select("request_id", "record_no", "event_date", "event_date_text", "prediction")
      .write.mode("overwrite").parquet(scored_path))

@@ -1,29 +1,29 @@
 """Streaming versions of the line-level jobs: silver lines and daily revenue.
 
 Both read invoice lines from a landing folder of Parquet files as an
-append-only stream (any file order, any batch sizes, lines however late).
+append-only stream (any file order, any batch sizes, lines however late),
+and keep a plain output table that is complete after every batch.
 Both have to honour a rule no single batch can settle: a zero price is
 replaced by the smallest positive price over **all** lines seen.  They
-keep that minimum as a running value per batch and apply it when the
-result is read, so figures written before a smaller price arrived are
-corrected automatically.
+keep that minimum as a running value, and a batch that lowers it also
+corrects the rows written before.
 """
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ..operators import cleaning
-from ..schema import BRONZE_SCHEMA, LINE_COLUMNS
-from .state import read_batches, read_totals, write_batch_partition, write_totals
+from ..schema import BRONZE_SCHEMA, LINE_COLUMNS, SILVER_SCHEMA
+from .state import read_table, read_totals, replace_partitions, stage_once, write_totals
 
+_MONTH = "month_key"
 _LINES_DDL = ("invoice string, stock_code string, description string, quantity int, "
-              "invoice_date timestamp_ntz, price double, customer_id double, country string, month_key string")
-_MIN_DDL = "min_price double"
+              f"invoice_date timestamp_ntz, price double, customer_id double, country string, {_MONTH} string")
+_SILVER_DDL = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in SILVER_SCHEMA) + f", {_MONTH} string"
+_FLOOR_DDL = "min_price double"
 
 
 def read_line_stream(spark: SparkSession, landing: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -37,57 +37,69 @@ def _batch_minimum(lines: DataFrame) -> DataFrame:
     return lines.filter(F.col("price") > 0).agg(F.min("price").alias("min_price"))
 
 
-def _running_minimum(spark: SparkSession, path: str, upto: int | None = None):
-    return read_batches(spark, path, _MIN_DDL, upto=upto).agg(F.min("min_price")).scalar()
+def _lower_floor(spark: SparkSession, path: str, lines: DataFrame, batch_id: int) -> tuple[float | None, float | None]:
+    """Merge a batch into the running minimum price; returns it before and after the batch."""
+    before = read_totals(spark, path, _FLOOR_DDL, before=batch_id).agg(F.min("min_price")).first()[0]
+    known = spark.createDataFrame([(before,)], _FLOOR_DDL)
+    write_totals(known.unionByName(_batch_minimum(lines)).agg(F.min("min_price").alias("min_price")), path, batch_id)
+    return before, read_totals(spark, path, _FLOOR_DDL).first()[0]
 
 
 # ------------------------------------------------------------------ silver lines
 
 def _month_key(col) -> F.Column:
-    """Partition key of the silver state: the invoice month (equal lines share it)."""
+    """Partition key of the silver tables: the invoice month (equal lines share it)."""
     return F.coalesce(F.date_format(col, "yyyy-MM"), F.lit("none"))
 
 
+def _months(lines: DataFrame) -> set[str]:
+    """The invoice months of some lines: at most one value per calendar month, however many lines."""
+    return {row[_MONTH] for row in lines.select(_MONTH).distinct().collect()}
+
+
 def silver_batch_writer(state_dir: str):
-    """``foreachBatch`` function that merges a batch into the silver state.
+    """``foreachBatch`` function that merges a batch into the silver table.
+
+    ``silver`` is the table to read.  Beside it, ``lines`` holds each distinct
+    line before the zero-price imputation.  Both are partitioned by invoice
+    month, and a batch replaces the months it touches, so files do not pile up
+    with the number of batches.  When the batch lowers the minimum price, the
+    months with zero prices are written again too.
 
-    The state holds each distinct line once, after every cleaning rule
-    except the zero-price imputation, partitioned by invoice month.  A batch
-    keeps only lines not already in the state; the anti-join reads just the
-    months the batch touches (partition pruning on ``month_key``), so each
-    batch costs in proportion to its own months, not to the whole history.
+    The merged months are staged before they replace anything.  A batch that
+    is replayed after a failure finds them there, even if the failure
+    interrupted the replacement.
     """
-    rows_path, min_path = f"{state_dir}/lines", f"{state_dir}/minimum"
+    lines_path, silver_path = f"{state_dir}/lines", f"{state_dir}/silver"
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        prepared = cleaning.apply_value_rules(batch, drop_missing=True)
-        write_batch_partition(_batch_minimum(prepared), min_path, batch_id)
-        fresh = (cleaning.fill_unknown_customers(prepared).dropDuplicates()
-                 .withColumn("month_key", _month_key(F.col("invoice_date"))))
-        # The batch's invoice months: at most one value per calendar month, so
-        # a small list whatever the batch size; it prunes the state scan.
-        months = [r["month_key"] for r in fresh.select("month_key").distinct().collect()]
-        seen = read_batches(spark, rows_path, _LINES_DDL, before=batch_id).filter(F.col("month_key").isin(months))
-        keys = LINE_COLUMNS + ["month_key"]
-        cond = reduce(lambda a, b: a & b, [fresh[c].eqNullSafe(seen[c]) for c in keys])
-        new_rows = fresh.join(seen, cond, "left_anti")
-        write_batch_partition(new_rows, rows_path, batch_id, extra_partitions=["month_key"])
+
+        def merged() -> DataFrame:
+            fresh = cleaning.fill_unknown_customers(cleaning.apply_value_rules(batch, drop_missing=True))
+            fresh = fresh.select(*LINE_COLUMNS, _month_key(F.col("invoice_date")).alias(_MONTH))
+            seen = read_table(spark, lines_path, _LINES_DDL).filter(F.col(_MONTH).isin(_months(fresh)))
+            return fresh.unionByName(seen).dropDuplicates()
+
+        staged = stage_once(spark, merged, f"{state_dir}/staged", _LINES_DDL, batch_id)
+        replace_partitions(staged, lines_path, _MONTH)
+        # The staged months hold all their lines, so their minimum is the batch's or one already known.
+        before, floor = _lower_floor(spark, f"{state_dir}/floor", staged, batch_id)
+        lines = read_table(spark, lines_path, _LINES_DDL)
+        changed = _months(staged)
+        if floor != before:
+            changed |= _months(lines.filter(F.col("price") == 0))
+        price = F.when(F.col("price") == 0, F.lit(floor).cast("double")).otherwise(F.col("price"))
+        imputed = lines.filter(F.col(_MONTH).isin(changed)).withColumn("price", price).dropDuplicates()
+        silver = imputed.select(*[F.col(f.name).try_cast(f.dataType).alias(f.name) for f in SILVER_SCHEMA], _MONTH)
+        replace_partitions(silver, silver_path, _MONTH)
 
     return merge
 
 
 def read_stream_silver(spark: SparkSession, state_dir: str) -> DataFrame:
-    """The silver all-lines table as of the last committed batch.
-
-    The current minimum replaces zero prices, duplicates that the
-    imputation creates are merged, and the silver types are applied.
-    """
-    rows = read_batches(spark, f"{state_dir}/lines", _LINES_DDL).select(*LINE_COLUMNS)
-    floor = _running_minimum(spark, f"{state_dir}/minimum")
-    price = F.col("price")
-    imputed = rows.withColumn("price", F.when(price == 0, floor).otherwise(price))
-    return cleaning.cast_line_schema(imputed.dropDuplicates())
+    """The silver all-lines table as of the last finished batch."""
+    return read_table(spark, f"{state_dir}/silver", _SILVER_DDL).drop(_MONTH)
 
 
 def start_silver_stream(spark: SparkSession, landing: str, state_dir: str, checkpoint: str,
@@ -101,7 +113,7 @@ def start_silver_stream(spark: SparkSession, landing: str, state_dir: str, check
 # ------------------------------------------------------------------ daily revenue
 
 _TOTALS_DDL = "event_date date, paid_revenue double, paid_lines long, zero_quantity double, zero_lines long"
-_FLOOR_DDL = "min_price double"
+_DAILY_DDL = "event_date date, target double"
 
 
 def daily_batch_writer(state_dir: str):
@@ -113,7 +125,7 @@ def daily_batch_writer(state_dir: str):
     minimum arriving later corrects every day it affects.  Each batch merges
     its per-day sums into the previous batch's totals (one row per day, so
     the work per batch does not grow with the number of batches) and writes
-    them into its own slot.
+    them into its own slot, then writes the finished days to ``daily``.
     """
     totals_path, floor_path = f"{state_dir}/days", f"{state_dir}/floor"
 
@@ -133,21 +145,26 @@ def daily_batch_writer(state_dir: str):
             F.sum("paid_revenue").alias("paid_revenue"), F.sum("paid_lines").alias("paid_lines"),
             F.sum("zero_quantity").alias("zero_quantity"), F.sum("zero_lines").alias("zero_lines"))
         write_totals(merged, totals_path, batch_id)
-        floor = read_totals(spark, floor_path, _FLOOR_DDL, before=batch_id).unionByName(_batch_minimum(prepared))
-        write_totals(floor.agg(F.min("min_price").alias("min_price")), floor_path, batch_id)
+        _, floor = _lower_floor(spark, floor_path, prepared, batch_id)
+        days = _daily_targets(read_totals(spark, totals_path, _TOTALS_DDL), floor)
+        write_totals(days, f"{state_dir}/daily", batch_id)
 
     return add
 
 
+def _daily_targets(days: DataFrame, floor: float | None) -> DataFrame:
+    """Revenue per day from running totals; zero-price lines count at the minimum price, if there is one."""
+    target = F.coalesce("paid_revenue", F.lit(0.0))
+    keep = F.col("paid_lines") > 0
+    if floor is not None:
+        target += F.when(F.col("zero_lines") > 0, F.lit(floor) * F.col("zero_quantity")).otherwise(0.0)
+        keep |= F.col("zero_lines") > 0
+    return days.filter(keep).select("event_date", target.alias("target"))
+
+
 def read_stream_daily(spark: SparkSession, state_dir: str) -> DataFrame:
-    """Daily gross revenue as of the last committed batch."""
-    days = read_totals(spark, f"{state_dir}/days", _TOTALS_DDL)
-    floor = read_totals(spark, f"{state_dir}/floor", _FLOOR_DDL).agg(F.min("min_price")).scalar()
-    has_floor = floor.isNotNull()
-    target = F.coalesce(F.col("paid_revenue"), F.lit(0.0)) + F.when(
-        has_floor & (F.col("zero_lines") > 0), floor * F.col("zero_quantity")).otherwise(0.0)
-    keep = (F.col("paid_lines") > 0) | (has_floor & (F.col("zero_lines") > 0))
-    return days.filter(keep).select("event_date", target.alias("target")).orderBy("event_date")
+    """Daily gross revenue as of the last finished batch."""
+    return read_totals(spark, f"{state_dir}/daily", _DAILY_DDL).orderBy("event_date")
 
 
 def start_daily_stream(spark: SparkSession, landing: str, state_dir: str, checkpoint: str,

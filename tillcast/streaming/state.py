@@ -1,40 +1,44 @@
-"""Batch-keyed state tables written from ``foreachBatch``.
-
-Each micro-batch writes only the partitions tagged with its own batch id,
-using dynamic partition overwrite.  When a query restarts, Structured
-Streaming replays an unfinished batch with the same id and the same input,
-so the replay overwrites what the failed attempt may have written: nothing
-is lost (progress lives in the stream checkpoint) and nothing is counted
-twice.  Readers take the partitions of batches up to the one they need.
+"""State tables written from ``foreachBatch``.
+
+When a query restarts, Structured Streaming replays an unfinished batch with
+the same id and the same input.  Tables are therefore written so that a
+replay gives the same content: running totals go to slots that name their
+batch, and partitions are replaced by content that was staged before.  Nothing
+is lost (progress lives in the stream checkpoint) and nothing is counted twice.
+A state folder belongs to one stream checkpoint.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..session import path_exists
+from ..session import materialize, path_exists
 
 
-def write_batch_partition(df: DataFrame, path: str, batch_id: int, extra_partitions: list[str] | None = None) -> None:
-    (df.withColumn("batch", F.lit(int(batch_id)).cast("long"))
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(*(extra_partitions or []), "batch").parquet(path))
+def read_table(spark: SparkSession, path: str, schema_ddl: str) -> DataFrame:
+    """A table with a declared schema; empty if it was never written."""
+    if not path_exists(spark, path):
+        return spark.createDataFrame([], schema_ddl)
+    return spark.read.schema(schema_ddl).parquet(path)
 
 
-def read_batches(spark: SparkSession, path: str, schema_ddl: str, upto: int | None = None,
-                 before: int | None = None) -> DataFrame:
-    """Rows of committed batches (``batch <= upto`` or ``batch < before``); empty if none yet."""
-    if not path_exists(spark, path):
-        return spark.createDataFrame([], schema_ddl + ", batch long")
-    # The schema is given, not inferred: a batch with no rows leaves folders
-    # without data files, from which nothing could be inferred.
-    df = spark.read.schema(schema_ddl + ", batch long").parquet(path)
-    if upto is not None:
-        df = df.filter(F.col("batch") <= upto)
-    if before is not None:
-        df = df.filter(F.col("batch") < before)
-    return df
+def stage_once(spark: SparkSession, make: Callable[[], DataFrame], path: str, schema_ddl: str,
+               batch_id: int) -> DataFrame:
+    """Write what ``make`` gives for a batch, unless an earlier attempt at the batch finished that."""
+    done = f"{path}/done"
+    if read_table(spark, done, "batch long").filter(F.col("batch") == int(batch_id)).isEmpty():
+        make().write.mode("overwrite").parquet(f"{path}/rows")
+        spark.createDataFrame([(int(batch_id),)], "batch long").write.mode("overwrite").parquet(done)
+    return read_table(spark, f"{path}/rows", schema_ddl)
+
+
+def replace_partitions(df: DataFrame, path: str, key: str) -> None:
+    """Replace the partitions of a table that ``df`` has rows of, in few files each."""
+    (df.hint("rebalance", key).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(key).parquet(path))
 
 
 # ------------------------------------------------------------------ running totals in two slots
@@ -65,8 +69,6 @@ def read_totals(spark: SparkSession, path: str, schema_ddl: str, before: int | N
         # The totals sit in the slot this batch is about to replace (batch ids
         # were not consecutive): cut the lineage so the write does not read
         # what it overwrites.
-        from ..session import materialize
-
         result = materialize(result)
     return result
 
