@@ -6,6 +6,9 @@ the next word, its failure arc leads to the top state, at a price, which knows e
 word by its own frequency.  A text is scored in one pass from left to right, starting
 and ending in the state of the text's end.
 
+Frequent words and pairs are known in every task.  What all others add to a text's
+score is kept in a table, by hash, and joined to the texts.
+
 For comparison, texts are also scored by add-0.5 word frequencies alone.
 """
 
@@ -19,12 +22,14 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillcast.llm.text_arrays import Words, split_words, text_runs
-from tillcast.session import materialize
+from tillcast.llm.text_arrays import Words, mix, split_words, text_runs
+from tillcast.session import materialize, new_work_dir
 
 #: Words, and pairs of words, that make up this share of the training text are known in
-#: every task: a million of each at most.  The counts of all other words are joined.
+#: every task: a million of each at most.  All others are joined.
 FREQUENT_SHARE = 2.0 ** -20
+#: A pair of words is an arc if the training text has it so many times.
+LEAST_PAIRS = 2
 DISCOUNT = 0.75
 #: Number of the text's end among the frequent words; 0 stands for any other word.
 _END, _ID_BITS = 1, 21
@@ -37,7 +42,7 @@ class BackoffAutomaton:
     hashes: np.ndarray   # of frequent words, sorted
     numbers: np.ndarray  # of those words
     counts: np.ndarray   # of each numbered word
-    top: np.ndarray      # its log10 probability in the top state
+    top: np.ndarray      # its log10 probability in the top state; first, that of an unknown word
     failure: np.ndarray  # log10 price of each state's failure arc
     arcs: np.ndarray     # state and next word, as one sorted key
     logs: np.ndarray     # log10 probability on each arc
@@ -48,12 +53,13 @@ class BackoffAutomaton:
         tokens[np.arange(len(words.hashes)) + words.rows()] = number_words(self.hashes, self.numbers, words.hashes)
         return tokens
 
-    def walk(self, tokens: np.ndarray) -> np.ndarray:
-        """Log10 probability of each token; of other words, only the price of failing to the top."""
+    def walk(self, tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Log10 probability of each token, other words taken as unknown, and whether it had an arc here."""
         state = np.append(_END, tokens[:-1])
         arc = (state << _ID_BITS) | tokens
         at = np.minimum(np.searchsorted(self.arcs, arc), len(self.arcs) - 1)
-        return np.where(self.arcs[at] == arc, self.logs[at], self.failure[state] + self.top[tokens])
+        found = self.arcs[at] == arc
+        return np.where(found, self.logs[at], self.failure[state] + self.top[tokens]), found
 
 
 def number_words(hashes: np.ndarray, numbers: np.ndarray, words: np.ndarray) -> np.ndarray:
@@ -70,43 +76,126 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays([pa.array(keys), pa.array(counts.astype(np.int64))], ["key", "n"])
 
 
+def _named(tokens: np.ndarray, words: Words) -> np.ndarray:
+    """Tokens by number if frequent, by hash if not."""
+    named = tokens.copy()
+    place = np.arange(len(words.hashes)) + words.rows()
+    named[place] = np.where(tokens[place] > 0, tokens[place], words.hashes.view(np.int64))
+    return named
+
+
+def _pair_keys(first: np.ndarray, second: np.ndarray) -> np.ndarray:
+    return mix(first.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15) + second.view(np.uint64))
+
+
+def _is_frequent(word: str) -> Column:
+    return F.col(word).between(0, (1 << _ID_BITS) - 1)
+
+
 def _count_pairs(automaton: BackoffAutomaton):
-    """Pairs of frequent words, as arcs from the first to the second."""
+    """Pairs of neighbouring tokens, and how often they occur."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for texts in text_runs(batch.column("text"), 8 << 20):
-                tokens = automaton.read(split_words(texts))
-                state = np.append(_END, tokens[:-1])
-                pairs = ((state << _ID_BITS) | tokens)[(state > 0) & (tokens > 0)]
-                keys, counts = np.unique(pairs, return_counts=True)
-                yield pa.RecordBatch.from_arrays([pa.array(keys), pa.array(counts.astype(np.int64))], ["key", "n"])
+                words = split_words(texts)
+                second = _named(automaton.read(words), words)
+                first = np.append(_END, second[:-1])
+                _, at, counts = np.unique(_pair_keys(first, second), return_index=True, return_counts=True)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(first[at]), pa.array(second[at]), pa.array(counts.astype(np.int64))], ["first", "second", "n"])
     return run
 
 
-def train_automaton(train: DataFrame, words: DataFrame, ends: int, tokens: int, vocabulary: int) -> BackoffAutomaton:
-    """Build the automaton from training texts and their word counts (``key``, ``n``)."""
-    frequent = words.where(F.col("n") >= max(FREQUENT_SHARE * tokens, 1)).toPandas()
+def count_pairs(train: DataFrame, automaton: BackoffAutomaton) -> DataFrame:
+    """All pairs that are arcs, as a stored table: ``first``, ``second`` and ``n``."""
+    pairs = (train.mapInArrow(_count_pairs(automaton), "first long, second long, n long")
+             .groupBy("first", "second").agg(F.sum("n").alias("n")).where(F.col("n") >= LEAST_PAIRS))
+    path = new_work_dir(train.sparkSession, "word-pairs")
+    pairs.write.parquet(path)
+    return train.sparkSession.read.schema(pairs.schema).parquet(path)
+
+
+def _discounted(pairs: DataFrame) -> DataFrame:
+    """How much of each word's count its own arcs take."""
+    return pairs.groupBy("first").agg(F.sum(F.col("n") - DISCOUNT).alias("taken"))
+
+
+def train_automaton(train: DataFrame, words: DataFrame, ends: int, tokens: int,
+                    vocabulary: int) -> tuple[BackoffAutomaton, DataFrame]:
+    """Build the automaton of frequent words and arcs from training texts and their word counts (``key``, ``n``).
+
+    Also returns the table of all arcs.
+    """
+    frequent = words.where(F.col("n") >= FREQUENT_SHARE * tokens).toPandas()
     order = np.argsort(frequent["key"].to_numpy(np.int64).view(np.uint64))
     hashes = frequent["key"].to_numpy(np.int64).view(np.uint64)[order]
     counts = np.concatenate(([0.0, ends], frequent["n"].to_numpy(float)[order]))
     spare = DISCOUNT * vocabulary / tokens / (vocabulary + 1)
     top = np.log10(np.maximum(counts - DISCOUNT, 0) / tokens + spare)
-    top[0] = 0.0
     no_arcs = np.full(1, -1), np.zeros(1)
     automaton = BackoffAutomaton(hashes, np.arange(2, len(hashes) + 2), counts, top, np.zeros(len(counts)), *no_arcs)
-    pairs = (train.mapInArrow(_count_pairs(automaton), "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
-             .where(F.col("n") >= max(FREQUENT_SHARE * tokens, 2)).toPandas().sort_values("key"))
-    if pairs.empty:
-        return automaton
-    arcs, seen = pairs["key"].to_numpy(np.int64), pairs["n"].to_numpy(float) - DISCOUNT
-    state, word = arcs >> _ID_BITS, arcs & ((1 << _ID_BITS) - 1)
-    left = np.ones(len(counts))
-    left -= np.bincount(state, seen, len(counts)) / np.maximum(counts, 1)
-    prob = seen / counts[state] + left[state] * 10 ** top[word]
-    return BackoffAutomaton(hashes, automaton.numbers, counts, top, np.log10(left), arcs, np.log10(prob))
+    pairs = count_pairs(train, automaton)
+    taken = _discounted(pairs).where(_is_frequent("first")).toPandas()
+    left, state = np.ones(len(counts)), taken["first"].to_numpy(np.int64)
+    left[state] -= taken["taken"].to_numpy(float) / counts[state]
+    # The words of a frequent pair are at least as frequent, so both have numbers.
+    often = pairs.where(F.col("n") >= FREQUENT_SHARE * tokens).toPandas().sort_values(["first", "second"])
+    if len(often):
+        state, word = often["first"].to_numpy(np.int64), often["second"].to_numpy(np.int64)
+        prob = (often["n"].to_numpy(float) - DISCOUNT) / counts[state] + left[state] * 10 ** top[word]
+        no_arcs = (state << _ID_BITS) | word, np.log10(prob)
+    return BackoffAutomaton(hashes, automaton.numbers, counts, top, np.log10(left), *no_arcs), pairs
+
+
+def _arc_gains(automaton: BackoffAutomaton):
+    """What each arc adds to the log10 probability of failing to the top; ``open`` and ``top`` are of words without number."""
+    open_counts, top_probs = automaton.counts * 10 ** automaton.failure, 10 ** automaton.top
+
+    def of(numbers: np.ndarray, known: np.ndarray, joined: pa.Array) -> np.ndarray:
+        here = (numbers >= 0) & (numbers < 1 << _ID_BITS)
+        return np.where(here, known[np.where(here, numbers, 0)], joined.fill_null(1.0).to_numpy(zero_copy_only=False))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            first, second, n = (batch.column(k).to_numpy() for k in ("first", "second", "n"))
+            back = of(first, open_counts, batch.column("open")) * of(second, top_probs, batch.column("top"))
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(_pair_keys(first, second).view(np.int64)), pa.array(np.log10(1 + (n - DISCOUNT) / back))],
+                ["key", "model"])
+    return run
+
+
+def rare_gains(automaton: BackoffAutomaton, words: DataFrame, pairs: DataFrame, tokens: int, spare: float) -> DataFrame:
+    """What words and arcs outside the automaton add to the scores of a text that has them.
+
+    Returns ``key``, ``known`` (1 for a word), ``base`` and ``model``, against the scores of an unknown word.
+    """
+    n, rare = F.col("n"), F.col("n") < FREQUENT_SHARE * tokens
+    taken = _discounted(pairs).where(~_is_frequent("first")).withColumnRenamed("first", "key")
+    facts = materialize(words.where(rare).join(taken, "key", "left").select(
+        "key", "n", (n - F.coalesce("taken", F.lit(0.0))).alias("open"),
+        (F.greatest(n - DISCOUNT, F.lit(0.0)) / tokens + spare).alias("top")))
+    single = facts.select("key", F.lit(1).alias("known"), F.log10(2 * n + 1).alias("base"),
+                          (F.log10(F.col("top") / spare) + F.log10(F.col("open") / n)).alias("model"))
+
+    arcs, none = pairs.where(rare), F.lit(None).cast("double")
+    numbered = _is_frequent("first") & _is_frequent("second")
+
+    def other(word: str) -> Column:
+        # Frequent words need no row of the join; a hash of the pair keeps them from meeting in one task.
+        return F.when(_is_frequent(word), F.xxhash64("first", "second")).otherwise(F.col(word))
+
+    mixed = (arcs.where(~numbered)
+             .join(facts.select(F.col("key").alias("k1"), "open"), other("first") == F.col("k1"), "left")
+             .join(facts.select(F.col("key").alias("k2"), "top"), other("second") == F.col("k2"), "left"))
+    columns = ["first", "second", "n", "open", "top"]
+    whole = arcs.where(numbered).withColumns({"open": none, "top": none}).select(columns).unionByName(mixed.select(columns))
+    return single.unionByName(whole.mapInArrow(_arc_gains(automaton), "key long, model double").select(
+        "key", F.lit(0).alias("known"), F.lit(0.0).alias("base"), "model"))
 
 
 def _score(automaton: BackoffAutomaton):
+    """Scores of each text by the automaton, and the keys of words and pairs that it does not have."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for texts in text_runs(batch.column("text")):
@@ -114,16 +203,20 @@ def _score(automaton: BackoffAutomaton):
                 tokens = automaton.read(words)
                 sizes = np.diff(words.first) + 1
                 rows = np.repeat(np.arange(len(texts)), sizes)
-                common = tokens > 0
-                base = np.bincount(rows[common], np.log10(automaton.counts[tokens[common]] + 0.5), len(texts))
-                other = words.hashes[np.delete(tokens, np.cumsum(sizes) - 1) == 0]
-                ends = np.append(0, np.cumsum(np.bincount(rows[~common], minlength=len(texts))))
+                base = np.bincount(rows, np.log10(automaton.counts[tokens] + 0.5), len(texts))
+                logs, found = automaton.walk(tokens)
+                named = _named(tokens, words)
+                pairs = _pair_keys(np.append(_END, named[:-1]), named).view(np.int64)
+                # Two places for each token: its word, if that has no number, and its pair.
+                wanted = np.column_stack((tokens == 0, ~found)).ravel()
+                other = np.column_stack((named, pairs)).ravel()[wanted]
+                ends = np.append(0, np.cumsum(np.bincount(np.repeat(rows, 2)[wanted], minlength=len(texts))))
                 yield pa.RecordBatch.from_arrays([
                     *batch.drop_columns(["text"]).slice(texts.first_row, len(texts)).columns,
-                    pa.array(sizes, pa.int64()), pa.array(np.bincount(rows[common], minlength=len(texts)), pa.int64()),
-                    pa.array(base.astype(float)), pa.array(np.bincount(rows, automaton.walk(tokens), len(texts))),
-                    pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(other.view(np.int64))),
-                ], ["doc_id", "held_out", "n_tokens", "n_common", "base", "model", "other"])
+                    pa.array(sizes, pa.int64()), pa.array(np.bincount(rows[tokens > 0], minlength=len(texts)), pa.int64()),
+                    pa.array(base), pa.array(np.bincount(rows, logs, len(texts))),
+                    pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(other)),
+                ], ["doc_id", "held_out", "n_tokens", "n_known", "base", "model", "other"])
     return run
 
 
@@ -150,20 +243,26 @@ def score_texts(docs: DataFrame, held_out: Column) -> DataFrame:
                            zero.alias("train_tokens"), empty.alias("base_score"), empty.alias("score"))
     seen, kinds = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     tokens, vocabulary = seen + ends, kinds + 1
-    automaton = train_automaton(train, words, ends, tokens, vocabulary)
+    automaton, pairs = train_automaton(train, words, ends, tokens, vocabulary)
+    gains = rare_gains(automaton, words, pairs, tokens, DISCOUNT * vocabulary / tokens / (vocabulary + 1))
 
-    scored = materialize(docs.mapInArrow(
-        _score(automaton), "doc_id long, held_out boolean, n_tokens long, n_common long, base double, model double, "
-        "other array<long>").withColumn("row", F.monotonically_increasing_id()))
-    n = F.coalesce("n", F.lit(0))
-    spare = DISCOUNT * vocabulary / tokens / (vocabulary + 1)
-    top = F.log10(F.greatest(n - DISCOUNT, F.lit(0.0)) / tokens + spare)
-    other = scored.select("row", F.explode("other").alias("key")).join(words, "key", "left").groupBy("row").agg(
-        F.count("n").alias("other_known"), F.sum(F.log10(n + 0.5)).alias("other_base"), F.sum(top).alias("other_top"))
-    whole = scored.drop("other").join(other, "row", "left").fillna(0, ["other_known", "other_base", "other_top"])
+    scored = docs.mapInArrow(
+        _score(automaton), "doc_id long, held_out boolean, n_tokens long, n_known long, base double, model double, "
+        "other array<long>").withColumn("row", F.monotonically_increasing_id())
+    # Each text goes through the join once by its row number, which carries its own scores, and once per key.
+    own = F.struct("doc_id", "held_out", "n_tokens", "n_known", F.col("base").alias("own_base"), F.col("model").alias("own_model"))
+    keys = (scored.select("*", F.explode(F.concat(F.array("row"), "other")).alias("key"))
+            .select("row", "key", F.when(F.col("key") == F.col("row"), own).alias("own")))
+    found = keys.join(gains, "key", "left").where("own is not null or model is not null")
+
+    def total(own: str, gain: str) -> Column:
+        return F.sum(F.coalesce(own, F.lit(0)) + F.coalesce(gain, F.lit(0)))
+
+    whole = found.select("row", "own.*", "known", "base", "model").groupBy("row").agg(
+        F.max("doc_id").alias("doc_id"), F.max("held_out").alias("held_out"), F.max("n_tokens").alias("n_tokens"),
+        total("n_known", "known").alias("n_known"), total("own_base", "base").alias("base"),
+        total("own_model", "model").alias("model"))
     return whole.select(
-        "doc_id", "held_out", "n_tokens", (F.col("n_common") + F.col("other_known")).alias("n_known"),
-        F.lit(tokens).cast("long").alias("train_tokens"),
-        (F.col("base") + F.col("other_base")
-         - F.col("n_tokens") * float(np.log10(tokens + 0.5 * (vocabulary + 1)))).alias("base_score"),
-        (F.col("model") + F.col("other_top")).alias("score"))
+        "doc_id", "held_out", "n_tokens", "n_known", F.lit(tokens).cast("long").alias("train_tokens"),
+        (F.col("base") - F.col("n_tokens") * float(np.log10(tokens + 0.5 * (vocabulary + 1)))).alias("base_score"),
+        F.col("model").alias("score"))
