@@ -1,7 +1,7 @@
 """Benchmark decontamination over templates.
 
-Numbers, names and units become typed placeholders, so that a question asked
-again with other values has the same template.  Windows of template words are
+Numbers, names and units become typed placeholders, one for each run of words of a
+type, so that a question asked again with other values has the same template.  Windows of template words are
 matched between documents and benchmark items, and the values in their slots must
 replace each other consistently.
 """
@@ -21,6 +21,8 @@ from tillcast.session import materialize
 
 #: A window has this many template words; at most so many of them are placeholders.
 WINDOW_WORDS, MOST_SLOTS = 8, 4
+#: Windows count together if words put in or left out between them shift them by no more than this.
+MOST_SHIFT = 8
 #: A document is contaminated if an item shares so much of its windows with it in one alignment.
 COVERED_SHARE = 0.5
 
@@ -60,18 +62,36 @@ def template_words(texts: Texts, words: Words) -> tuple[np.ndarray, np.ndarray]:
     return hashes, number | name | unit
 
 
+def _placeholders(texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Template words of a run of texts, with one placeholder for neighbours of one type.
+
+    Returns their hashes, the values of placeholders (0 for other words), and the
+    first template word of each row.
+    """
+    words = split_words(texts)
+    template, slots = template_words(texts, words)
+    begins = np.ones(len(template), bool)
+    begins[1:] = ~(slots[1:] & slots[:-1] & (template[1:] == template[:-1]))
+    begins[words.first[:-1][words.first[:-1] < len(begins)]] = True
+    at = np.flatnonzero(begins)
+    if not len(at):
+        return template, template, words.first
+    place = (np.arange(len(template)) - np.repeat(at, np.diff(np.append(at, len(template))))).astype(np.uint64)
+    values = np.add.reduceat(np.where(place > 0, mix(words.hashes + place), words.hashes), at)
+    return template[at], np.where(slots[at], values | np.uint64(1), np.uint64(0)), np.searchsorted(at, words.first)
+
+
 def _windows(texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Windows of a run of texts: row, first word in the row, template hash, and slots with their values.
 
     A text with fewer words than a window has one window, which is the whole text.
     Windows that are mostly placeholders say too little and are left out.
     """
-    words = split_words(texts)
-    template, slots = template_words(texts, words)
-    n, counts = len(template), np.diff(words.first)
-    last, place = np.repeat(words.first[1:], counts), np.arange(n)
-    first = np.repeat(words.first[:-1], counts)
-    total, filled = np.zeros(n, np.uint64), np.append(0, np.cumsum(slots))
+    template, values, bounds = _placeholders(texts)
+    n, counts = len(template), np.diff(bounds)
+    last, place = np.repeat(bounds[1:], counts), np.arange(n)
+    first = np.repeat(bounds[:-1], counts)
+    total, filled = np.zeros(n, np.uint64), np.append(0, np.cumsum(values > 0))
     padded = np.append(template, np.zeros(WINDOW_WORDS, np.uint64))
     for k in range(WINDOW_WORDS):
         total = mix(total + np.where(place + k < last, padded[k:k + n], np.uint64(k + 1)))
@@ -79,10 +99,9 @@ def _windows(texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarr
     keep = np.where(last - first < WINDOW_WORDS, place == first, place + WINDOW_WORDS <= last)
     keep &= (filled[end] - filled[place]) * WINDOW_WORDS <= MOST_SLOTS * (end - place)
     at = np.flatnonzero(keep)
-    values = np.where(slots, words.hashes | np.uint64(1), np.uint64(0))
     values = np.append(values, np.zeros(WINDOW_WORDS, np.uint64))[at[:, None] + np.arange(WINDOW_WORDS)]
     values[at[:, None] + np.arange(WINDOW_WORDS) >= last[at][:, None]] = 0
-    return words.rows()[at], (at - first[at]), total[at], values
+    return np.repeat(np.arange(len(texts)), counts)[at], (at - first[at]), total[at], values
 
 
 _TYPE = "key long, place int, window long, slots array<long>"
@@ -112,7 +131,7 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     Returns ``doc_id``, ``item_id``, ``n_windows`` (matching windows in the best
     alignment), ``item_windows``, ``share``, and ``exact`` (all slots hold the
     item's own values).  Windows count together if they have the same offset
-    between document and item.  Over all of them, equal values of the item must stand
+    between document and item, or neighbouring ones.  Over all of them, equal values of the item must stand
     for equal values in the document, and different ones for different ones.
 
     Null or empty texts match nothing.  Equal ``doc_id``s count as one document,
@@ -127,10 +146,15 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
                          F.col("slots").alias("doc_slots"))
     both = found.join(items, "window")
     filled = F.filter(F.arrays_zip(F.col("slots").alias("a"), F.col("doc_slots").alias("b")), lambda x: x.a != 0)
-    # An alignment has at most as many windows as its item, so what it gathers is bounded by the item.
-    aligned = (both.groupBy("doc_id", F.col("key").alias("item_id"), (F.col("doc_place") - F.col("place")).alias("offset"))
+    # Each offset is an alignment, and so are bands of offsets; these overlap, so that one holds any shift allowed.
+    offset = F.col("doc_place") - F.col("place")
+    bands = [F.struct(F.lit(k).alias("kind"), at.cast("long").alias("at")) for k, at in enumerate(
+        (offset, F.floor(offset / (2 * MOST_SHIFT)), F.floor((offset + MOST_SHIFT) / (2 * MOST_SHIFT))))]
+    # What an alignment gathers is bounded by its item's windows and the width of a band.
+    aligned = (both.withColumns({"filled": filled, "band": F.explode(F.array(*bands))})
+               .groupBy("doc_id", F.col("key").alias("item_id"), "band")
                .agg(F.count_distinct("place").alias("n_windows"),
-                    F.array_distinct(F.flatten(F.collect_set(filled))).alias("values")))
+                    F.array_distinct(F.flatten(F.collect_set("filled"))).alias("values")))
     distinct = F.size("values")
     steady = ((distinct == F.size(F.array_distinct(F.transform("values", lambda x: x.a))))
               & (distinct == F.size(F.array_distinct(F.transform("values", lambda x: x.b)))))
