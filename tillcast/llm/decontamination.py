@@ -81,47 +81,55 @@ def _placeholders(texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return template[at], np.where(slots[at], values | np.uint64(1), np.uint64(0)), np.searchsorted(at, words.first)
 
 
-def _windows(texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Windows of a run of texts: row, first word in the row, template hash, and slots with their values.
+def _windows(texts: Texts, short: list[int] | None) -> tuple[np.ndarray, ...]:
+    """Windows of a run of texts: row, first word in the row, template hash, slots with their values, and width.
 
-    A text with fewer words than a window has one window, which is the whole text.
+    An item (``short`` is None) with fewer words than a window has one window, which
+    is the whole item.  Documents have windows of those widths (``short``) too.
     Windows that are mostly placeholders say too little and are left out.
     """
     template, values, bounds = _placeholders(texts)
     n, counts = len(template), np.diff(bounds)
-    last, place = np.repeat(bounds[1:], counts), np.arange(n)
-    first = np.repeat(bounds[:-1], counts)
-    total, filled = np.zeros(n, np.uint64), np.append(0, np.cumsum(values > 0))
-    padded = np.append(template, np.zeros(WINDOW_WORDS, np.uint64))
-    for k in range(WINDOW_WORDS):
-        total = mix(total + np.where(place + k < last, padded[k:k + n], np.uint64(k + 1)))
-    end = np.minimum(place + WINDOW_WORDS, last)
-    keep = np.where(last - first < WINDOW_WORDS, place == first, place + WINDOW_WORDS <= last)
-    keep &= (filled[end] - filled[place]) * WINDOW_WORDS <= MOST_SLOTS * (end - place)
-    at = np.flatnonzero(keep)
-    values = np.append(values, np.zeros(WINDOW_WORDS, np.uint64))[at[:, None] + np.arange(WINDOW_WORDS)]
-    values[at[:, None] + np.arange(WINDOW_WORDS) >= last[at][:, None]] = 0
-    return np.repeat(np.arange(len(texts)), counts)[at], (at - first[at]), total[at], values
-
-
-_TYPE = "key long, place int, window long, slots array<long>"
-
-
-def _template_windows(bits: np.ndarray | None):
+    rows, place = np.repeat(np.arange(len(texts)), counts), np.arange(n)
+    first, last = bounds[:-1][rows], bounds[1:][rows]
+    filled = np.append(0, np.cumsum(values > 0))
+    words = np.append(template, np.zeros(WINDOW_WORDS, np.uint64))
+    slots = np.append(values, np.zeros(WINDOW_WORDS, np.uint64))
+    parts = []
+    for width in [*(range(1, WINDOW_WORDS) if short is None else short), WINDOW_WORDS]:
+        keep = place + width <= last
+        if short is None and width < WINDOW_WORDS:
+            keep &= last - first == width
+        at = np.flatnonzero(keep)
+        at = at[(filled[at + width] - filled[at]) * WINDOW_WORDS <= MOST_SLOTS * width]
+        total = np.zeros(len(at), np.uint64)
+        for k in range(WINDOW_WORDS):
+            total = mix(total + (words[at + k] if k < width else np.uint64(k + 1)))
+        own = slots[at[:, None] + np.arange(WINDOW_WORDS)]
+        own[:, width:] = 0
+        parts.append((rows[at], at - first[at], total, own, np.full(len(at), width)))
+    return tuple(np.concatenate(column) for column in zip(*parts))
+
+
+_TYPE = "key long, place int, window long, slots array<long>, width int"
+
+
+def _template_windows(bits: np.ndarray | None, short: list[int] | None = None):
     """Rows of windows per text; with ``bits``, only those that the filter lets through."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for texts in text_runs(batch.column("text")):
-                rows, place, window, values = _windows(texts)
+                columns = _windows(texts, short)
                 if bits is not None:
-                    near = passes(bits, window)
-                    rows, place, window, values = rows[near], place[near], window[near], values[near]
+                    near = passes(bits, columns[2])
+                    columns = tuple(column[near] for column in columns)
+                rows, place, window, values, width = columns
                 keys = batch.column("key").slice(texts.first_row, len(texts)).take(pa.array(rows))
                 offsets = pa.array(np.arange(len(rows) + 1, dtype=np.int32) * WINDOW_WORDS)
                 yield pa.RecordBatch.from_arrays([
                     keys, pa.array(place, pa.int32()), pa.array(window.view(np.int64)),
-                    pa.ListArray.from_arrays(offsets, pa.array(values.ravel().view(np.int64))),
-                ], ["key", "place", "window", "slots"])
+                    pa.ListArray.from_arrays(offsets, pa.array(values.ravel().view(np.int64))), pa.array(width, pa.int32()),
+                ], ["key", "place", "window", "slots", "width"])
     return run
 
 
@@ -140,11 +148,12 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     items = benchmark.select(F.col("item_id").cast("long").alias("key"), "text").where("key is not null").distinct()
     items = materialize(items.mapInArrow(_template_windows(None), _TYPE))
     sizes = items.groupBy("key").agg(F.count_distinct("place").alias("item_windows"))
+    short = [row.width for row in items.select("width").distinct().collect() if row.width < WINDOW_WORDS]
     found = docs.select(F.col("doc_id").cast("long").alias("key"), "text").mapInArrow(
-        _template_windows(filter_bits(items.select("window"))), _TYPE)
-    found = found.select(F.col("key").alias("doc_id"), F.col("place").alias("doc_place"), "window",
+        _template_windows(filter_bits(items.select("window")), short), _TYPE)
+    found = found.select(F.col("key").alias("doc_id"), F.col("place").alias("doc_place"), "window", "width",
                          F.col("slots").alias("doc_slots"))
-    both = found.join(items, "window")
+    both = found.join(items, ["width", "window"])
     filled = F.filter(F.arrays_zip(F.col("slots").alias("a"), F.col("doc_slots").alias("b")), lambda x: x.a != 0)
     # Each offset is an alignment, and so are bands of offsets; these overlap, so that one holds any shift allowed.
     offset = F.col("doc_place") - F.col("place")
