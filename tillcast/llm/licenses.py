@@ -54,9 +54,73 @@ NOTICES = (
     ("public-domain", "(?:released into|dedicated to|in) the public domain"),
     ("unnamed-license", "(?:licensed|released|distributed) under (?:the|a|an) [^ ]+ licen[cs]e"),
 )
+_BSD = "redistribution and use in source and binary forms with or without modification are permitted"
+_FREE = "is free software you can redistribute it and or modify it under the terms of the gnu"
+_FSF = "general public license as published by the free software foundation (?:either )?version"
+#: Sentences of the licenses themselves: label, words that any match has, and expression.
+WORDINGS = (
+    ("mit", "hereby granted free of charge",
+     "permission is hereby granted free of charge to any person obtaining a copy of this software and associated "
+     "documentation files"),
+    ("bsl-1", "hereby granted free of charge",
+     "permission is hereby granted free of charge to any person or organization obtaining a copy of the software and "
+     "accompanying documentation covered by this license"),
+    ("apache-1.1", "redistribution and use", _BSD + ".{0,2500}? may not be called apache"),
+    ("bsd-4-clause", "redistribution and use", _BSD + ".{0,1500}? all advertising materials mentioning features"),
+    ("bsd-3-clause", "redistribution and use",
+     _BSD + "(?!.{0,1500} all advertising materials).{0,1500}? to endorse or promote products"),
+    ("bsd-2-clause", "redistribution and use", _BSD + "(?!.{0,1500} (?:all advertising materials|to endorse or promote))"),
+    ("isc", "with or without fee",
+     "permission to use copy modify and(?: or)? distribute this software for any purpose with or without fee is hereby "
+     "granted provided that"),
+    ("0bsd", "with or without fee",
+     "permission to use copy modify and(?: or)? distribute this software for any purpose with or without fee is hereby "
+     "granted(?! provided)"),
+    ("postgresql", "without a written agreement",
+     "permission to use copy modify and distribute this software and its documentation for any purpose without fee and "
+     "without a written agreement is hereby granted"),
+    ("zlib", "altered source versions", "altered source versions must be plainly marked as such"),
+    ("unlicense", "unencumbered software", "this is free and unencumbered software released into the public domain"),
+    ("apache-2", "agreed to in writing",
+     "unless required by applicable law or agreed to in writing software distributed under the license is distributed on "
+     "an as is basis"),
+    ("gpl-2", "is free software", f"{_FREE} {_FSF} 2"),
+    ("gpl-3", "is free software", f"{_FREE} {_FSF} 3"),
+    ("lgpl-2.1", "is free software", f"{_FREE} lesser {_FSF} 2 1"),
+    ("lgpl-3", "is free software", f"{_FREE} lesser {_FSF} 3"),
+    ("agpl-3", "is free software", f"{_FREE} affero {_FSF} 3"),
+    ("mpl-2", "source code form", "this source code form is subject to the terms of the mozilla public license v 2 0"),
+    ("ofl-1.1", "font software", "neither the font software nor any of its individual components"),
+    ("cc0", "waived all copyright", "waived all copyright and related or neighbou?ring rights"),
+    ("wtfpl", "you just do what", "you just do what the fuck you want to"),
+    ("json", "good not evil", "the software shall be used for good not evil"),
+    ("beerware", "buy me a beer", "you can buy me a beer in return"),
+)
+#: Names without a version, and further licenses, in the same form.
+NAMES = (
+    ("gpl", "general public license", "(?:gnu )?general public license"), ("gpl", "gpl", "(?:gnu )?gpl"),
+    ("lgpl", "general public license", "(?:gnu )?(?:lesser|library) general public license"), ("lgpl", "lgpl", "(?:gnu )?lgpl"),
+    ("agpl", "affero", "(?:gnu )?affero general public license"), ("agpl", "agpl", "(?:gnu )?agpl"),
+    ("apache", "apache", "apache(?: software)? licen[cs]e"), ("artistic", "artistic", "artistic licen[cs]e"),
+    ("bsd", "bsd", "bsd(?: style)? licen[cs]e"), ("epl", "eclipse", "eclipse public license"),
+    ("mpl", "mozilla", "mozilla public license"), ("creative-commons", "creative commons", "creative commons licen[cs]e"),
+    ("eupl", "european union", "european union public licen[cs]e"), ("afl", "academic free", "academic free license"),
+    ("epl-1", "eclipse", "eclipse public license(?: (?:version|v))? 1(?: 0)?"),
+    ("mpl-1.1", "mozilla", "mozilla public license(?: (?:version|v))? 1 1"),
+    ("ms-pl", "microsoft", "microsoft public license"), ("ms-rl", "microsoft", "microsoft reciprocal license"),
+    ("cpl-1", "common public", "common public license(?: (?:version )?1 0)?"), ("ipl-1", "ibm public", "ibm public license"),
+    ("osl-3", "open software", "open software license(?: (?:version|v))?(?: 3 0)?"), ("php-3", "php", "php license"),
+    ("postgresql", "postgresql", "postgresql license"), ("openssl", "openssl", "openssl license"),
+    ("ncsa", "ncsa", "(?:university of illinois )?ncsa open source license"), ("ruby", "ruby", "ruby license"),
+    ("cecill", "cecill", "cecill(?: free software)? license"), ("qpl-1", "q public", "q public license"),
+    ("sspl-1", "server side", "server side public license"), ("busl-1.1", "business source", "business source license"),
+    ("odc-by", "open data commons", "open data commons attribution license"), ("x11", "x11", "x11 license"),
+    ("vim", "vim", "vim license"), ("latex", "latex", "latex project public license"), ("ogl", "government", "open government licen[cs]e"),
+)
 #: Any rule needs one of these in the lower-case text.
 KEYWORDS = ("licen", "spdx", "rights reserved", "public domain", "cc by", "cc-by", "cc0", "gpl", "wtfpl", "cddl",
-            "eupl", "odbl", "bsd")
+            "eupl", "odbl", "bsd", "hereby", "redistribution", "altered", "unencumbered", "waived", "font software", "fuck",
+            "evil", "beer")
 _GRANT = "(?:licensed|released|distributed|published|available) under (?:the )?(?:terms of (?:the )?)?(?:gnu )?"
 
 #: Phrases that are always counted, by label.
@@ -65,22 +129,24 @@ BASE_PHRASES = {"mit": "under the mit license", "apache-2": "apache license vers
 _BREAK = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 
 
-def signature_rules() -> list[tuple[str, int, float, str]]:
-    """Label, rank (lower wins), confidence and expression of every rule, best rank first."""
+def signature_rules() -> list[tuple[str, int, float, str, str]]:
+    """Label, rank (lower wins), confidence, expression and keyword ('' for none) of every rule, best rank first."""
     rules = []
     for label, identifier, name in LICENSES:
-        rules += [(label, 1, 1.0, f"spdx license identifier {identifier}"),
-                  (label, 2, 0.95, f"{_GRANT}(?:{name})"),
-                  (label, 3, 0.8, f"(?:{name})")]
-    rules += [(label, 4, 0.5, expression) for label, expression in NOTICES]
+        rules += [(label, 1, 1.0, f"spdx license identifier {identifier}", "spdx"),
+                  (label, 2, 0.95, f"{_GRANT}(?:{name})", " under "),
+                  (label, 3, 0.8, f"(?:{name})", "")]
+    rules += [(label, 2, 0.95, expression, keyword) for label, keyword, expression in WORDINGS]
+    rules += [(label, 3, 0.7, expression, keyword) for label, keyword, expression in NAMES]
+    rules += [(label, 4, 0.5, expression, "") for label, expression in NOTICES]
     return sorted(rules, key=lambda rule: rule[1])
 
 
 def _detections(words: Column) -> Column:
     """Every match of every rule: first and last character, rank, label and confidence."""
     rules = F.array(*(F.struct(F.lit(label).alias("label"), F.lit(rank).alias("rank"), F.lit(sure).alias("sure"),
-                               F.lit(f"(?<= ){expression}(?= )").alias("expression"))
-                      for label, rank, sure, expression in signature_rules()))
+                               F.lit(f"(?<= ){expression}(?= )").alias("expression"), F.lit(keyword).alias("keyword"))
+                      for label, rank, sure, expression, keyword in signature_rules()))
 
     def matches(rule: Column) -> Column:
         found = F.regexp_extract_all(words, rule.expression, F.lit(0))
@@ -93,7 +159,7 @@ def _detections(words: Column) -> Column:
                             rule["rank"].alias("rank"), rule.label.alias("label"), rule.sure.alias("sure"))
         return F.transform(found, place)
 
-    return F.flatten(F.transform(rules, matches))
+    return F.flatten(F.transform(F.filter(rules, lambda rule: words.contains(rule.keyword)), matches))
 
 
 def detect_licenses(docs: DataFrame) -> DataFrame:
