@@ -17,6 +17,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from .seasonal import SeasonalTrendModel, is_seasonal_trend
+
 RUN_SCHEMA = T.StructType([
     T.StructField("run_id", T.StringType()),
     T.StructField("experiment", T.StringType()),
@@ -86,18 +88,24 @@ def model_path(base: str, run_id: str, name: str) -> str:
     return f"{base.rstrip('/')}/{run_id}/{name}"
 
 
-def save_model(model, base: str, run_id: str, name: str) -> str:
-    """Store a fitted model under ``<base>/<run_id>/<name>``, overwriting; returns the path."""
+def _store(model: PipelineModel | SeasonalTrendModel, path: str) -> None:
+    model.save(path) if isinstance(model, SeasonalTrendModel) else model.write().overwrite().save(path)
+
+
+def save_model(model: PipelineModel | SeasonalTrendModel, base: str, run_id: str, name: str) -> str:
+    """Store a fitted model of any family under ``<base>/<run_id>/<name>``, overwriting; returns the path."""
     path = model_path(base, run_id, name)
-    model.write().overwrite().save(path) if hasattr(model, "write") else model.save(path)
+    _store(model, path)
     return path
 
 
-def load_model(path: str) -> PipelineModel:
-    return PipelineModel.load(path)
+def load_model(path: str) -> PipelineModel | SeasonalTrendModel:
+    """Load a stored model; its files tell which kind it is."""
+    spark = SparkSession.builder.getOrCreate()
+    return (SeasonalTrendModel if is_seasonal_trend(spark, path) else PipelineModel).load(path)
 
 
-def promote_model(source_path: str, production_path: str) -> PipelineModel:
+def promote_model(source_path: str, production_path: str) -> PipelineModel | SeasonalTrendModel:
     """Copy a saved model to the production location and return the reloaded copy."""
-    load_model(source_path).write().overwrite().save(production_path)
+    _store(load_model(source_path), production_path)
     return load_model(production_path)

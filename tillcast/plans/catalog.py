@@ -11,8 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..monitoring import checks
-from ..operators import cleaning, features, quality, reports
+from ..monitoring import checks, serving_drift
+from ..operators import cleaning, companions, customers, features, quality, reports, returns
 from ..sources import prediction_log, requests
 from ..sources.tables import read_bronze, read_sheets, read_table
 
@@ -180,6 +180,24 @@ def quarterly_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.quarterly_sales(silver_all_lines(spark, tables_dir), years=(2010, 2011))
 
 
+# ---------------------------------------------------------------- products bought together, returns, customers
+
+def product_companions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten products most often bought with each product, for cross-selling."""
+    lines = _repeated_lines(spark, tables_dir)
+    return companions.product_companions(companions.invoice_products(lines), reports.description_map(lines))
+
+
+def trace_returns(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The purchase that each cancelled line of a known customer reverses."""
+    return returns.trace_returns(silver_known_customers(spark, tables_dir))
+
+
+def customer_value_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How recently, how often and for how much each known customer bought, rated from 1 to 5."""
+    return customers.customer_value_scores(silver_known_customers(spark, tables_dir))
+
+
 # ---------------------------------------------------------------- daily series and features
 
 def _daily_train(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -254,6 +272,12 @@ def drift_check_by_country(spark: SparkSession, tables_dir: str) -> DataFrame:
     return checks.drift_check(feature_table_by_country(spark, tables_dir), keys=["country"])
 
 
+def serving_feature_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far the predictors posted for scoring lie from those of the training days."""
+    served = parse_scoring_records(spark, tables_dir).filter("valid")
+    return serving_drift.feature_drift(feature_table_train(spark, tables_dir), served)
+
+
 # ---------------------------------------------------------------- forecast log monitoring
 
 def _raw_log(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -393,3 +393,39 @@ TRAIN_SERVE_FEATURE_SKEW_SQL = _with(
     f"round(CAST(s.{c} AS DOUBLE) - CAST(t.{c} AS DOUBLE), 6) AS {c}_skew" for c in _SKEW_COLS) + """
 FROM train_features t JOIN score_features s ON t.event_date = s.event_date
 ORDER BY t.event_date"""
+
+_BOUGHT = "invoice IS NOT NULL AND NOT starts_with(invoice, 'C')"
+
+PRODUCT_COMPANIONS_SQL = _with(*SILVER_ALL_CTE, _DESC_MAP, f"""basket AS (
+  SELECT DISTINCT invoice, stock_code FROM silver WHERE {_BOUGHT} AND stock_code IS NOT NULL)""",
+    "held AS (SELECT stock_code, count(*) AS invoices FROM basket GROUP BY stock_code)", """pair AS (
+  SELECT a.stock_code, b.stock_code AS companion_code, count(*) AS shared_invoices
+  FROM basket a JOIN basket b ON a.invoice = b.invoice AND a.stock_code <> b.stock_code GROUP BY ALL)""",
+    """best AS (
+  SELECT *, CAST(row_number() OVER (PARTITION BY stock_code ORDER BY shared_invoices DESC, companion_code) AS INT) AS position
+  FROM pair)""") + """
+SELECT b.stock_code, position, companion_code, d.description AS companion_description, shared_invoices,
+       shared_invoices / h.invoices AS confidence,
+       shared_invoices / h.invoices / (c.invoices / (SELECT count(DISTINCT invoice) FROM basket)) AS lift
+FROM best b JOIN held h ON h.stock_code = b.stock_code JOIN held c ON c.stock_code = companion_code
+LEFT JOIN dmap d ON d.stock_code = companion_code WHERE position <= 10"""
+
+TRACE_RETURNS_SQL = _with(*SILVER_KNOWN_CTE, """line AS (
+  SELECT *, row_number() OVER () AS id, coalesce(starts_with(invoice, 'C'), false) AS returned FROM silver_known)""", """match AS (
+  SELECT r.id, p.invoice, p.invoice_date,
+         row_number() OVER (PARTITION BY r.id ORDER BY p.invoice_date DESC, p.invoice NULLS LAST) AS place
+  FROM line r JOIN line p ON r.returned AND NOT p.returned AND r.customer_id = p.customer_id
+   AND r.stock_code = p.stock_code AND p.quantity >= r.quantity AND p.invoice_date <= r.invoice_date)""") + """
+SELECT r.invoice, stock_code, customer_id, quantity, r.invoice_date AS returned_at, m.invoice AS purchase_invoice,
+       m.invoice_date AS purchased_at,
+       CAST(date_diff('day', CAST(m.invoice_date AS DATE), CAST(r.invoice_date AS DATE)) AS INT) AS days_kept
+FROM line r LEFT JOIN match m ON m.id = r.id AND place = 1 WHERE returned"""
+
+CUSTOMER_VALUE_SCORES_SQL = _with(*SILVER_KNOWN_CTE, f"""customer_total AS (
+  SELECT customer_id, CAST(max(invoice_date) AS DATE) AS last_purchase, count(DISTINCT invoice) AS invoice_count,
+         round(coalesce(sum(CAST(quantity AS DOUBLE) * price), 0), 2) AS total_spend
+  FROM silver_known WHERE {_BOUGHT} AND invoice_date IS NOT NULL GROUP BY customer_id)""") + """
+SELECT *, """ + ", ".join(
+    f"CAST(1 + (5 * (rank() OVER (ORDER BY {c}) - 1)) // count(*) OVER () AS INT) AS {s}" for c, s in (
+        ("last_purchase", "recency_score"), ("invoice_count", "frequency_score"), ("total_spend", "spend_score"))) + """
+FROM customer_total"""

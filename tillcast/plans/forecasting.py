@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..models import forecasters as fc
-from ..models import grouped_linear, registry, seasonal
+from ..models import backtest, grouped_linear, registry, seasonal
 from ..models.metrics import regression_metrics
 from ..models.selection import fit_candidates, rmse_of, run_concurrently, select_on_validation
 from ..operators import features
@@ -214,3 +214,21 @@ def promote_best_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     split = features.chronological_split(catalog.feature_table_train(spark, tables_dir))
     return promote_recorded_forest(read_table(spark, tables_dir, "model_runs"), split, f"{work}/models",
                                    f"{work}/models/production/RandomForest")
+
+
+def forecast_coming_days(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Forecast the next four weeks with a seasonal-trend model that is put in production first."""
+    from .jobs import forecast_coming_days as forecast
+
+    work = new_work_dir(spark, "coming-days")
+    return forecast(catalog.feature_table_train(spark, tables_dir), f"{work}/models", f"{work}/models/production/SeasonalTrend")
+
+
+def backtest_production_forecaster(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Forecasts of each month by the production forest as it would have been fitted before it."""
+    return backtest.backtest_by_month(catalog.feature_table_train(spark, tables_dir))
+
+
+def forecast_intervals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Forecasts with a range that should hold the true revenue nine times out of ten."""
+    return backtest.forecast_intervals(features.chronological_split(catalog.feature_table_train(spark, tables_dir)))

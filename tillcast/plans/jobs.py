@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from ..models import forecasters as fc
 from ..models import registry, seasonal
 from ..models.metrics import model_leaderboard, regression_metrics
-from ..models.selection import rmse_of, run_concurrently
+from ..models.selection import rmse_of, run_concurrently, select_on_validation
 from ..monitoring.checks import DRIFT_THRESHOLD, drift_check, warn_on_drift
 from ..operators import cleaning, features
 from ..schema import BRONZE_SCHEMA, LINE_COLUMNS, SILVER_SCHEMA
@@ -224,6 +224,31 @@ def promote_recorded_forest(runs: DataFrame, split: DataFrame, models: str, prod
         "event_date", "target", "prediction")
 
 
+def forecast_coming_days(days: DataFrame, models: str, production: str, horizon: int = 28) -> DataFrame:
+    """Put a seasonal-trend forecaster in production and forecast the coming days with it.
+
+    ``days`` holds ``event_date`` and ``target``.  The candidate with the lowest validation error
+    is refitted on all days, saved under ``models``, copied to ``production`` and loaded from
+    there.  Returns all days and the ``horizon`` calendar days after the last one, whose target is
+    NULL.  Two days are the least to fit on; with no days there are no rows.
+    """
+    spark = days.sparkSession
+    split = materialize(features.chronological_split(days).select("event_date", "target", "split"))
+    last = split.agg(F.max("event_date")).first()[0]
+    if last is None:
+        return spark.createDataFrame([], "event_date date, target double, prediction double")
+    train, valid = split.where("split = 'train'"), split.where("split = 'validation'")
+    fit = lambda rows, c: seasonal.fit_seasonal_trend(rows, c[0], c[1])
+    best = 1
+    if train.count() > 1 and not valid.isEmpty():
+        best, _, _ = select_on_validation(fit, seasonal.SEASONAL_GRID, train, valid, skip_failures=True)
+    model = fit(split, seasonal.SEASONAL_GRID[best - 1])
+    live = registry.promote_model(registry.save_model(model, models, registry.new_run_id(), "SeasonalTrend"), production)
+    coming = spark.range(1, horizon + 1).select(
+        F.date_add(F.lit(last), F.col("id").cast("int")).alias("event_date"), F.lit(None).cast("double").alias("target"))
+    return live.transform(split.select("event_date", "target").unionByName(coming))
+
+
 def _try_fit(fit, rows: DataFrame, candidate):
     """Fit one candidate; a failure is logged and gives None, so the family skips it."""
     try:
@@ -250,11 +275,10 @@ def training_run(spark: SparkSession, silver: DataFrame, paths: TrainingPaths,
     Every fit appends a run record and saves its model; the leaderboard and
     the chosen models' test predictions are written as gold tables; the
     model of ``promote`` that was chosen on validation becomes the production
-    model (any MLlib family; the seasonal-trend model is no MLlib pipeline and
-    cannot be promoted).
+    model (for SeasonalTrend, its refit).
     """
-    if promote not in ("LinearRegression", "RandomForest", "GBT"):
-        raise ValueError(f"cannot promote {promote!r}: choose LinearRegression, RandomForest or GBT")
+    if promote not in ("LinearRegression", "RandomForest", "GBT", "SeasonalTrend"):
+        raise ValueError(f"cannot promote {promote!r}: choose LinearRegression, RandomForest, GBT or SeasonalTrend")
     rf_grid = rf_grid or fc.RANDOM_FOREST_GRID
     gbt_grid = gbt_grid or fc.GBT_GRID
     seasonal_grid = seasonal_grid or seasonal.SEASONAL_GRID
@@ -325,8 +349,9 @@ def training_run(spark: SparkSession, silver: DataFrame, paths: TrainingPaths,
         params = best["SeasonalTrend"][2]
         scale, mode = params["changepoint_scale"], params["mode"]
         started, refit = timed(lambda: seasonal.fit_seasonal_trend(train.unionByName(valid), scale, mode))()
-        record(f"SeasonalTrend_refit_cps{scale}_{mode}", "SeasonalTrend",
-               {"changepoint_scale": scale, "mode": mode, "refit": "train+validation"}, refit, started)
+        path = record(f"SeasonalTrend_refit_cps{scale}_{mode}", "SeasonalTrend",
+                      {"changepoint_scale": scale, "mode": mode, "refit": "train+validation"}, refit, started)
+        best["SeasonalTrend"] = (refit, best["SeasonalTrend"][1], params, path)
         chosen["SeasonalTrend"] = refit
 
     preds = None
