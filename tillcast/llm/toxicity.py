@@ -4,13 +4,14 @@ Two zstandard dictionaries are trained: one on ordinary text, and one that adds
 what toxic text says and ordinary text does not.  A window of text that the
 second dictionary compresses better holds toxic wording; how much better it must
 be is calibrated on labelled texts.
+
+Texts are compressed as one code per word, made from its first letters.  So inflected and
+compound words match their stem in any language, and a match saves the same whatever its length.
 """
 
 from __future__ import annotations
 
-import re
-from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -19,20 +20,21 @@ import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillcast.llm.text_arrays import schema_with, text_runs
+from tillcast.llm.text_arrays import Texts, schema_with, split_words, text_runs
 
-#: The classifier learns from at most about so many rows of each class, so many characters of each.
-SAMPLE_ROWS, SAMPLE_CHARS = 2000, 4000
+#: The classifier learns from at most about so many rows of each class, whole texts of each.
+SAMPLE_ROWS = 2000
+STEM_LETTERS = 5
 DICTIONARY_BYTES = 8192
-#: A word counts as toxic wording if at least this share of toxic texts has it,
-#: and so many times the share of ordinary texts.
-LEAST_SHARE, DISTINCT_RATIO = 0.05, 8
-#: Windows overlap, so that wording on a border is whole in one of them.
-WINDOW_BYTES, OVERLAP_BYTES = 256, 24
-#: Matches from four bytes on, found by a thorough search: short phrases count, chance matches cancel out.
+#: Toxic wording is so many times as common in toxic texts, and there too often to be chance: the least
+#: logarithm of the odds against it (a sample has up to a million stems).
+DISTINCT_RATIO, LEAST_ODDS = 8, 20
+WINDOW_WORDS = 128
 SEARCH = zstandard.ZstdCompressionParameters(
-    window_log=14, chain_log=13, hash_log=13, search_log=6, min_match=4, target_length=32,
-    strategy=zstandard.STRATEGY_LAZY2, write_content_size=False, write_dict_id=False)
+    window_log=14, chain_log=13, hash_log=13, search_log=3, min_match=6, strategy=zstandard.STRATEGY_GREEDY,
+    write_content_size=False, write_dict_id=False)
+
+_NO_LETTER = np.array([byte < 128 and not chr(byte).isalpha() for byte in range(256)])
 
 
 @dataclass(frozen=True)
@@ -58,10 +60,26 @@ def _compressor(dictionary: bytes) -> zstandard.ZstdCompressor:
     return zstandard.ZstdCompressor(compression_params=SEARCH, dict_data=data)
 
 
-def _gain(text: bytes, plain: zstandard.ZstdCompressor, toxic: zstandard.ZstdCompressor) -> float:
-    """Bytes that the toxic dictionary saves in the windows of a lower-case text: most plus mean."""
-    step = WINDOW_BYTES - OVERLAP_BYTES
-    windows = (text[i:i + WINDOW_BYTES] for i in range(0, max(len(text) - OVERLAP_BYTES, 1), step))
+def stem_codes(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
+    """A 64-bit code of the first letters of each word (A-Z as a-z), and the first word of each row."""
+    words = split_words(texts, separators=_NO_LETTER)
+    letter = np.cumsum((texts.data & 0xC0) != 0x80)
+    before = np.zeros(len(letter), np.int64)
+    before[words.starts] = letter[words.starts] - 1
+    cut = np.where(letter - np.maximum.accumulate(before) > STEM_LETTERS, np.uint8(32), texts.data)
+    return split_words(Texts(texts.first_row, cut, texts.offsets), separators=_NO_LETTER).hashes, words.first
+
+
+def _coded(column: pa.Array) -> Iterator[np.ndarray]:
+    """The word codes of each text of a column."""
+    for texts in text_runs(column):
+        codes, first = stem_codes(texts)
+        yield from np.split(codes, first[1:-1])
+
+
+def _gain(codes: np.ndarray, plain: zstandard.ZstdCompressor, toxic: zstandard.ZstdCompressor) -> float:
+    """Bytes that the toxic dictionary saves in the windows of a text: most plus mean."""
+    windows = (codes[i:i + WINDOW_WORDS].tobytes() for i in range(0, max(len(codes), 1), WINDOW_WORDS))
     saved = [len(plain.compress(w)) - len(toxic.compress(w)) for w in windows]
     return max(saved) + sum(saved) / len(saved)
 
@@ -83,9 +101,8 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, usable: Column | None = Non
     """Learn from a bounded sample of documents whose label ``toxic`` is 0 or 1.
 
     Rows are picked by a hash of ``doc_id``.  Null labels, ids and texts teach
-    nothing.  Half of the sample makes the dictionaries, the other half the
-    calibration.  Without texts of both classes, every text gets the share of
-    toxic labels seen (0 without any).
+    nothing, and repeated rows count once.  Without texts of both classes, every text
+    gets the share of toxic labels seen (0 without any, as with empty tables).
     """
     marked = labels.where("toxic in (0, 1) and doc_id is not null")
     if usable is not None:
@@ -93,26 +110,41 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, usable: Column | None = Non
     marked = marked.select("doc_id", "toxic", F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)).alias("pick"))
     share = marked.groupBy("toxic").agg((SAMPLE_ROWS * float(1 << 30) / F.count("*")).alias("most"))
     picked = marked.join(share, "toxic").where("pick <= most").select("doc_id", "toxic", "pick").distinct()
-    rows = (docs.select("doc_id", F.substring("text", 1, SAMPLE_CHARS).alias("text")).where("text is not null")
-            .join(F.broadcast(picked), "doc_id").select("pick", "text", "toxic").collect())
-    rows = sorted({(row.text.lower(), row.toxic): row.pick for row in rows}.items(), key=lambda x: (x[1], x[0]))
-    rows = [row for row, _ in rows]
-    marks = np.array([toxic for _, toxic in rows])
-    if len(set(marks)) < 2:
-        return ToxicityModel(b"", b"", (0.0,), (float(marks.mean()) if len(marks) else 0.0,))
+    rows = (docs.select("doc_id", "text").where("text is not null").join(F.broadcast(picked), "doc_id")
+            .groupBy("text", "toxic").agg(F.min("pick").alias("pick")).collect())
+    rows = sorted(rows, key=lambda row: (row.pick, row.toxic, row.text))
+    return learn_toxicity([row.text for row in rows], np.array([row.toxic for row in rows]))
+
 
-    texts = [[t for t, toxic in rows[::2] if toxic == k] for k in (0, 1)]
-    found = [Counter(w for t in part for w in set(re.findall(r"[^\W\d_]+", t))) for part in texts]
-    sizes = [max(len(part), 1) for part in texts]
-    telling = {w for w, n in found[1].items()
-               if n >= max(2, LEAST_SHARE * sizes[1]) and n * sizes[0] >= DISTINCT_RATIO * sizes[1] * (found[0][w] + 1)}
-    said = [" ".join(w for w in re.findall(r"[^\W\d_]+", t) if w in telling).encode() for t in texts[1]]
-    ordinary = _dictionary([t.encode() for t in texts[0]], DICTIONARY_BYTES)
-    toxic = _dictionary([t for t in said if t], max(512, 4 * sum(map(len, telling)))) + ordinary
-    pair = _compressor(ordinary), _compressor(toxic)
-    gains = np.array([_gain(t.encode(), *pair) for t, _ in rows[1::2]])
-    return ToxicityModel(ordinary, toxic, *_rising(gains, marks[1::2])) if len(gains) else \
-        ToxicityModel(b"", b"", (0.0,), (float(marks.mean()),))
+def toxic_wording(toxic: Sequence[np.ndarray], ordinary: Sequence[np.ndarray]) -> np.ndarray:
+    """The codes that tell toxic texts from ordinary ones."""
+    counts = [np.unique(np.concatenate([np.unique(codes) for codes in texts]), return_counts=True) for texts in (toxic, ordinary)]
+    (stems, bad), (others, n) = counts
+    good = np.append(n, 0)[np.where(np.isin(stems, others), np.searchsorted(others, stems), len(n))]
+    share = len(toxic) / (len(toxic) + len(ordinary))
+    odds = bad * np.log(bad / (bad + good) / share) + good * np.log(np.maximum(good, 1) / (bad + good) / (1 - share))
+    return stems[(bad * len(ordinary) >= DISTINCT_RATIO * good * len(toxic)) & (odds >= LEAST_ODDS)]
+
+
+def _dictionaries(coded: Sequence[np.ndarray], marks: np.ndarray) -> tuple[bytes, bytes]:
+    ordinary, toxic = ([codes for codes, mark in zip(coded, marks) if mark == k] for k in (0, 1))
+    plain = _dictionary([codes.tobytes() for codes in ordinary], DICTIONARY_BYTES)
+    return plain, toxic_wording(toxic, ordinary).tobytes() + plain
+
+
+def learn_toxicity(texts: Sequence[str], marks: np.ndarray) -> ToxicityModel:
+    """Learn from texts marked 0 or 1.
+
+    The dictionaries are made from all of them.  For the calibration each half is judged by
+    dictionaries of the other half.
+    """
+    if min(len(set(marks[::2])), len(set(marks[1::2]))) < 2:
+        return ToxicityModel(b"", b"", (0.0,), (float(marks.mean()) if len(marks) else 0.0,))
+    coded, gains = list(_coded(pa.array(texts, pa.string()))), np.zeros(len(marks))
+    for half in (0, 1):
+        pair = [_compressor(d) for d in _dictionaries(coded[1 - half::2], marks[1 - half::2])]
+        gains[half::2] = [_gain(codes, *pair) for codes in coded[half::2]]
+    return ToxicityModel(*_dictionaries(coded, marks), *_rising(gains, marks))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -127,12 +159,8 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pair = _compressor(model.ordinary or b"-" * 8), _compressor(model.toxic or b"-" * 8)
         for batch in batches:
-            for texts in text_runs(batch.column("text")):
-                data, at = texts.lowered().tobytes(), texts.offsets
-                gains = [_gain(data[i:j], *pair) for i, j in zip(at[:-1], at[1:])]
-                step = np.maximum(np.searchsorted(model.gains, gains, "right") - 1, 0)
-                rows = batch.slice(texts.first_row, len(texts))
-                yield pa.RecordBatch.from_arrays(
-                    [*rows.columns, pa.array(np.asarray(model.shares)[step])], [*names, "toxicity"])
+            gains = [_gain(codes, *pair) for codes in _coded(batch.column("text"))]
+            step = np.maximum(np.searchsorted(model.gains, gains, "right") - 1, 0)
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(np.asarray(model.shares)[step])], [*names, "toxicity"])
 
     return docs.mapInArrow(run, schema_with(docs, toxicity="double"))
