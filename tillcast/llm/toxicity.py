@@ -20,7 +20,7 @@ import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillcast.llm.text_arrays import Texts, schema_with, split_words, text_runs
+from tillcast.llm.text_arrays import Texts, mix, schema_with, split_words, text_runs
 
 #: The classifier learns from at most about so many rows of each class, whole texts of each.
 SAMPLE_ROWS = 2000
@@ -29,7 +29,8 @@ DICTIONARY_BYTES = 8192
 #: Toxic wording is so many times as common in toxic texts, and there too often to be chance: the least
 #: logarithm of the odds against it (a sample has up to a million stems).
 DISTINCT_RATIO, LEAST_ODDS = 8, 20
-WINDOW_WORDS = 128
+#: A word takes 16 bytes, so that even one match in a window of otherwise new words saves space.
+WINDOW_BYTES = 256
 SEARCH = zstandard.ZstdCompressionParameters(
     window_log=14, chain_log=13, hash_log=13, search_log=3, min_match=6, strategy=zstandard.STRATEGY_GREEDY,
     write_content_size=False, write_dict_id=False)
@@ -77,9 +78,14 @@ def _coded(column: pa.Array) -> Iterator[np.ndarray]:
         yield from np.split(codes, first[1:-1])
 
 
+def _written(codes: np.ndarray) -> bytes:
+    return np.column_stack([codes, mix(codes)]).tobytes()
+
+
 def _gain(codes: np.ndarray, plain: zstandard.ZstdCompressor, toxic: zstandard.ZstdCompressor) -> float:
     """Bytes that the toxic dictionary saves in the windows of a text: most plus mean."""
-    windows = (codes[i:i + WINDOW_WORDS].tobytes() for i in range(0, max(len(codes), 1), WINDOW_WORDS))
+    text = _written(codes)
+    windows = (text[i:i + WINDOW_BYTES] for i in range(0, max(len(text), 1), WINDOW_BYTES))
     saved = [len(plain.compress(w)) - len(toxic.compress(w)) for w in windows]
     return max(saved) + sum(saved) / len(saved)
 
@@ -128,8 +134,8 @@ def toxic_wording(toxic: Sequence[np.ndarray], ordinary: Sequence[np.ndarray]) -
 
 def _dictionaries(coded: Sequence[np.ndarray], marks: np.ndarray) -> tuple[bytes, bytes]:
     ordinary, toxic = ([codes for codes, mark in zip(coded, marks) if mark == k] for k in (0, 1))
-    plain = _dictionary([codes.tobytes() for codes in ordinary], DICTIONARY_BYTES)
-    return plain, toxic_wording(toxic, ordinary).tobytes() + plain
+    plain = _dictionary([*map(_written, ordinary)], DICTIONARY_BYTES)
+    return plain, _written(toxic_wording(toxic, ordinary)) + plain
 
 
 def learn_toxicity(texts: Sequence[str], marks: np.ndarray) -> ToxicityModel:
