@@ -4,6 +4,8 @@ from datetime import date, datetime
 
 import pytest
 
+from pyspark.sql import types as T
+
 from tillcast.functions.columns import utc_timestamp_from_iso
 from tillcast.sources import csv, requests, sinks
 
@@ -56,3 +58,21 @@ def test_empty_rerun_clears_only_its_own_date(spark, tmp_path):
         sinks.write_dated_predictions(rows, str(tmp_path), day)
     sinks.write_dated_predictions(rows.limit(0), str(tmp_path), "2011-01-03")
     assert [r.run_date for r in sinks.read_dated_predictions(spark, str(tmp_path)).collect()] == [date(2011, 1, 2)]
+
+
+def test_csv_can_be_split_and_keeps_unreadable_rows(spark, tmp_path):
+    path, bronze = tmp_path / "sheet.csv", str(tmp_path / "bronze")
+    path.write_text("name,n\n" + "".join(f"row {i},{i}\n" for i in range(2000)) + "bad,x\nlong,1,2\n")
+    schema = T.StructType.fromDDL("name string, n int")
+    with_small_splits = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "8k")
+    try:
+        assert csv.csv_scan(spark, str(path), schema).rdd.getNumPartitions() == 1
+        assert csv.csv_scan(spark, str(path), schema, line_breaks=False).rdd.getNumPartitions() > 2
+        assert csv.ingest_bronze(spark, str(path), bronze, schema, line_breaks=False) == 2002
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", with_small_splits)
+    assert {r.line for r in spark.read.parquet(f"{bronze}_unreadable").collect()} == {"bad,x", "long,1,2"}
+    path.write_text("name,n\ngood,1\n")
+    csv.ingest_bronze(spark, str(path), bronze, schema)
+    assert spark.read.parquet(f"{bronze}_unreadable").count() == 0

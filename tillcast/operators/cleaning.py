@@ -156,7 +156,7 @@ def apply_value_rules(bronze: DataFrame, drop_missing: bool) -> DataFrame:
 KNOWN_FLAG = "known_customer"
 
 
-def silver_candidates(bronze: DataFrame) -> DataFrame:
+def silver_candidates(bronze: DataFrame, price_basis: DataFrame | None = None) -> DataFrame:
     """Analysis-profile lines just before duplicate removal, with a customer flag.
 
     Steps 1 to 8: null tokens, product numbers, drop NULL codes, junk
@@ -164,21 +164,23 @@ def silver_candidates(bronze: DataFrame) -> DataFrame:
     imputation (minimum over all lines left at that point, guest lines
     included), unknown customer 0.  ``known_customer`` tells whether the
     line had a customer before step 8, so the known-customer table is the
-    same rows restricted to that flag.
+    same rows restricted to that flag.  ``price_basis`` may name the same lines once more
+    for the minimum, where ``bronze`` does more per row than that pass needs.
     """
-    imputed = impute_zero_prices(apply_value_rules(bronze, drop_missing=True))
+    basis = None if price_basis is None else apply_value_rules(price_basis, drop_missing=True)
+    imputed = impute_zero_prices(apply_value_rules(bronze, drop_missing=True), basis)
     flagged = imputed.withColumn(KNOWN_FLAG, F.col("customer_id").isNotNull())
     return fill_unknown_customers(flagged)
 
 
-def silver_groups(bronze: DataFrame) -> DataFrame:
+def silver_groups(bronze: DataFrame, price_basis: DataFrame | None = None) -> DataFrame:
     """Distinct analysis-profile lines, each with ``known_customer`` and its copy counts.
 
     One aggregate keyed on the eight line columns (map-side partial
     aggregation first, so repeated lines collapse before the shuffle) serves
     both silver tables and both duplicate counts.
     """
-    cand = silver_candidates(bronze)
+    cand = silver_candidates(bronze, price_basis)
     return cand.groupBy(*LINE_COLUMNS).agg(
         F.max(KNOWN_FLAG).alias(KNOWN_FLAG),
         F.count(F.lit(1)).alias("copies"),

@@ -10,6 +10,8 @@ read once and no join with a product dimension is needed.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -182,15 +184,17 @@ def last_lines(sheets: list[DataFrame], n: int = 10) -> DataFrame:
 
     Stored order is sheet, then file, then the row's position inside its
     Parquet file (the ``_metadata.row_index`` column), so the result does not
-    depend on how Spark splits files into tasks.
+    depend on how Spark splits files into tasks.  Only the last files are read, as many as
+    hold ``n`` lines.
     """
-    tagged = None
-    for number, sheet in enumerate(sheets, start=1):
-        part = sheet.select(*sheet.columns,
-                            F.lit(number).alias("_sheet"),
-                            F.col("_metadata.file_path").alias("_file"),
-                            F.col("_metadata.row_index").alias("_row"))
-        tagged = part if tagged is None else tagged.unionByName(part)
-    cols = [c for c in tagged.columns if not c.startswith("_")]
-    return (tagged.orderBy(F.desc("_sheet"), F.desc("_file"), F.desc("_row")).limit(n)
-            .select(F.col("_sheet").alias("sheet"), F.col("_row").alias("row_index"), *cols))
+    parts, missing = [], n
+    for number, sheet in reversed(list(enumerate(sheets, start=1))):
+        for place, path in reversed(list(enumerate(sorted(sheet.inputFiles())))):
+            if missing > 0:
+                # Spark lists local files as file:///..., but names them file:/... in rows.
+                part = sheet.filter(F.col("_metadata.file_path") == path.replace("file:///", "file:/"))
+                missing -= part.count()
+                parts.append(part.select(F.lit(number).alias("sheet"), F.col("_metadata.row_index").alias("row_index"),
+                                         *sheet.columns, F.lit(place).alias("_file")))
+    tagged = reduce(DataFrame.unionByName, parts)
+    return tagged.orderBy(F.desc("sheet"), F.desc("_file"), F.desc("row_index")).limit(n).drop("_file")

@@ -67,7 +67,8 @@ def build_silver_tables(spark: SparkSession, sheet_paths: list[str], silver_base
         nulls, F.count(F.lit(1)).alias("rows"),
         *[F.count_if(F.col(c).isNull()).alias(c) for c in LINE_COLUMNS])
     before = Observation("before_dedupe")
-    groups = cleaning.silver_groups(normalized).observe(
+    # The smallest price comes from the unobserved lines, whose scan needs three columns only.
+    groups = cleaning.silver_groups(normalized, price_basis=bronze).observe(
         before, F.sum("copies").alias("all"), F.sum("known_copies").alias("known"))
     staged = f"{new_work_dir(spark, 'silver')}/groups"
     groups.write.parquet(staged)

@@ -38,7 +38,8 @@ def export_csv(df: DataFrame, path: str, single_file: bool = False) -> None:
      .csv(path))
 
 
-def csv_scan(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
+def csv_scan(spark: SparkSession, path: str, schema: T.StructType | None = None,
+             line_breaks: bool = True) -> DataFrame:
     """Read a CSV with a header.
 
     With ``schema`` the types are declared; without it they are inferred
@@ -46,10 +47,11 @@ def csv_scan(spark: SparkSession, path: str, schema: T.StructType | None = None)
     string column ``_corrupt_record`` receives the text of rows that do not fit it.
 
     Fields may hold doubled quotes, commas and line breaks.  Because of line
-    breaks one task reads a whole file, so large inputs should come as many files.
+    breaks one task reads a whole file.  Where no field holds any, ``line_breaks=False``
+    lets Spark split large files over many tasks.
     """
     reader = (spark.read.option("header", True).option("mode", "PERMISSIVE")
-              .option("quote", '"').option("escape", '"').option("multiLine", True)
+              .option("quote", '"').option("escape", '"').option("multiLine", line_breaks)
               .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
               .option("timestampFormat", CSV_TIMESTAMP_FORMAT)
               .option("timestampNTZFormat", CSV_TIMESTAMP_FORMAT))
@@ -59,20 +61,25 @@ def csv_scan(spark: SparkSession, path: str, schema: T.StructType | None = None)
 
 
 def ingest_bronze(spark: SparkSession, csv_path: str, bronze_path: str,
-                  schema: T.StructType = CSV_SHEET_SCHEMA) -> int:
+                  schema: T.StructType = CSV_SHEET_SCHEMA, line_breaks: bool = True) -> int:
     """Land one sheet's CSV unchanged as a bronze Parquet table, overwriting.
 
     Values are not cleaned.  Returns the number of rows written, taken from
     the write itself through ``observe``.  Rows that do not fit the schema keep
-    what could be read, and a warning tells how many there are.
+    what could be read.  Their text is stored beside the table, as ``<bronze_path>_unreadable``,
+    and a warning tells how many there are.
     """
     from pyspark.sql import Observation
 
     obs = Observation("bronze")
     checked = T.StructType([*schema.fields, T.StructField("_corrupt_record", T.StringType())])
-    df = csv_scan(spark, csv_path, checked).observe(
+    rows = csv_scan(spark, csv_path, checked, line_breaks)
+    df = rows.observe(
         obs, F.count(F.lit(1)).alias("rows"), F.count("_corrupt_record").alias("unreadable"))
     df.drop("_corrupt_record").write.mode("overwrite").parquet(bronze_path)
+    unreadable = spark.createDataFrame([], checked)
     if obs.get["unreadable"]:
         log.warning("%s rows of %s do not fit the schema", obs.get["unreadable"], csv_path)
+        unreadable = rows.filter(F.col("_corrupt_record").isNotNull())
+    unreadable.withColumnRenamed("_corrupt_record", "line").write.mode("overwrite").parquet(f"{bronze_path}_unreadable")
     return int(obs.get["rows"])
