@@ -24,6 +24,16 @@ BOILERPLATE = (
 #: Menu lines list short entries between such separators.
 MENU_SEPARATORS = "|»›·•>"
 MENU_ENTRIES = 4
+#: A line of few words that ends like no sentence, and begins like no list item, may be a menu entry; so many of
+#: them in a row are a menu.
+ENTRY_WORDS, MENU_LINES = 3, 5
+LIST_MARKS, SENTENCE_ENDS = "-*•–(0-9", ".!?:;,…\"'”’»)"
+#: A line that has at least so many of these words, and hardly any others, is a menu too (in lower case).
+MENU_WORDS = (
+    "about", "account", "blog", "cart", "contact", "faq", "help", "home", "login", "logout", "menu", "news", "next",
+    "previous", "products", "register", "search", "services", "shop", "sitemap", "support", "us",
+)
+LEAST_MENU_WORDS = 4
 #: A line is noise if more than this share of its characters are symbols.
 SYMBOL_SHARE = 0.1
 #: A document is rejected if more than this share of its word characters goes.
@@ -44,19 +54,38 @@ def _count(text: Column, characters: str) -> Column:
     return F.length(F.regexp_replace(text, f"[^{characters}]+", ""))
 
 
-def passing_text(text: Column, low: Column) -> Column:
-    """A text (``low``: in lower case) without the lines that break a rule on punctuation, navigation or boilerplate.
+#: Lines that consist of menu words, and lines that may be single entries.
+_MENU_LINE = f"(?i)^[{SPACE}]*((" + "|".join(MENU_WORDS) + f")([{SPACE}]+|$)){{{LEAST_MENU_WORDS},}}$"
+_ENTRY = (f"^[{SPACE}]*(?![{LIST_MARKS}])[^{SPACE}]++([{SPACE}]++[^{SPACE}]++){{0,{ENTRY_WORDS - 1}}}+"
+          f"(?<![{SENTENCE_ENDS}])[{SPACE}]*$")
+
+
+def _without_menus(lines: Column) -> Column:
+    """Lines without runs of at least ``MENU_LINES`` menu entries."""
+    marks = F.array_join(F.transform(lines, lambda line: F.when(line.rlike(_ENTRY), "e").otherwise("t")), "")
+    run = "e" * MENU_LINES
+
+    def in_run(at: Column) -> Column:
+        first = F.greatest(at - (MENU_LINES - 2), F.lit(1))
+        return F.substring(marks, first, at + MENU_LINES + 1 - first).contains(run)
+
+    return F.when(marks.contains(run), F.filter(lines, lambda line, at: ~in_run(at))).otherwise(lines)
+
+
+def passing_text(text: Column, low: Column, lines: Column) -> Column:
+    """A text (``low``: in lower case, ``lines``: taken apart) without the lines that break a rule.
 
-    A text that holds neither such a character nor such a phrase keeps all lines,
-    so most texts are never taken apart.
+    The rules are on punctuation, navigation and boilerplate.  A text that holds neither such a
+    character nor such a phrase nor enough short lines keeps all lines unseen.
     """
     def passes(line: Column) -> Column:
         symbols = _count(line, SYMBOLS) > SYMBOL_SHARE * F.length(line)
-        menu = _count(line, MENU_SEPARATORS) >= MENU_ENTRIES - 1
+        menu = (_count(line, MENU_SEPARATORS) >= MENU_ENTRIES - 1) | line.rlike(_MENU_LINE)
         return ~(symbols | menu | _boilerplate(F.lower(line)))
 
-    suspect = text.rlike(f"[{SYMBOLS}{MENU_SEPARATORS}]") | _boilerplate(low)
-    return F.when(suspect, F.array_join(F.filter(F.split(text, "\n"), passes), "\n")).otherwise(text)
+    suspect = text.rlike(f"[{SYMBOLS}{MENU_SEPARATORS}]") | _boilerplate(low) | text.rlike("(?m)" + _MENU_LINE)
+    rest = F.when(suspect, F.filter(lines, passes)).otherwise(lines)
+    return F.when(suspect | (F.size(lines) >= MENU_LINES), F.array_join(_without_menus(rest), "\n")).otherwise(text)
 
 
 def clean_lines(docs: DataFrame) -> DataFrame:
@@ -79,7 +108,7 @@ def clean_lines(docs: DataFrame) -> DataFrame:
         "word_chars": F.length(F.regexp_replace(text, f"[{SPACE}]+", "")).cast("long"),
         "n_symbols": _count(text, SYMBOLS).cast("long"),
         "_wordy": F.filter("_lines", lambda x: x.rlike(f"[^{SPACE}]")),
-        "clean_text": passing_text(text, F.col("_low")),
+        "clean_text": passing_text(text, F.col("_low"), F.col("_lines")),
     })
     # Hashes of windows of 2, 4 and 8 words, each made from two of half the width.
     base = base.withColumn("_windows", F.transform("_words", lambda w: F.xxhash64(w)))
