@@ -21,6 +21,8 @@ from tillcast.session import materialize
 
 #: A window has this many template words; at most so many of them are placeholders.
 WINDOW_WORDS, MOST_SLOTS = 8, 4
+#: Items with fewer words than this count only where they fill a line of their own.
+LEAST_INSIDE = 5
 #: Windows count together if words put in or left out between them shift them by no more than this.
 MOST_SHIFT = 8
 #: A document is contaminated if an item shares so much of its windows with it in one alignment.
@@ -62,11 +64,11 @@ def template_words(texts: Texts, words: Words) -> tuple[np.ndarray, np.ndarray]:
     return hashes, number | name | unit
 
 
-def _placeholders(texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def _placeholders(texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Template words of a run of texts, with one placeholder for neighbours of one type.
 
-    Returns their hashes, the values of placeholders (0 for other words), and the
-    first template word of each row.
+    Returns their hashes, the values of placeholders (0 for other words), the
+    first template word of each row, and which words begin a line.
     """
     words = split_words(texts)
     template, slots = template_words(texts, words)
@@ -75,20 +77,25 @@ def _placeholders(texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     begins[words.first[:-1][words.first[:-1] < len(begins)]] = True
     at = np.flatnonzero(begins)
     if not len(at):
-        return template, template, words.first
+        return template, template, words.first, begins
+    line = np.append(0, np.cumsum(texts.data == 10))[words.starts]
+    line_start = np.append(True, line[1:] != line[:-1])
+    line_start[words.first[:-1][words.first[:-1] < len(line)]] = True
     place = (np.arange(len(template)) - np.repeat(at, np.diff(np.append(at, len(template))))).astype(np.uint64)
     values = np.add.reduceat(np.where(place > 0, mix(words.hashes + place), words.hashes), at)
-    return template[at], np.where(slots[at], values | np.uint64(1), np.uint64(0)), np.searchsorted(at, words.first)
+    return template[at], np.where(slots[at], values | np.uint64(1), np.uint64(0)), np.searchsorted(at, words.first), line_start[at]
 
 
 def _windows(texts: Texts, short: list[int] | None) -> tuple[np.ndarray, ...]:
     """Windows of a run of texts: row, first word in the row, template hash, slots with their values, and width.
 
     An item (``short`` is None) with fewer words than a window has one window, which
-    is the whole item.  Documents have windows of those widths (``short``) too.
+    is the whole item.  Documents have windows of those widths (``short``) too; with
+    fewer than ``LEAST_INSIDE`` words these must be whole lines, as anyone may say "yes".
     Windows that are mostly placeholders say too little and are left out.
     """
-    template, values, bounds = _placeholders(texts)
+    template, values, bounds, line_start = _placeholders(texts)
+    line_start = np.append(line_start, True)
     n, counts = len(template), np.diff(bounds)
     rows, place = np.repeat(np.arange(len(texts)), counts), np.arange(n)
     first, last = bounds[:-1][rows], bounds[1:][rows]
@@ -100,6 +107,8 @@ def _windows(texts: Texts, short: list[int] | None) -> tuple[np.ndarray, ...]:
         keep = place + width <= last
         if short is None and width < WINDOW_WORDS:
             keep &= last - first == width
+        elif width < LEAST_INSIDE:
+            keep &= line_start[:-1] & line_start[np.minimum(place + width, n)]
         at = np.flatnonzero(keep)
         at = at[(filled[at + width] - filled[at]) * WINDOW_WORDS <= MOST_SLOTS * width]
         total = np.zeros(len(at), np.uint64)
