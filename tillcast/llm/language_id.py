@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillcast.llm.columns import unused_name
 from tillcast.llm.text_arrays import schema_with, text_runs
 
 #: The classifier learns from at most so many rows of a language, so many characters
@@ -162,7 +163,7 @@ def identify_languages(docs: DataFrame, samples: dict[str, bytes]) -> DataFrame:
         for batch in batches:
             for run_ in text_runs(batch.column("text")):
                 rows = batch.slice(run_.first_row, len(run_))
-                sure = rows.column("has_letter").to_numpy(zero_copy_only=False)
+                sure = rows.column(has_letter).to_numpy(zero_copy_only=False)
                 pred, score = np.full(len(run_), len(langs)), np.zeros(len(run_))
                 if langs:
                     cost = _count_phrases(texts, run_.data, run_.offsets) * norm
@@ -170,9 +171,9 @@ def identify_languages(docs: DataFrame, samples: dict[str, bytes]) -> DataFrame:
                     pred[sure] = cost.argmin(axis=1)[sure]
                     lead = 1 - ranked[:, 0] / np.maximum(ranked[:, 1], 1) if len(langs) > 1 else np.ones(len(run_))
                     score[sure] = lead[sure]
-                columns = [*rows.drop_columns(["has_letter"]).columns, labels.take(pa.array(pred)), pa.array(score)]
+                columns = [*rows.drop_columns([has_letter]).columns, labels.take(pa.array(pred)), pa.array(score)]
                 yield pa.RecordBatch.from_arrays(columns, [*names, "lang_pred", "lang_score"])
 
-    names = docs.columns
-    flagged = docs.withColumn("has_letter", F.coalesce(F.col("text").rlike("\\p{L}"), F.lit(False)))
+    names, has_letter = docs.columns, unused_name("has_letter", docs)
+    flagged = docs.withColumn(has_letter, F.coalesce(F.col("text").rlike("\\p{L}"), F.lit(False)))
     return flagged.mapInArrow(run, schema_with(docs, lang_pred="string", lang_score="double"))

@@ -13,6 +13,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillcast.llm.columns import unused_name
 from tillcast.llm.text_arrays import schema_with
 
 #: Sources weigh 1, 2, 3, 1, ... in code-point order, and no text is taken more often than this.
@@ -107,6 +108,7 @@ def mix_documents(docs: DataFrame) -> DataFrame:
     key = F.xxhash64("doc_id", "text", "source")
     sized = docs.select(key.alias("doc_id"), "source", word_count(F.col("text")).alias("size"))
     sized = sized.groupBy("doc_id", "source").agg(F.sum("size").alias("size"))
-    copies = mix_sources(sized).where("copies > 0").select(F.col("doc_id").alias("_key"), "copies")
-    mixed = docs.withColumn("_key", key).join(copies.withColumnRenamed("copies", "_copies"), "_key")
-    return mixed.withColumn("_copy", F.explode(F.expr("sequence(1, _copies)"))).select(*docs.columns)
+    name, times = unused_name("_key", docs), unused_name("_copies", docs)
+    copies = mix_sources(sized).where("copies > 0").select(F.col("doc_id").alias(name), F.col("copies").alias(times))
+    mixed = docs.withColumn(name, key).join(copies, name)
+    return mixed.withColumn(times, F.explode(F.sequence(F.lit(1).cast("long"), F.col(times)))).select(*docs.columns)

@@ -22,9 +22,10 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillcast.llm.columns import unused_name
 from tillcast.llm.components import connected_components
 from tillcast.llm.key_filter import key_filter
 from tillcast.llm.text_arrays import mix, shingle_sets, split_words, text_runs
@@ -173,6 +174,22 @@ def _confirmed(pairs: DataFrame, texts: DataFrame, similarity: float) -> DataFra
     return joined.mapInArrow(_confirm(similarity), "a long, b long, linked boolean").where("linked").select("a", "b")
 
 
+def _blocks(rows: Column, shingles: Column) -> Column:
+    return F.greatest(F.ceil(F.greatest(rows / BLOCK_ROWS, shingles / BLOCK_SHINGLES)), F.lit(1)).cast("int")
+
+
+def _meetings(rooted: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Deal the texts of each bucket to blocks where all outside its main group meet all texts.
+
+    A text is copied once per block of askers, so one outsider costs a large bucket one copy.
+    """
+    own = {name: F.pmod(F.xxhash64("node"), name).cast("int") for name in ("blocks", "asking_blocks")}
+    every = {name: F.explode(F.sequence(F.lit(0), F.col(name) - 1)) for name in own}
+    asking = rooted.where("root != main").withColumns({"asks": F.lit(True), "x": own["asking_blocks"]})
+    asked = rooted.withColumns({"asks": F.lit(False), "y": own["blocks"]})
+    return asking.withColumn("y", every["blocks"]), asked.withColumn("x", every["asking_blocks"])
+
+
 def _grouped(docs: DataFrame, similarity: float) -> DataFrame:
     """One row per input row: ``doc_id``, ``node`` (text hash), ``n_shingles``, ``root`` and ``component_id``."""
     rows = docs.select("doc_id", F.xxhash64("text").alias("node"), "text")
@@ -203,15 +220,13 @@ def _grouped(docs: DataFrame, similarity: float) -> DataFrame:
              .agg(F.count("*").alias("n"), F.sum("n_shingles").alias("shingles"))
              .groupBy("place", "band")
              .agg(F.max_by("root", "n").alias("main"), F.count("*").alias("roots"),
-                  F.ceil(F.greatest(F.sum("n") / BLOCK_ROWS, F.sum("shingles") / BLOCK_SHINGLES))
-                  .cast("int").alias("blocks"))
+                  _blocks(F.sum("n"), F.sum("shingles")).alias("blocks"),
+                  _blocks(F.sum("n") - F.max("n"), F.sum("shingles") - F.max_by("shingles", "n")).alias("asking_blocks"))
              .where("roots > 1"))
     rooted = materialize(rooted.join(mixed, ["place", "band"]))
     contents = _contents(texts, rooted.select("node").distinct())
     rooted = rooted.join(signatures.select("node", "places"), "node").join(contents, "node")
-    own, every = F.pmod(F.xxhash64("node"), "blocks").cast("int"), F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
-    asking = rooted.where("root != main").withColumns({"asks": F.lit(True), "x": own}).withColumn("y", every)
-    asked = rooted.withColumns({"asks": F.lit(False), "y": own}).withColumn("x", every)
+    asking, asked = _meetings(rooted)
     more = materialize(asking.unionByName(asked).groupBy("place", "band", "x", "y")
                        .applyInPandas(_link_across(similarity), "a long, b long"))
     if not more.isEmpty():
@@ -256,11 +271,12 @@ def drop_near_duplicates(docs: DataFrame, similarity: float = SIMILARITY) -> Dat
             .withColumn("rank", F.struct(F.col("doc_id").isNull().alias("nameless"), "doc_id", "node")))
     first = rows.groupBy("root").agg(F.min("rank").alias("first"))
     # All rows pass but those that are not first in their group, and repetitions of those that are.
+    key, is_first = unused_name("_key", docs), unused_name("_first", docs)
     special = materialize(rows.join(first, "root").where("rank != first or rows > 1").select(
-        F.xxhash64("doc_id", "node").alias("_key"), (F.col("rank") == F.col("first")).alias("_first")))
-    keyed = docs.withColumn("_key", F.xxhash64("doc_id", F.xxhash64("text")))
-    suspect = key_filter(special.select("_key"))(F.col("_key"))
-    asked = keyed.where(suspect).join(special, "_key", "left")
+        F.xxhash64("doc_id", "node").alias(key), (F.col("rank") == F.col("first")).alias(is_first)))
+    keyed = docs.withColumn(key, F.xxhash64("doc_id", F.xxhash64("text")))
+    suspect = key_filter(special.select(key))(F.col(key))
+    asked = keyed.where(suspect).join(special, key, "left")
     return (keyed.where(~suspect).select(*docs.columns)
-            .unionByName(asked.where("_first is null").select(*docs.columns))
-            .unionByName(asked.where("_first").dropDuplicates(["_key"]).select(*docs.columns)))
+            .unionByName(asked.where(F.col(is_first).isNull()).select(*docs.columns))
+            .unionByName(asked.where(is_first).dropDuplicates([key]).select(*docs.columns)))

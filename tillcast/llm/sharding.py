@@ -12,6 +12,7 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillcast.llm.columns import unused_name
 from tillcast.session import materialize
 
 SHARD_BYTES = 64 << 20
@@ -64,7 +65,8 @@ def shard_documents(docs: DataFrame, limit: int = SHARD_BYTES) -> DataFrame:
     size = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long")
     hashed = materialize(docs.select(key.alias("hash"), size.alias("bytes")))
     directory, bits = shard_directory(hashed, limit)
-    placed = docs.withColumn("_prefix", F.shiftrightunsigned(key, 64 - bits) if bits else F.lit(0).cast("long"))
-    directory = directory.select(F.col("prefix").alias("_prefix"), F.col("depth").alias("shard_depth"),
+    prefix = unused_name("_prefix", docs)
+    placed = docs.withColumn(prefix, F.shiftrightunsigned(key, 64 - bits) if bits else F.lit(0).cast("long"))
+    directory = directory.select(F.col("prefix").alias(prefix), F.col("depth").alias("shard_depth"),
                                  "shard", "shard_bytes")
-    return placed.join(directory, "_prefix").select(*docs.columns, "shard", "shard_depth", "shard_bytes")
+    return placed.join(directory, prefix).select(*docs.columns, "shard", "shard_depth", "shard_bytes")
