@@ -7,7 +7,8 @@ word by its own frequency.  A text is scored in one pass from left to right, sta
 and ending in the state of the text's end.
 
 Frequent words and pairs are known in every task.  What all others add to a text's
-score is kept in a table, by hash, and joined to the texts.
+score is kept in a table, by hash, and joined to the texts, some texts at a time, so that
+shuffle files of all texts never lie on disk together.
 
 For comparison, texts are also scored by add-0.5 word frequencies alone.
 """
@@ -31,6 +32,14 @@ FREQUENT_SHARE = 2.0 ** -20
 #: A pair of words is an arc if the training text has it so many times.
 LEAST_PAIRS = 2
 DISCOUNT = 0.75
+#: Texts are scored in so many portions, one after the other.
+PORTIONS = 3
+#: How tables are written here: their shuffle files go as soon as they are done, and joins sort no rows where every
+#: partition of the joined table is small enough to be held.
+WRITE_SETTINGS = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64MB",
+}
 #: Number of the text's end among the frequent words; 0 stands for any other word.
 _END, _ID_BITS = 1, 21
 
@@ -69,6 +78,28 @@ def number_words(hashes: np.ndarray, numbers: np.ndarray, words: np.ndarray) ->
     return np.where(hashes[at] == words, numbers[at], 0)
 
 
+def _write(table: DataFrame, path: str) -> None:
+    conf = table.sparkSession.conf
+    before = {name: conf.get(name, None) for name in WRITE_SETTINGS}
+    for name, value in WRITE_SETTINGS.items():
+        conf.set(name, value)
+    try:
+        table.write.parquet(path)
+    finally:
+        for name, value in before.items():
+            if value is None:
+                conf.unset(name)
+            else:
+                conf.set(name, value)
+
+
+def _stored(table: DataFrame, purpose: str) -> DataFrame:
+    """The table, written to the shared folder and read again."""
+    path = new_work_dir(table.sparkSession, purpose)
+    _write(table, path)
+    return table.sparkSession.read.schema(table.schema).parquet(path)
+
+
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for texts in text_runs(batch.column("text"), 8 << 20):
@@ -110,9 +141,7 @@ def count_pairs(train: DataFrame, automaton: BackoffAutomaton) -> DataFrame:
     """All pairs that are arcs, as a stored table: ``first``, ``second`` and ``n``."""
     pairs = (train.mapInArrow(_count_pairs(automaton), "first long, second long, n long")
              .groupBy("first", "second").agg(F.sum("n").alias("n")).where(F.col("n") >= LEAST_PAIRS))
-    path = new_work_dir(train.sparkSession, "word-pairs")
-    pairs.write.parquet(path)
-    return train.sparkSession.read.schema(pairs.schema).parquet(path)
+    return _stored(pairs, "word-pairs")
 
 
 def _discounted(pairs: DataFrame) -> DataFrame:
@@ -220,6 +249,26 @@ def _score(automaton: BackoffAutomaton):
     return run
 
 
+def _whole_scores(docs: DataFrame, automaton: BackoffAutomaton, gains: DataFrame) -> DataFrame:
+    """Scores of texts by the automaton and the table of what it does not hold."""
+    scored = docs.mapInArrow(
+        _score(automaton), "doc_id long, held_out boolean, n_tokens long, n_known long, base double, model double, "
+        "other array<long>").withColumn("row", F.monotonically_increasing_id())
+    # Each text goes through the join once by its row number, which carries its own scores, and once per key.
+    own = F.struct("doc_id", "held_out", "n_tokens", "n_known", F.col("base").alias("own_base"), F.col("model").alias("own_model"))
+    keys = (scored.select("*", F.explode(F.concat(F.array("row"), "other")).alias("key"))
+            .select("row", "key", F.when(F.col("key") == F.col("row"), own).alias("own")))
+    found = keys.join(gains, "key", "left").where("own is not null or model is not null")
+
+    def total(own: str, gain: str) -> Column:
+        return F.sum(F.coalesce(own, F.lit(0)) + F.coalesce(gain, F.lit(0)))
+
+    return found.select("row", "own.*", "known", "base", "model").groupBy("row").agg(
+        F.max("doc_id").alias("doc_id"), F.max("held_out").alias("held_out"), F.max("n_tokens").alias("n_tokens"),
+        total("n_known", "known").alias("n_known"), total("own_base", "base").alias("base"),
+        total("own_model", "model").alias("model"))
+
+
 def score_texts(docs: DataFrame, held_out: Column) -> DataFrame:
     """Score all documents with a model of those that are not held out.
 
@@ -244,24 +293,12 @@ def score_texts(docs: DataFrame, held_out: Column) -> DataFrame:
     seen, kinds = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     tokens, vocabulary = seen + ends, kinds + 1
     automaton, pairs = train_automaton(train, words, ends, tokens, vocabulary)
-    gains = rare_gains(automaton, words, pairs, tokens, DISCOUNT * vocabulary / tokens / (vocabulary + 1))
-
-    scored = docs.mapInArrow(
-        _score(automaton), "doc_id long, held_out boolean, n_tokens long, n_known long, base double, model double, "
-        "other array<long>").withColumn("row", F.monotonically_increasing_id())
-    # Each text goes through the join once by its row number, which carries its own scores, and once per key.
-    own = F.struct("doc_id", "held_out", "n_tokens", "n_known", F.col("base").alias("own_base"), F.col("model").alias("own_model"))
-    keys = (scored.select("*", F.explode(F.concat(F.array("row"), "other")).alias("key"))
-            .select("row", "key", F.when(F.col("key") == F.col("row"), own).alias("own")))
-    found = keys.join(gains, "key", "left").where("own is not null or model is not null")
-
-    def total(own: str, gain: str) -> Column:
-        return F.sum(F.coalesce(own, F.lit(0)) + F.coalesce(gain, F.lit(0)))
-
-    whole = found.select("row", "own.*", "known", "base", "model").groupBy("row").agg(
-        F.max("doc_id").alias("doc_id"), F.max("held_out").alias("held_out"), F.max("n_tokens").alias("n_tokens"),
-        total("n_known", "known").alias("n_known"), total("own_base", "base").alias("base"),
-        total("own_model", "model").alias("model"))
+    gains = _stored(rare_gains(automaton, words, pairs, tokens, DISCOUNT * vocabulary / tokens / (vocabulary + 1)), "gains")
+    path = new_work_dir(docs.sparkSession, "text-scores")
+    for k in range(PORTIONS):
+        whole = _whole_scores(docs.where(F.pmod(F.xxhash64("doc_id"), F.lit(PORTIONS)) == k), automaton, gains)
+        _write(whole, f"{path}/portion={k}")
+    whole = docs.sparkSession.read.schema(whole.schema).parquet(*(f"{path}/portion={k}" for k in range(PORTIONS)))
     return whole.select(
         "doc_id", "held_out", "n_tokens", "n_known", F.lit(tokens).cast("long").alias("train_tokens"),
         (F.col("base") - F.col("n_tokens") * float(np.log10(tokens + 0.5 * (vocabulary + 1)))).alias("base_score"),
