@@ -1,7 +1,7 @@
 """License detection with ordered signature rules, in built-in DataFrame functions only.
 
 A text is turned into lower-case words joined by single blanks.  Each rule is a
-regular expression with a keyword that must occur first; texts without any
+regular expression whose keyword the text must hold; texts without any
 keyword are never normalised.  Where detections overlap, one that lies inside
 another is dropped, and of two equal ones the rule with the better rank stays.
 """
@@ -11,48 +11,59 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-#: Label, SPDX-like identifier as words, and the license's name as a regular expression over words.
+#: Label, SPDX identifier as words, keywords (any text naming the license has one of them), and the license's name as a
+#: regular expression over words.
 LICENSES = (
-    ("afl-3", "afl 3 0", "academic free license(?: (?:version|v))? 3(?: 0)?"),
-    ("agpl-3", "agpl 3 0", "(?:gnu )?(?:affero general public license|agpl)(?: (?:version|v))? ?(?:v?3)(?: 0)?"),
-    ("apache-1.1", "apache 1 1", "apache(?: software)? license(?: version)? 1 1"),
-    ("apache-2", "apache 2 0", "apache(?: software)? license(?: (?:version|v))? 2(?: 0)?"),
-    ("artistic-2", "artistic 2 0", "artistic license(?: version)? 2(?: 0)?"),
-    ("bsd-2-clause", "bsd 2 clause", "(?:simplified bsd|bsd 2 clause|2 clause bsd)(?: license)?"),
-    ("bsd-3-clause", "bsd 3 clause", "(?:new bsd|revised bsd|bsd 3 clause|3 clause bsd)(?: license)?"),
-    ("bsl-1", "bsl 1 0", "boost software license(?: version)?(?: 1 0)?"),
-    ("cc-by", "cc by 4 0", "(?:creative commons attribution|cc by)(?: [1-4] 0)?(?: international)?(?: license)?"),
-    ("cc-by-nc", "cc by nc 4 0", "(?:creative commons attribution non ?commercial|cc by nc)(?: [1-4] 0)?"),
-    ("cc-by-nc-nd", "cc by nc nd 4 0",
+    ("afl-3", "afl 3 0", "academic free|afl", "academic free license(?: (?:version|v))? 3(?: 0)?"),
+    ("agpl-3", "agpl 3 0", "affero|agpl",
+     "(?:gnu )?(?:affero general public license|agpl)(?: (?:version|v))? ?(?:v?3)(?: 0)?"),
+    ("apache-1.1", "apache 1 1", "apache", "apache(?: software)? license(?: version)? 1 1"),
+    ("apache-2", "apache 2 0", "apache", "apache(?: software)? license(?: (?:version|v))? 2(?: 0)?"),
+    ("artistic-2", "artistic 2 0", "artistic", "artistic license(?: version)? 2(?: 0)?"),
+    ("bsd-2-clause", "bsd 2 clause", "bsd", "(?:simplified bsd|bsd 2 clause|2 clause bsd)(?: license)?"),
+    ("bsd-3-clause", "bsd 3 clause", "bsd", "(?:new bsd|revised bsd|bsd 3 clause|3 clause bsd)(?: license)?"),
+    ("bsl-1", "bsl 1 0", "boost software|bsl", "boost software license(?: version)?(?: 1 0)?"),
+    ("cc-by", "cc by 4 0", "creative commons|cc by",
+     "(?:creative commons attribution|cc by)(?: [1-4] 0)?(?: international)?(?: license)?"),
+    ("cc-by-nc", "cc by nc 4 0", "creative commons|cc by",
+     "(?:creative commons attribution non ?commercial|cc by nc)(?: [1-4] 0)?"),
+    ("cc-by-nc-nd", "cc by nc nd 4 0", "creative commons|cc by",
      "(?:creative commons attribution non ?commercial no ?deriv(?:ative)?s|cc by nc nd)(?: [1-4] 0)?"),
-    ("cc-by-nc-sa", "cc by nc sa 4 0",
+    ("cc-by-nc-sa", "cc by nc sa 4 0", "creative commons|cc by",
      "(?:creative commons attribution non ?commercial share ?alike|cc by nc sa)(?: [1-4] 0)?"),
-    ("cc-by-nd", "cc by nd 4 0", "(?:creative commons attribution no ?deriv(?:ative)?s|cc by nd)(?: [1-4] 0)?"),
-    ("cc-by-sa", "cc by sa 4 0", "(?:creative commons attribution share ?alike|cc by sa)(?: [1-4] 0)?"),
-    ("cc0", "cc0 1 0", "(?:cc0|creative commons zero)(?: 1 0)?(?: universal)?"),
-    ("cddl-1", "cddl 1 0", "(?:common development and distribution license|cddl)(?: (?:version )?1 0)?"),
-    ("epl-2", "epl 2 0", "eclipse public license(?: (?:version|v))? 2(?: 0)?"),
-    ("eupl-1.2", "eupl 1 2", "(?:european union public licen[cs]e|eupl)(?: (?:version|v))? ?1 2"),
-    ("gfdl", "gfdl 1 3", "(?:gnu )?free documentation license(?: version 1 [1-3])?"),
-    ("gpl-2", "gpl 2 0", "(?:gnu )?(?:general public license|gpl)(?: (?:version|v))? ?(?:v?2)(?: 0)?"),
-    ("gpl-3", "gpl 3 0", "(?:gnu )?(?:general public license|gpl)(?: (?:version|v))? ?(?:v?3)(?: 0)?"),
-    ("isc", "isc", "isc license"),
-    ("lgpl-2.1", "lgpl 2 1", "(?:gnu )?(?:lesser general public license|lgpl)(?: (?:version|v))? ?(?:v?2 1)"),
-    ("lgpl-3", "lgpl 3 0", "(?:gnu )?(?:lesser general public license|lgpl)(?: (?:version|v))? ?(?:v?3)(?: 0)?"),
-    ("mit", "mit", "(?:mit|expat) licen[cs]e"),
-    ("mpl-2", "mpl 2 0", "mozilla public license(?: (?:version|v))? 2(?: 0)?"),
-    ("odbl-1", "odbl 1 0", "(?:open database license|odbl)(?: (?:version |v)?1 0)?"),
-    ("ofl-1.1", "ofl 1 1", "sil open font license(?: version)?(?: 1 1)?"),
-    ("python-2", "python 2 0", "python software foundation license(?: version)?(?: 2)?"),
-    ("unlicense", "unlicense", "the unlicense"),
-    ("wtfpl", "wtfpl", "do what the fuck you want to public license|wtfpl"),
-    ("zlib", "zlib", "zlib license"),
+    ("cc-by-nd", "cc by nd 4 0", "creative commons|cc by",
+     "(?:creative commons attribution no ?deriv(?:ative)?s|cc by nd)(?: [1-4] 0)?"),
+    ("cc-by-sa", "cc by sa 4 0", "creative commons|cc by",
+     "(?:creative commons attribution share ?alike|cc by sa)(?: [1-4] 0)?"),
+    ("cc0", "cc0 1 0", "creative commons|cc0", "(?:cc0|creative commons zero)(?: 1 0)?(?: universal)?"),
+    ("cddl-1", "cddl 1 0", "common development|cddl",
+     "(?:common development and distribution license|cddl)(?: (?:version )?1 0)?"),
+    ("epl-2", "epl 2 0", "eclipse public|epl", "eclipse public license(?: (?:version|v))? 2(?: 0)?"),
+    ("eupl-1.2", "eupl 1 2", "european union|eupl", "(?:european union public licen[cs]e|eupl)(?: (?:version|v))? ?1 2"),
+    ("gfdl", "gfdl 1 3", "free documentation|gfdl", "(?:gnu )?free documentation license(?: version 1 [1-3])?"),
+    ("gpl-2", "gpl 2 0", "general public license|gpl",
+     "(?:gnu )?(?:general public license|gpl)(?: (?:version|v))? ?(?:v?2)(?: 0)?"),
+    ("gpl-3", "gpl 3 0", "general public license|gpl",
+     "(?:gnu )?(?:general public license|gpl)(?: (?:version|v))? ?(?:v?3)(?: 0)?"),
+    ("isc", "isc", " isc ", "isc license"),
+    ("lgpl-2.1", "lgpl 2 1", "general public license|lgpl",
+     "(?:gnu )?(?:lesser general public license|lgpl)(?: (?:version|v))? ?(?:v?2 1)"),
+    ("lgpl-3", "lgpl 3 0", "general public license|lgpl",
+     "(?:gnu )?(?:lesser general public license|lgpl)(?: (?:version|v))? ?(?:v?3)(?: 0)?"),
+    ("mit", "mit", " mit | expat ", "(?:mit|expat) licen[cs]e"),
+    ("mpl-2", "mpl 2 0", "mozilla|mpl", "mozilla public license(?: (?:version|v))? 2(?: 0)?"),
+    ("odbl-1", "odbl 1 0", "open database|odbl", "(?:open database license|odbl)(?: (?:version |v)?1 0)?"),
+    ("ofl-1.1", "ofl 1 1", "open font|ofl", "sil open font license(?: version)?(?: 1 1)?"),
+    ("python-2", "python 2 0", "python", "python software foundation license(?: version)?(?: 2)?"),
+    ("unlicense", "unlicense", "unlicense", "the unlicense"),
+    ("wtfpl", "wtfpl", "want to public license|wtfpl", "do what the fuck you want to public license|wtfpl"),
+    ("zlib", "zlib", "zlib", "zlib license"),
 )
-#: Notices without a license name: label and expression.
+#: Notices without a license name: label, keyword and expression.
 NOTICES = (
-    ("all-rights-reserved", "all rights reserved"),
-    ("public-domain", "(?:released into|dedicated to|in) the public domain"),
-    ("unnamed-license", "(?:licensed|released|distributed) under (?:the|a|an) [^ ]+ licen[cs]e"),
+    ("all-rights-reserved", "rights reserved", "all rights reserved"),
+    ("public-domain", "public domain", "(?:released into|dedicated to|in) the public domain"),
+    ("unnamed-license", " under ", "(?:licensed|released|distributed) under (?:the|a|an) [^ ]+ licen[cs]e"),
 )
 _BSD = "redistribution and use in source and binary forms with or without modification are permitted"
 _FREE = "is free software you can redistribute it and or modify it under the terms of the gnu"
@@ -116,6 +127,21 @@ NAMES = (
     ("sspl-1", "server side", "server side public license"), ("busl-1.1", "business source", "business source license"),
     ("odc-by", "open data commons", "open data commons attribution license"), ("x11", "x11", "x11 license"),
     ("vim", "vim", "vim license"), ("latex", "latex", "latex project public license"), ("ogl", "government", "open government licen[cs]e"),
+    ("ecl-2", "educational community", "educational community license(?: (?:version|v))?(?: 2(?: 0)?)?"),
+    ("upl-1", "universal permissive", "universal permissive license(?: (?:version |v)?1(?: 0)?)?"),
+    ("apsl-2", "apple public", "apple public source license(?: (?:version |v)?2(?: 0)?)?"),
+    ("rpl-1.5", "reciprocal public", "reciprocal public license(?: (?:version |v)?1 5)?"),
+    ("cpal-1", "common public attribution", "common public attribution license(?: (?:version |v)?1(?: 0)?)?"),
+    ("pddl-1", "public domain dedication", "(?:open data commons )?public domain dedication and license"),
+    ("cdla-permissive", "community data", "community data license agreement permissive"),
+    ("cdla-sharing", "community data", "community data license agreement sharing"),
+    ("mulan-psl-2", "mulan", "mulan (?:permissive software license|psl)(?: (?:version |v)?2)?"),
+    ("zpl-2.1", "zope", "zope public license(?: (?:version |v)?2 1)?"), ("w3c", "w3c", "w3c software(?: notice and)? license"),
+    ("blue-oak-1", "blue oak", "blue oak model license(?: 1 0 0)?"), ("elastic-2", "elastic", "elastic license(?: (?:version |v)?2(?: 0)?)?"),
+    ("polyform", "polyform", "polyform [a-z]+(?: [a-z]+)? license"), ("sleepycat", "sleepycat", "sleepycat license"),
+    ("freetype", "freetype", "freetype(?: project)? license"), ("libpng", "libpng", "libpng license"),
+    ("unicode", "unicode", "unicode license"), ("curl", "curl", "curl license"), ("bzip2", "bzip2", "bzip2 license"),
+    ("hippocratic", "hippocratic", "hippocratic license"), ("openrail", "openrail", "(?:creativeml |bigscience )?openrail(?: m)? license"),
 )
 #: Any rule needs one of these in the lower-case text.
 KEYWORDS = ("licen", "spdx", "rights reserved", "public domain", "cc by", "cc-by", "cc0", "gpl", "wtfpl", "cddl",
@@ -130,23 +156,34 @@ _BREAK = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 
 
 def signature_rules() -> list[tuple[str, int, float, str, str]]:
-    """Label, rank (lower wins), confidence, expression and keyword ('' for none) of every rule, best rank first."""
+    """Label, rank (lower wins), confidence, expression and keywords of every rule, best rank first."""
     rules = []
-    for label, identifier, name in LICENSES:
-        rules += [(label, 1, 1.0, f"spdx license identifier {identifier}", "spdx"),
-                  (label, 2, 0.95, f"{_GRANT}(?:{name})", " under "),
-                  (label, 3, 0.8, f"(?:{name})", "")]
+    # Up to three identifiers before another one, as in "License: MIT OR Apache-2.0".
+    other = f"(?:{'|'.join(identifier for _, identifier, _, _ in LICENSES)})(?: or later| only)? (?:or|and) "
+    listed = f"(?<= licen[cs]e (?:identifier )?{other}(?:{other})?(?:{other})?)"
+    for label, identifier, keywords, name in LICENSES:
+        short = identifier.removesuffix(" 0") + "(?: 0)?" if identifier.endswith(" 0") else identifier
+        rules += [(label, 1, 1.0, f"spdx license identifier {identifier}", keywords),
+                  (label, 1, 0.9, f"{listed}{identifier}", keywords),
+                  (label, 2, 0.95, f"{_GRANT}(?:{name})", keywords),
+                  (label, 3, 0.8, f"(?:{name})", keywords),
+                  (label, 3, 0.8, f"(?:licen(?:[cs]ed?|cia) {short}|{short} licen[cs]ed?)", keywords)]
     rules += [(label, 2, 0.95, expression, keyword) for label, keyword, expression in WORDINGS]
     rules += [(label, 3, 0.7, expression, keyword) for label, keyword, expression in NAMES]
-    rules += [(label, 4, 0.5, expression, "") for label, expression in NOTICES]
+    rules += [(label, 4, 0.5, expression, keyword) for label, keyword, expression in NOTICES]
     return sorted(rules, key=lambda rule: rule[1])
 
 
 def _detections(words: Column) -> Column:
     """Every match of every rule: first and last character, rank, label and confidence."""
-    rules = F.array(*(F.struct(F.lit(label).alias("label"), F.lit(rank).alias("rank"), F.lit(sure).alias("sure"),
-                               F.lit(f"(?<= ){expression}(?= )").alias("expression"), F.lit(keyword).alias("keyword"))
-                      for label, rank, sure, expression, keyword in signature_rules()))
+    by_keywords: dict[str, list[Column]] = {}
+    for label, rank, sure, expression, keywords in signature_rules():
+        by_keywords.setdefault(keywords, []).append(F.struct(
+            F.lit(label).alias("label"), F.lit(rank).alias("rank"), F.lit(sure).alias("sure"),
+            F.lit(f"(?<= ){expression}(?= )").alias("expression")))
+    groups = F.array(*(F.struct(F.array(*map(F.lit, keywords.split("|"))).alias("keywords"), F.array(*rules).alias("rules"))
+                       for keywords, rules in by_keywords.items()))
+    held = F.filter(groups, lambda group: F.exists(group.keywords, lambda keyword: words.contains(keyword)))
 
     def matches(rule: Column) -> Column:
         found = F.regexp_extract_all(words, rule.expression, F.lit(0))
@@ -159,7 +196,7 @@ def _detections(words: Column) -> Column:
                             rule["rank"].alias("rank"), rule.label.alias("label"), rule.sure.alias("sure"))
         return F.transform(found, place)
 
-    return F.flatten(F.transform(F.filter(rules, lambda rule: words.contains(rule.keyword)), matches))
+    return F.flatten(F.transform(F.flatten(F.transform(held, lambda group: group.rules)), matches))
 
 
 def detect_licenses(docs: DataFrame) -> DataFrame:
