@@ -67,7 +67,8 @@ def test_csv_can_be_split_and_keeps_unreadable_rows(spark, tmp_path):
     with_small_splits = spark.conf.get("spark.sql.files.maxPartitionBytes")
     spark.conf.set("spark.sql.files.maxPartitionBytes", "8k")
     try:
-        assert csv.csv_scan(spark, str(path), schema).rdd.getNumPartitions() == 1
+        assert csv.csv_scan(spark, str(path), schema).rdd.getNumPartitions() > 2
+        assert csv.csv_scan(spark, str(path), schema, line_breaks=True).rdd.getNumPartitions() == 1
         assert csv.csv_scan(spark, str(path), schema, line_breaks=False).rdd.getNumPartitions() > 2
         assert csv.ingest_bronze(spark, str(path), bronze, schema, line_breaks=False) == 2002
     finally:
@@ -76,3 +77,20 @@ def test_csv_can_be_split_and_keeps_unreadable_rows(spark, tmp_path):
     path.write_text("name,n\ngood,1\n")
     csv.ingest_bronze(spark, str(path), bronze, schema)
     assert spark.read.parquet(f"{bronze}_unreadable").count() == 0
+
+
+@pytest.mark.parametrize("text, expected", [
+    ('a,b\n"x ""y"", z",1\n1,"x, y",""\n,\n', False), ('a,b\r\nx,1\r\n', False), ('a,b\n"two\nlines",1\n', True),
+    ('a,b\n5" pipe,"1\n2"\n', True), ('a,b\n"old\rbreak",1\n', True)])
+def test_finds_rows_that_span_lines(spark, tmp_path, text, expected):
+    (tmp_path / "sheet.csv").write_bytes(text.encode())
+    assert csv.has_line_breaks(spark, str(tmp_path / "sheet.csv")) == expected
+
+
+def test_exported_files_are_bounded(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(csv, "FILE_ROWS", 10)
+    rows = spark.range(35).selectExpr("id", "concat('line\n', id) AS name").coalesce(1)
+    csv.export_csv(rows, str(tmp_path / "out"))
+    assert len(list((tmp_path / "out").glob("*.csv"))) == 4
+    assert sorted(map(tuple, csv.csv_scan(spark, str(tmp_path / "out"), "id long, name string").collect())) == \
+        [(i, f"line\n{i}") for i in range(35)]
