@@ -111,3 +111,20 @@ def test_daily_run_with_too_few_days_writes_empty_outputs(spark, tmp_path):
     paths = jobs.DailyRunPaths(*(str(tmp_path / n) for n in ("features", "predictions", "actuals", "log")))
     out = jobs.daily_scoring_run(spark, [p], model, paths, datetime(2011, 12, 10, 2, 0, tzinfo=timezone.utc))
     assert out.count() == 0
+
+
+def test_silver_lines_are_sorted_once_for_both_tables(spark, tmp_path, monkeypatch):
+    orders, write = [], sinks.write_layer
+
+    def note(df, path, order_by=None):
+        orders.append(order_by)
+        write(df, path, order_by)
+
+    monkeypatch.setattr(sinks, "write_layer", note)
+    lines_frame(spark, [(str(500000 + i), "10001", "A", 1, f"2010-01-{1 + i * 7 % 28:02d} 10:00", 2.0, 1.0, "UK")
+                        for i in range(28)]).write.parquet(str(tmp_path / "bronze"))
+    jobs.build_silver_tables(spark, [str(tmp_path / "bronze")], str(tmp_path / "silver"))
+    assert orders == [["invoice_date"], None, None]
+    for name in ("all", "known"):
+        days = [r.invoice_date for r in spark.read.parquet(str(tmp_path / "silver" / name)).collect()]
+        assert len(days) == 28 and days == sorted(days)

@@ -71,14 +71,14 @@ def build_silver_tables(spark: SparkSession, sheet_paths: list[str], silver_base
     groups = cleaning.silver_groups(normalized, price_basis=bronze).observe(
         before, F.sum("copies").alias("all"), F.sum("known_copies").alias("known"))
     staged = f"{new_work_dir(spark, 'silver')}/groups"
-    groups.write.parquet(staged)
+    # Sorted by time here, where a task holds one shuffle partition, and read back in that order for both
+    # tables: their files keep long runs sorted by time, whose statistics let date-range reports skip pages.
+    sinks.write_layer(groups, staged, order_by=["invoice_date"])
     groups = spark.read.schema(groups.schema).parquet(staged)
     for name, rows in (("all", groups), ("known", groups.filter(F.col(cleaning.KNOWN_FLAG)))):
         after = Observation(f"{name}_after")
         silver = cleaning.cast_line_schema(rows).observe(after, F.count(F.lit(1)).alias("rows"))
-        # Sorted by time within each file, so row-group statistics let
-        # date-range reports skip most of the table.
-        sinks.write_layer(silver, f"{silver_base}/{name}", order_by=["invoice_date"])
+        sinks.write_layer(silver, f"{silver_base}/{name}")
         report.rows_written[name] = int(after.get["rows"])
     counts = before.get
     report.rows_before_dedupe = {"all": int(counts["all"] or 0), "known": int(counts["known"] or 0)}
