@@ -59,6 +59,25 @@ def test_silver_table_is_stored_and_keeps_its_number_of_files(spark, tmp_path):
     assert counts == [4, 4, 4, 4]
 
 
+def test_full_parts_of_a_month_are_not_written_again(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(lines, "PART_LINES", 4)
+    writer, every, before = lines.silver_batch_writer(str(tmp_path)), lines_frame(spark, []), {}
+    # Made-up batches: many lines of one month, repeats with a few new lines, then a priced twin of a free line.
+    def numbered(numbers):
+        return [(str(i), "10001", "A", 1, "2010-01-04 09:00", 1.0 + i % 3, 1.0, "UK") for i in numbers]
+    free, twin = [("x", "10002", "B", 1, "2010-01-04 09:00", p, None, "UK") for p in (0.0, 1.0)]
+    for batch_id, rows in enumerate([numbered(range(12)) + [free], numbered(range(9, 14)), numbered(range(13, 16)), [twin]]):
+        batch = lines_frame(spark, rows)
+        every = every.unionByName(batch)
+        writer(batch, batch_id)
+        stored = spark.read.parquet(str(tmp_path / "silver")).drop("month_key")
+        assert as_multiset(stored.collect()) == as_multiset(cleaning.silver_all_lines(every).collect())
+        files = {f.name for f in (tmp_path / "lines").rglob("*.parquet")}
+        if batch_id:
+            assert len(before - files) <= 1  # at most the last part was replaced
+        before = files
+
+
 def test_silver_replay_after_an_interrupted_replacement(spark, tmp_path, monkeypatch):
     first, second = lines_frame(spark, FILES[0]), lines_frame(spark, FILES[1])
     writer = lines.silver_batch_writer(str(tmp_path))

@@ -20,6 +20,8 @@ from ..schema import BRONZE_SCHEMA, LINE_COLUMNS, SILVER_SCHEMA
 from .state import read_table, read_totals, replace_partitions, stage_once, write_totals
 
 _MONTH = "month_key"
+#: A part of a month takes no more lines from later batches once it holds so many.
+PART_LINES = 200_000
 _LINES_DDL = ("invoice string, stock_code string, description string, quantity int, "
               f"invoice_date timestamp_ntz, price double, customer_id double, country string, {_MONTH} string")
 _SILVER_DDL = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in SILVER_SCHEMA) + f", {_MONTH} string"
@@ -47,26 +49,97 @@ def _lower_floor(spark: SparkSession, path: str, lines: DataFrame, batch_id: int
 
 # ------------------------------------------------------------------ silver lines
 
-def _month_key(col) -> F.Column:
-    """Partition key of the silver tables: the invoice month (equal lines share it)."""
-    return F.coalesce(F.date_format(col, "yyyy-MM"), F.lit("none"))
+def _month_of(part: F.Column) -> F.Column:
+    return F.substring_index(part, ".", 1)
 
 
-def _months(lines: DataFrame) -> set[str]:
-    """The invoice months of some lines: at most one value per calendar month, however many lines."""
+def _part_name(month: F.Column, number: F.Column) -> F.Column:
+    """Partition key of the silver tables: ``2010-01``, then ``2010-01.1`` and so on as a month fills up."""
+    return F.when(number == 0, month).otherwise(F.concat(month, F.lit("."), number.cast("string")))
+
+
+def _line_key(columns: list[str]) -> list[F.Column]:
+    """Two hashes, 128 bits together, that tell lines apart; NULL is a value like any other."""
+    values = [*map(F.col, columns), *[F.col(c).isNull() for c in columns]]
+    return [F.xxhash64(*values).alias("key_a"), F.xxhash64(F.lit(1), *values).alias("key_b")]
+
+
+def _parts(lines: DataFrame) -> set[str]:
+    """The parts that some lines are in: their number follows that of the lines divided by ``PART_LINES``."""
     return {row[_MONTH] for row in lines.select(_MONTH).distinct().collect()}
 
 
+def _targets(fresh: DataFrame, stored: DataFrame) -> DataFrame:
+    """For each month of a batch the parts its new lines go to: ``spread`` parts from number ``first`` on.
+
+    A small batch fills up the month's last part (``opened``); a large one, and any after
+    a full part, begins new parts.
+    """
+    number = F.when(F.contains(_MONTH, F.lit(".")), F.substring_index(_MONTH, ".", -1).cast("int")).otherwise(0)
+    parts = stored.groupBy(_MONTH).count().withColumn("month", _month_of(F.col(_MONTH)))
+    last = parts.groupBy("month").agg(F.max(F.struct(number.alias("n"), "count")).alias("last"))
+    months = fresh.groupBy("month").agg(F.count("*").alias("lines")).join(last, "month", "left")
+    fits = F.coalesce((F.col("last.count") < PART_LINES) & (F.col("lines") < PART_LINES), F.lit(False))
+    return months.select(
+        "month", F.when(fits, F.col("last.n")).alias("opened"),
+        F.when(fits, F.col("last.n")).otherwise(F.coalesce(F.col("last.n") + 1, F.lit(0))).alias("first"),
+        F.greatest(F.floor(F.col("lines") / PART_LINES), F.lit(1)).alias("spread"))
+
+
+def _merged_parts(fresh: DataFrame, stored: DataFrame) -> DataFrame:
+    """The parts that a batch changes: its lines that are not stored yet, and what an opened part holds.
+
+    Full parts only send the keys of their lines.  Equal lines meet in one part, so one
+    shuffle finds repeats and also gathers each part in one task.
+    """
+    fresh = fresh.withColumn("month", F.coalesce(F.date_format("invoice_date", "yyyy-MM"), F.lit("none")))
+    targets = _targets(fresh, stored)
+    months = targets.collect()  # one row per calendar month of the batch
+    targets = F.broadcast(fresh.sparkSession.createDataFrame(months, targets.schema))
+    stored = stored.withColumn("month", _month_of(F.col(_MONTH))).filter(F.col("month").isin([m.month for m in months]))
+    goes_to = _part_name(F.col("month"), F.col("first") + F.pmod("key_a", "spread"))
+    kept = F.coalesce(F.col(_MONTH) == _part_name(F.col("month"), F.col("opened")), F.lit(False))
+
+    def dealt(lines: DataFrame, whole: F.Column) -> DataFrame:
+        """Lines with their part; those not needed ``whole`` shrink to their key."""
+        return lines.select("*", *_line_key(LINE_COLUMNS)).join(targets, "month").select(
+            goes_to.alias(_MONTH), (~whole).alias("closed"), *[F.when(whole, F.col(c)).alias(c) for c in LINE_COLUMNS],
+            *[F.when(~whole, F.col(k)).alias(k) for k in ("key_a", "key_b")])
+
+    gathered = dealt(fresh, F.lit(True)).unionByName(dealt(stored, kept)).repartition(_MONTH)
+    key_a, key_b = _line_key(LINE_COLUMNS)
+    keyed = gathered.select(
+        _MONTH, "closed", F.coalesce("key_a", key_a).alias("key_a"), F.coalesce("key_b", key_b).alias("key_b"),
+        F.when(~F.col("closed"), F.struct(*LINE_COLUMNS)).alias("line"))
+    merged = keyed.groupBy(_MONTH, "key_a", "key_b").agg(
+        F.any_value("line", F.lit(True)).alias("line"), F.bool_or("closed").alias("closed"))
+    return merged.filter(~F.col("closed")).select("line.*", _MONTH)
+
+
+def _priced(lines: DataFrame, changed: set[str], floor: float | None) -> DataFrame:
+    """Silver rows of some parts: zero prices become ``floor``, unless that line exists at this price already."""
+    others = [c for c in LINE_COLUMNS if c != "price"]
+    zero = F.coalesce(F.col("price") == 0, F.lit(False))
+    rows, price = lines.filter(F.col(_MONTH).isin(changed)), F.lit(floor).cast("double")
+    twins = lines.filter(F.col("price").eqNullSafe(price)).select(*_line_key(others))
+    free = rows.filter(zero).select("*", *_line_key(others)).join(twins, ["key_a", "key_b"], "left_anti")
+    every = rows.filter(~zero).unionByName(
+        free.select(*rows.columns).withColumn("price", price).hint("rebalance", _MONTH))
+    return every.select(*[F.col(f.name).try_cast(f.dataType).alias(f.name) for f in SILVER_SCHEMA], _MONTH)
+
+
 def silver_batch_writer(state_dir: str):
     """``foreachBatch`` function that merges a batch into the silver table.
 
     ``silver`` is the table to read.  Beside it, ``lines`` holds each distinct
-    line before the zero-price imputation.  Both are partitioned by invoice
-    month, and a batch replaces the months it touches, so files do not pile up
-    with the number of batches.  When the batch lowers the minimum price, the
-    months with zero prices are written again too.
-
-    The merged months are staged before they replace anything.  A batch that
+    line before the zero-price imputation.  Both are partitioned by invoice month,
+    and months with many lines into parts.  A batch writes its new lines and at most
+    one part more per month, so neither the work of a batch nor the number of files
+    grows with the number of batches.  Other parts of ``silver`` are written again only
+    where a zero price changes: when the batch lowers the minimum price, or brings
+    a line that an imputed one now repeats.
+
+    The merged parts are staged before they replace anything.  A batch that
     is replayed after a failure finds them there, even if the failure
     interrupted the replacement.
     """
@@ -77,22 +150,20 @@ def silver_batch_writer(state_dir: str):
 
         def merged() -> DataFrame:
             fresh = cleaning.fill_unknown_customers(cleaning.apply_value_rules(batch, drop_missing=True))
-            fresh = fresh.select(*LINE_COLUMNS, _month_key(F.col("invoice_date")).alias(_MONTH))
-            seen = read_table(spark, lines_path, _LINES_DDL).filter(F.col(_MONTH).isin(_months(fresh)))
-            return fresh.unionByName(seen).dropDuplicates()
+            return _merged_parts(fresh.select(*LINE_COLUMNS), read_table(spark, lines_path, _LINES_DDL))
 
         staged = stage_once(spark, merged, f"{state_dir}/staged", _LINES_DDL, batch_id)
         replace_partitions(staged, lines_path, _MONTH)
-        # The staged months hold all their lines, so their minimum is the batch's or one already known.
+        # The staged parts hold every new line, so their minimum is the batch's or one already known.
         before, floor = _lower_floor(spark, f"{state_dir}/floor", staged, batch_id)
         lines = read_table(spark, lines_path, _LINES_DDL)
-        changed = _months(staged)
-        if floor != before:
-            changed |= _months(lines.filter(F.col("price") == 0))
-        price = F.when(F.col("price") == 0, F.lit(floor).cast("double")).otherwise(F.col("price"))
-        imputed = lines.filter(F.col(_MONTH).isin(changed)).withColumn("price", price).dropDuplicates()
-        silver = imputed.select(*[F.col(f.name).try_cast(f.dataType).alias(f.name) for f in SILVER_SCHEMA], _MONTH)
-        replace_partitions(silver, silver_path, _MONTH)
+        free = lines.filter(F.col("price") == 0)
+        if floor == before:
+            others = [c for c in LINE_COLUMNS if c != "price"]
+            at_floor = staged.filter(F.col("price").eqNullSafe(F.lit(floor).cast("double")))
+            free = free.select(_MONTH, *_line_key(others)).join(
+                at_floor.select(*_line_key(others)), ["key_a", "key_b"], "left_semi")
+        replace_partitions(_priced(lines, _parts(staged) | _parts(free), floor), silver_path, _MONTH)
 
     return merge
 

@@ -36,8 +36,11 @@ def stage_once(spark: SparkSession, make: Callable[[], DataFrame], path: str, sc
 
 
 def replace_partitions(df: DataFrame, path: str, key: str) -> None:
-    """Replace the partitions of a table that ``df`` has rows of, in few files each."""
-    (df.hint("rebalance", key).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    """Replace the partitions of a table that ``df`` has rows of.
+
+    Each task writes a file per partition it has rows of, so ``df`` should come with its partitions gathered.
+    """
+    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(key).parquet(path))
 
 
