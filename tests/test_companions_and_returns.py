@@ -5,6 +5,7 @@ import random
 from collections import Counter
 from datetime import datetime, timedelta
 
+import pyarrow as pa
 import pytest
 
 from tillcast.operators import companions, returns
@@ -36,6 +37,24 @@ def test_companions_match_brute_force(spark):
         assert {r.companion_description for r in got if r.companion_code == 10001} == {"lamp"}
 
 
+def test_tasks_hand_on_sums_for_each_product_not_single_pairs(monkeypatch):
+    monkeypatch.setattr(companions, "PAIRS_AT_ONCE", 50)
+    rng = random.Random(5)
+    baskets = [(rng.sample(range(-3, 12), rng.randrange(1, 9)), []) for _ in range(200)] + [([1, 2], [3, 4, 5])]
+    batches = [pa.RecordBatch.from_pylist([{"left": a, "right": b} for a, b in baskets[k:k + 30]], pa.schema(
+        {"left": pa.list_(pa.int32()), "right": pa.list_(pa.int32())})) for k in range(0, len(baskets), 30)]
+    expected = Counter(p for a, b in baskets for p in (itertools.permutations(a, 2) if not b else
+                                                       [q for x in a for y in b for q in ((x, y), (y, x))]))
+    for held, most_rows in ((1 << 20, 2 * 15), (20, 2000)):
+        monkeypatch.setattr(companions, "PAIRS_HELD", held)
+        rows = [r for batch in companions._count_pairs(iter(batches)) for r in batch.to_pylist()]
+        got = Counter()
+        for r in rows:
+            for code, n in zip(r["companion_codes"], r["counts"], strict=True):
+                got[r["stock_code"], code] += n
+        assert got == expected and len(rows) <= most_rows
+
+
 def brute_force_returns(rows):
     out = []
     for invoice, code, quantity, at, customer, _ in rows:
